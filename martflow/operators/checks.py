@@ -81,6 +81,11 @@ def check_suite(models: Mapping[str, DataFrame], checks: Iterable[Check]) -> Dat
     ).withColumn("passed", F.expr("failures = 0"))
 
 
+def all_passed(verdicts: DataFrame) -> bool:
+    """Whether a ``check_suite`` has no failing check."""
+    return verdicts.where("NOT passed").isEmpty()
+
+
 def _occurrences(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(F.col(column).alias("key_value")).agg(F.expr("count(*) AS occurrences"))
 

@@ -117,6 +117,7 @@ def infer_types(deliveries: DataFrame) -> DataFrame:
     cells = (
         files.withColumn("width", F.when(header != "", F.array_size(split_fields(header))))
         .selectExpr("file_id", "width", "posexplode(lines) AS (place, line)")
+        .where("line != ''")
         .withColumn("fields", split_fields(F.col("line")))
         .selectExpr(
             "file_id",

@@ -60,9 +60,10 @@ def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 7) -> Da
     today = buyers.agg(F.max("last_order")).first()[0]
     recency = F.datediff(F.lit(today), "last_order").alias("recency_days")
     buyers = buyers.select("customer_id", recency, "order_rows", "order_value")
-    if today is None:
-        return buyers.withColumn("segment", F.lit(0))
     points = buyers.withColumn("point", _vector(*map(_log, buyers.columns[1:])))
+    segments = points.select("point").distinct().limit(segments).count()
+    if segments < 2:
+        return buyers.withColumn("segment", F.lit(0))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     model = Pipeline(stages=[scaler, KMeans(k=segments, seed=seed, maxIter=50, tol=0.01)]).fit(points)
     values = [centre[-1] for centre in model.stages[-1].clusterCenters()]

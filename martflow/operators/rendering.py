@@ -38,8 +38,8 @@ _SUMMARY_ROW = (
 )
 _SECTION_START = """
 <details>
-<summary>{file_path}: reaches {impacted_models} models, {impacted_projects} projects and \
-{impacted_columns} columns</summary>
+<summary>{file_path} (models: {impacted_models}, projects: {impacted_projects}, \
+columns: {impacted_columns})</summary>
 
 - Model: [{model_name}](<{link}>), {unique_id}
 - Kind of change: {change_type}"""
@@ -121,7 +121,7 @@ def _call_texts(files: DataFrame, reports: DataFrame, base_url: str) -> DataFram
         F.when(outcome == "failed", F.concat(F.lit("failed. "), impact_logs.error_text()))
         .when(outcome == "unparsed", "its output could not be read.")
         .when(outcome == "none", "nothing lies downstream.")
-        .otherwise(F.format_string("%d models and %d columns.", F.size("models"), F.size("columns")))
+        .otherwise("impact found.")
     )
     subject = F.coalesce("request_columns", F.lit("the whole model"))
     heads = reports.select(

@@ -9,6 +9,7 @@ from martflow.functions.money import as_doubles
 from martflow.operators import audits, estimates, staging, trends
 from martflow.operators.joins import union_all
 from martflow.plans.shop import paid_orders
+from martflow.sources.schemas import RAW_TABLES
 from martflow.sources.tables import Sources
 
 # The foreign keys on which catch-all orders and accounts pile up.
@@ -50,9 +51,10 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the nulls, distinct values and range of every column of the raw tables."""
+    sources = Sources(spark, data_dir)
     return union_all(
-        audits.profile(rows).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in Sources(spark, data_dir).raw_tables().items()
+        audits.profile(sources.read(name)).select(F.lit(name).alias("table_name"), "*")
+        for name in RAW_TABLES
     )
 
 
@@ -109,3 +111,19 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for table, column in _SKEWED_COLUMNS
     )
+
+
+JOBS = (
+    revenue_reconciliation,
+    orphan_keys,
+    source_profile,
+    daily_revenue_restatement,
+    tier_change_preview,
+    customer_tier_history,
+    cohort_retention,
+    rolling_revenue,
+    payment_method_mix,
+    approx_distinct_customers,
+    approx_order_value_quantiles,
+    approx_hot_keys,
+)

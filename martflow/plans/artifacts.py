@@ -36,6 +36,13 @@ def publish(deployed: DataFrame, warehouse: Warehouse) -> DataFrame:
     return current.select("project", "artifact_id", *_NODE_COUNTS, "superseded", "rejected")
 
 
+def merge_published(warehouse: Warehouse) -> None:
+    """Replace the master manifest and catalog from the documents in the artifact store."""
+    current = artifact_store(warehouse).read()
+    warehouse.table(MASTER_MANIFEST).replace(artifacts.master_manifest(current))
+    warehouse.table(MASTER_CATALOG).replace(artifacts.master_catalog(current))
+
+
 def artifact_publish(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish each project's newest sound documents; a broken deployment displaces nothing."""
     return publish(Sources(spark, data_dir).read("artifacts"), Warehouse(spark, target))
@@ -81,3 +88,14 @@ def unused_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         checkpoint(artifacts.master_manifest(current, ["access"])),
         lineage.column_graph(Sources(spark, data_dir).read("column_edges")),
     )
+
+
+JOBS = (
+    artifact_publish,
+    manifest_merge,
+    catalog_merge,
+    catalog_drift,
+    access_violations,
+    check_coverage,
+    unused_columns,
+)

@@ -109,3 +109,20 @@ def column_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def concurrent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pull requests that change the same models within a week, and so may collide."""
     return pull_requests.concurrent_changes(_latest_edits(spark, data_dir))
+
+
+JOBS = (
+    run_validation,
+    manifest_nodes,
+    changed_files,
+    changed_model_files,
+    select_columns,
+    column_diff,
+    diff_hunks,
+    change_regions,
+    change_classification,
+    model_lookup,
+    impact_requests,
+    column_churn,
+    concurrent_changes,
+)

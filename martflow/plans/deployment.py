@@ -13,6 +13,7 @@ from martflow.operators.joins import union_all
 from martflow.session import checkpoint
 from martflow.sources.artifact_folder import write_artifacts
 from martflow.sources.csv_folder import folder_lines
+from martflow.sources.files import qualified
 from martflow.sources.schemas import RAW_TABLES
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import Warehouse
@@ -74,12 +75,9 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_records.infer_types(Sources(spark, data_dir).read("csv_files"))
 
 
-def build_and_check(
-    raw_tables: Mapping[str, DataFrame], warehouse: Warehouse
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Publish all models and store the verdicts of their checks; return both."""
-    models = project.Build(raw_tables, warehouse).all_models()
-    return models, warehouse.table(VERDICTS).replace(checks.check_suite(models, project.CHECKS))
+def store_verdicts(models: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Run the declared checks on built models and store their verdicts."""
+    return warehouse.table(VERDICTS).replace(checks.check_suite(models, project.CHECKS))
 
 
 def deploy(
@@ -92,8 +90,9 @@ def deploy(
 
     Each stage replaces what it wrote before, so a stopped deployment is simply run again.
     """
-    models, verdicts = build_and_check(load_lines(lines, warehouse), warehouse)
-    passed = verdicts.where("NOT passed").isEmpty()
+    models = project.Build(load_lines(lines, warehouse).get, warehouse).all_models()
+    verdicts = store_verdicts(models, warehouse)
+    passed = checks.all_passed(verdicts)
     if passed:
         folder = artifact_folder or f"{warehouse.root}/artifacts"
         documents = project.manifest(name), project.catalog(models, name)
@@ -124,8 +123,8 @@ def quarantined_build(spark: SparkSession, data_dir: str, target: str | None = N
 
     triaged = {name: clean(name) for name in RAW_TABLES}
     kept = {name: cleaning.kept_rows(rows) for name, rows in triaged.items()}
-    models, verdicts = build_and_check(kept, warehouse)
-    if not verdicts.where("NOT passed").isEmpty():
+    models = project.Build(kept.get, warehouse).all_models()
+    if not checks.all_passed(store_verdicts(models, warehouse)):
         raise RuntimeError(f"checks fail on the cleaned tables; see {warehouse.root}/{VERDICTS}")
     tallies = union_all(
         cleaning.tally(triaged[name]).selectExpr(f"'{name}' table_name", f"'{model}' model", "*")
@@ -135,7 +134,7 @@ def quarantined_build(spark: SparkSession, data_dir: str, target: str | None = N
     return tallies.join(totals.select("model", "money_total"), "model").drop("model")
 
 
-def register_in_catalog(sources: Sources, warehouse: Warehouse, database: str) -> None:
+def register_in_catalog(sources: Sources | Warehouse, warehouse: Warehouse, database: str) -> None:
     """Name a finished build in a catalog database, where other sessions can query it.
 
     Raw tables and marts become external tables and the other models views of them. After a
@@ -144,22 +143,24 @@ def register_in_catalog(sources: Sources, warehouse: Warehouse, database: str) -
     spark = warehouse.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
-    def point(name: str, rows: DataFrame, location: str) -> None:
-        table = f"{database}.{name}"
+    def point(name: str, holder: Sources | Warehouse) -> None:
+        table, location = f"{database}.{name}", qualified(spark, holder.location(name))
         if spark.catalog.tableExists(table):
             spark.sql(f"ALTER TABLE {table} SET LOCATION {{location}}", location=location)
         else:
-            spark.catalog.createTable(table, location, "parquet", rows.schema)
+            spark.catalog.createTable(table, location, "parquet", holder.read(name).schema)
 
-    for name, rows in sources.raw_tables().items():
-        point(name, rows, sources.location(name))
+    for name in RAW_TABLES:
+        point(name, sources)
     for model in project.MODELS.values():
         if model.materialized == "table":
-            stored = warehouse.table(model.name)
-            point(model.name, stored.read(), *stored.locations())
+            point(model.name, warehouse)
         else:
             spark.sql(
                 f"CREATE OR REPLACE VIEW {database}.{model.name} AS "
                 f"SELECT {', '.join(model.select_list)} FROM {database}.{model.reads[0]}"
                 + (f" GROUP BY {model.group_by}" if model.group_by else "")
             )
+
+
+JOBS = (csv_load, csv_rejects, csv_schema_inference, shop_deploy, quarantined_build)

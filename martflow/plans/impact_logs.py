@@ -65,3 +65,14 @@ def logged_impact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = checkpoint(parsed.select("output_id", "unique_id", "entries"))
     today = lineage.downstream_models(reports, model_graph(spark, data_dir))
     return impact_logs.impact_drift(reports, today)
+
+
+JOBS = (
+    json_recover,
+    affected_items,
+    impact_names,
+    impact_detail,
+    impact_assessment,
+    impact_summary,
+    logged_impact_drift,
+)

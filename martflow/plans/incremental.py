@@ -83,3 +83,6 @@ def orders_mart_upsert(
         payments = staging.stg_payments(batch_of("raw_payments", "created", *period))
         mart.apply(orders, payments, batch)
     return as_doubles(mart.read())
+
+
+JOBS = (orders_mart_upsert,)

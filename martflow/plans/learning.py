@@ -37,3 +37,6 @@ def customer_value_forecast(
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the last four weeks of revenue from the days before, next to the real figures."""
     return learning.forecast_daily_revenue(paid_orders(spark, data_dir))
+
+
+JOBS = (customer_segments, order_return_model, customer_value_forecast, daily_revenue_forecast)

@@ -100,3 +100,19 @@ def column_lineage_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
         runs.manifest_nodes(change_runs),
         artifacts.master_catalog(current),
     )
+
+
+JOBS = (
+    lineage_merge,
+    downstream_models,
+    impact_paths,
+    downstream_columns,
+    column_provenance,
+    blast_radius_ranking,
+    approx_blast_radius,
+    cross_project_impact,
+    build_waves,
+    lineage_cycles,
+    lineage_components,
+    column_lineage_from_sql,
+)

@@ -130,3 +130,14 @@ def report_comment_upsert(
     deleted = actions.where("action = 'delete'")
     store.merge(comments.written_comments(actions, posted), retired=deleted)
     return actions.drop("queued_at")
+
+
+JOBS = (
+    change_impact_report,
+    run_summary,
+    breaking_changes,
+    change_rebuild_plan,
+    report_comment_render,
+    report_comment_split,
+    report_comment_upsert,
+)

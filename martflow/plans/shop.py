@@ -31,7 +31,7 @@ def paid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build(spark: SparkSession, data_dir: str, target: str | None) -> project.Build:
-    return project.Build(Sources(spark, data_dir).raw_tables(), Warehouse(spark, target))
+    return project.Build(Sources(spark, data_dir).read, Warehouse(spark, target))
 
 
 def build_model(
@@ -132,3 +132,23 @@ def _staging_violations(spark: SparkSession, data_dir: str, kind: str) -> DataFr
     models = staged_models(spark, data_dir)
     declared = [check for check in project.CHECKS if check.model in models and check.kind == kind]
     return checks.violations(models, declared)
+
+
+JOBS = (
+    stg_customers,
+    stg_orders,
+    stg_payments,
+    orders_mart,
+    customers_mart,
+    daily_revenue,
+    order_status_summary,
+    public_orders,
+    public_customer_tiers,
+    public_customer_rollup,
+    payments_by_method,
+    customer_order_stats,
+    shop_build,
+    check_suite,
+    check_unique,
+    check_not_null,
+)

@@ -95,27 +95,38 @@ CHECKS = (
 
 
 class Build:
-    """One build of the models from a set of raw tables into a warehouse."""
+    """One build of the models into a warehouse, from the raw tables that ``read_raw`` gives.
 
-    def __init__(self, raw_tables: Mapping[str, DataFrame], warehouse: Warehouse):
-        self.warehouse = warehouse
-        self._relations = dict(raw_tables)
+    With ``rebuild`` off, the stored marts are taken as they are and only the views are published,
+    which is how a new session attaches to an earlier build.
+    """
+
+    def __init__(
+        self, read_raw: Callable[[str], DataFrame], warehouse: Warehouse, rebuild: bool = True
+    ):
+        self._read_raw, self._warehouse, self._rebuild = read_raw, warehouse, rebuild
+        self._published: dict[str, DataFrame] = {}
 
     def model(self, name: str) -> DataFrame:
         """Publish a model and whatever it reads, each once, and return it as published."""
-        if name not in self._relations:
-            model = MODELS[name]
-            rows = model.transform(*map(self.model, model.reads))
-            if model.materialized == "table":
-                self._relations[name] = self.warehouse.table(name).replace(rows)
-            else:
-                self._relations[name] = publish_view(rows, name)
-        return self._relations[name]
+        if name not in self._published:
+            self._published[name] = self._publish(MODELS[name])
+        return self._published[name]
 
     def all_models(self) -> dict[str, DataFrame]:
         """Publish all models."""
         return {name: self.model(name) for name in MODELS}
 
+    def _publish(self, model: Model) -> DataFrame:
+        if model.materialized == "view":
+            return publish_view(self._compute(model), model.name)
+        table = self._warehouse.table(model.name)
+        return table.replace(self._compute(model)) if self._rebuild else table.read()
+
+    def _compute(self, model: Model) -> DataFrame:
+        inputs = (self.model(n) if n in MODELS else self._read_raw(n) for n in model.reads)
+        return model.transform(*inputs)
+
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Make ``rows`` available to the session's SQL under ``name`` without storing them."""

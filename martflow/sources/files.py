@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the folders in ``parent`` whose write Spark has marked as complete."""
     file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.sources.schemas import RAW_TABLES, SCHEMAS
+from martflow.sources.schemas import SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -31,10 +31,6 @@ class Sources:
             return self.spark.table(self.catalog_tables[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
 
-    def raw_tables(self) -> dict[str, DataFrame]:
-        """The shop's three raw tables by name."""
-        return {name: self.read(name) for name in RAW_TABLES}
-
     def stream(self, name: str, options: Mapping[str, str]) -> DataFrame:
         """A source as a stream of arriving files, with its declared schema."""
         reader = self.spark.readStream.options(**options)

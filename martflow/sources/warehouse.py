@@ -78,7 +78,7 @@ class StoredTable:
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Add ``rows`` to a table without keys and return that version's rows as stored."""
         if version > self.version():
-            self._write(rows, version, "increment")
+            self._write(self._conformed(rows), version, "increment")
         return self._scan([folder for folder in self._folders() if folder.version == version])
 
     def merge(
@@ -94,7 +94,7 @@ class StoredTable:
         version = stored_version + 1 if version is None else version
         if version <= stored_version:
             return
-        changes = self._stamped(rows, version)
+        changes = self._conformed(self._stamped(rows, version))
         if retired is not None and folders:
             markers = self._stamped(retired.select(*self.keys), version, retired=True)
             changes = changes.unionByName(markers, allowMissingColumns=True)
@@ -125,6 +125,11 @@ class StoredTable:
         self._schema = rows.schema
         return rows
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the table's column types; a sum, for one, widens a decimal each time."""
+        folders = self._folders()
+        return rows.to(self._scan(folders).schema) if folders else rows
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}", self.file_format)
@@ -143,3 +148,14 @@ class Warehouse:
     ) -> StoredTable:
         """The table ``name``, whether or not it has been written yet."""
         return StoredTable(self.spark, f"{self.root}/{name}", keys, file_format)
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of a Parquet table without keys."""
+        return self.table(name).read()
+
+    def location(self, name: str) -> str:
+        """The one folder that holds a table which was last written in full."""
+        folders = self.table(name).locations()
+        if len(folders) != 1:
+            raise ValueError(f"{name} lies in {len(folders)} folders instead of one")
+        return folders[0]

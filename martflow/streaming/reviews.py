@@ -106,3 +106,6 @@ def stream_manifest_merge(
     deployed = arriving(Sources(spark, data_dir), "artifacts", options)
     drain(artifacts.publications(deployed, "manifest_json"), warehouse, "master_manifest", store)
     return master.read()
+
+
+JOBS = (stream_change_classification, stream_trace_outcomes, stream_manifest_merge)

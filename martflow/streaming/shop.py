@@ -20,9 +20,6 @@ from martflow.sources.tables import Sources
 from martflow.sources.warehouse import Warehouse
 from martflow.streaming.runner import Options, arriving, drain
 
-# A stored total keeps this type, however many batches are added to it.
-_MONEY = "decimal(36, 2)"
-
 
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, target: str | None = None, options: Options = None
@@ -83,7 +80,7 @@ def stream_daily_revenue(
     payments = staging.stg_payments(sources.read("raw_payments"))
     totals = checkpoint(marts.payments_by_method(payments, methods=()))
     buyer_day = ["order_date", "customer_id"]
-    counts = ("order_rows", "orders_count", "customers_count")
+    sums = ("order_rows", "orders_count", "customers_count", "gross_revenue")
 
     def store(orders: DataFrame, batch: int) -> None:
         buyers = (
@@ -104,17 +101,9 @@ def stream_daily_revenue(
         if days.exists():
             touched = parts[0].select("order_date").distinct()
             parts.append(skew_join(days.read(), touched, "order_date", null_safe=True))
-        revenue = F.sum("gross_revenue")
-        changed = (
-            union_all(parts)
-            .groupBy("order_date")
-            .agg(
-                *(F.sum(name).alias(name) for name in counts),
-                revenue.cast(_MONEY).alias("gross_revenue"),
-                (revenue.cast("double") / F.sum("order_rows")).alias("avg_order_value"),
-            )
-        )
-        days.merge(changed, batch)
+        changed = union_all(parts).groupBy("order_date").agg(*(F.sum(s).alias(s) for s in sums))
+        mean = F.col("gross_revenue").cast("double") / F.col("order_rows")
+        days.merge(changed.withColumn("avg_order_value", mean), batch)
 
     orders = staging.stg_orders(arriving(sources, "raw_orders", options))
     drain(orders, warehouse, "live_daily_revenue", store)
@@ -142,11 +131,9 @@ def stream_customer_tiers(
                 .agg(total("amount").alias("gain"))
             )
             changed = skew_join(tiers.read(), gains, "customer_id")
-            value = F.col("lifetime_value") + F.col("gain").cast(_MONEY)
+            changed = changed.withColumn("lifetime_value", F.expr("lifetime_value + gain"))
         else:
             changed = marts.customers_mart(customers, marts.orders_with_totals(orders, paid))
-            value = F.col("lifetime_value")
-        changed = changed.withColumn("lifetime_value", value.cast(_MONEY))
         tiers.merge(public.public_customer_tiers(changed), batch)
 
     payments = staging.stg_payments(arriving(sources, "raw_payments", options))
@@ -164,3 +151,12 @@ def stream_key_checks(
     declared = [check for check in project.CHECKS if check.model == "stg_payments"]
     drain(checks.findings(payments, declared), warehouse, "payment_findings", table.merge)
     return table.read()
+
+
+JOBS = (
+    stream_csv_ingest,
+    stream_orders_mart,
+    stream_daily_revenue,
+    stream_customer_tiers,
+    stream_key_checks,
+)
