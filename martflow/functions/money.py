@@ -12,6 +12,21 @@ def from_cents_sql(cents: str) -> str:
     return f"CAST({cents} AS DECIMAL(19, 0)) * 0.01"
 
 
+def to_cents(amount: str) -> Column:
+    """A staged amount as the integer cents that it came from."""
+    return (F.col(amount) * 100).cast("bigint")
+
+
+def sum_of_cents(cents: str) -> Column:
+    """The exact sum, in currency units, of a SQL expression in cents.
+
+    Spark adds wide decimals several times slower than integers, and a plain integer sum could
+    overflow. So billions of cents and their remainders are summed apart and put together once.
+    """
+    billions, rest = (f"sum(({cents}) {operator} 1000000000)" for operator in ("DIV", "%"))
+    return F.expr(f"IF({billions} = 0, {rest} * 0.01, {billions} * 10000000BD + {rest} * 0.01)")
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, with zero in place of null."""
     return F.coalesce(value, F.lit(0))

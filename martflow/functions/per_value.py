@@ -23,8 +23,10 @@ def per_value(function: Callable, column: Column | str, return_type: str, **opti
     arrow_type = to_arrow_type(spark_type)
 
     def apply(values: pa.Array) -> pa.Array:
-        results = [None if v is None else function(v, **options) for v in values.to_pylist()]
-        return pa.array(results, arrow_type)
+        # Successive pushes repeat most of their texts, so each distinct one is worked out once.
+        encoded = values.dictionary_encode()
+        results = [function(value, **options) for value in encoded.dictionary.to_pylist()]
+        return pa.array(results, arrow_type).take(encoded.indices)
 
     apply.__name__ = function.__name__.strip("_")
     # The functions are pure, but unless told otherwise Spark repeats them in every later filter.

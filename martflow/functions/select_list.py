@@ -15,12 +15,13 @@ from pyspark.sql import Column
 
 from martflow.functions.per_value import per_value
 
+# The look-ahead lets the search skip most characters without trying each alternative on them.
 _TOKENS = re.compile(
-    r"""
+    r"""(?=['"`(),sSfF]) (?:
       '(?:[^'\\]++|\\.)*+'? | "(?:[^"\\]++|\\.)*+"? | `(?:[^`\\]++|\\.)*+`?
     | (?P<open>\() | (?P<close>\)) | (?P<comma>,)
     | (?<![^\W_]) (?ai:(?P<select>select)|(?P<from>from)) (?![^\W_])
-    """,
+    )""",
     re.VERBOSE | re.DOTALL,
 )
 # A trailing identifier, matched on the reversed text so that the search stays linear.

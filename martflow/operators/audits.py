@@ -79,45 +79,23 @@ def orphans(children: DataFrame, parents: DataFrame, key: str, relation: str) ->
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """Per column: type, rows, nulls, exact distinct values and range, from a single scan.
+    """Per column: its type, rows, nulls, exact distinct values and range.
 
-    Each row is unpivoted into one cell per column, with one slot per type so that values keep
-    their own order. An empty cell per column makes a table without rows report zeros.
+    Each column is scanned on its own and reduced to its distinct values before anything else.
     """
-    kinds = list(dict.fromkeys(kind for _, kind in rows.dtypes))
-    slots = [f"slot_{place}" for place in range(len(kinds))]
-
-    def cells(source: DataFrame, weight: int) -> DataFrame:
-        values = ", ".join(
-            f"{place}, "
-            + ", ".join(f"`{name}`" if weight and k == kind else f"NULL::{k}" for k in kinds)
-            for place, (name, kind) in enumerate(rows.dtypes)
+    return union_all(
+        rows.groupBy(F.col(name).alias("value"))
+        .count()
+        .selectExpr(
+            f"'{name}' AS column_name",
+            f"'{kind}' AS data_type",
+            "coalesce(sum(count), 0) AS row_count",
+            "coalesce(sum(count) FILTER (WHERE value IS NULL), 0) AS null_count",
+            "count(value) AS distinct_count",
+            "string(min(value)) AS min_value",
+            "string(max(value)) AS max_value",
         )
-        unpivot = f"stack({len(rows.columns)}, {values}) AS (place, {', '.join(slots)})"
-        return source.selectExpr(unpivot, f"{weight} AS weight")
-
-    def extreme(function: str) -> str:
-        return f"coalesce({', '.join(f'string({function}({slot}))' for slot in slots)})"
-
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots)
-    return (
-        union_all([cells(rows, 1), cells(rows.sparkSession.range(1, numPartitions=1), 0)])
-        .groupBy("place", *slots)
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("place")
-        .agg(
-            F.expr("sum(weight) AS row_count"),
-            F.expr(f"sum(IF({is_null}, weight, 0)) AS null_count"),
-            F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
-            F.expr(f"{extreme('min')} AS min_value"),
-            F.expr(f"{extreme('max')} AS max_value"),
-        )
-        .select(
-            F.get(F.lit(rows.columns), "place").alias("column_name"),
-            F.get(F.lit([kind for _, kind in rows.dtypes]), "place").alias("data_type"),
-            "*",
-        )
-        .drop("place")
+        for name, kind in rows.dtypes
     )
 
 

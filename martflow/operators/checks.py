@@ -54,17 +54,23 @@ def findings(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
 
     All checks of one model share a single aggregation, so this works on a stream as well.
     """
-    suspects = [
-        f"'{kind}', '{column}', {column}, {column} IS {'NOT NULL' if kind == UNIQUE else 'NULL'}"
-        for _, column, kind in checks
-    ]
+    checks = list(checks)
+    suspects = ", ".join(
+        f"{number}, {column}, {column} IS {'NOT NULL' if kind == UNIQUE else 'NULL'}"
+        for number, (_, column, kind) in enumerate(checks)
+    )
     return (
-        rows.selectExpr(f"stack({len(suspects)}, {', '.join(suspects)})")
-        .toDF(*FINDING, "suspect")
+        rows.selectExpr(f"stack({len(checks)}, {suspects}) AS (number, key_value, suspect)")
         .where("suspect")
-        .groupBy(*FINDING)
-        .agg(F.expr("count(*) AS occurrences"))
-        .where(f"occurrences > 1 OR check_name = '{NOT_NULL}'")
+        .groupBy("number", "key_value")
+        .count()
+        .select(
+            F.get(F.lit([check.kind for check in checks]), "number").alias("check_name"),
+            F.get(F.lit([check.column for check in checks]), "number").alias("column_name"),
+            "key_value",
+            F.col("count").alias("occurrences"),
+        )
+        .where("occurrences > 1 OR key_value IS NULL")
     )
 
 

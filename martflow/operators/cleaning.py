@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import skew_join
+from martflow.operators.checks import check_unique
+from martflow.operators.joins import skew_join, union_all
+from martflow.session import checkpoint
 
 # The raw columns that feed a not-null check somewhere downstream.
 REQUIRED_COLUMNS = {
@@ -17,41 +19,37 @@ REQUIRED_COLUMNS = {
 }
 
 
-def triage(rows: DataFrame, required: Sequence[str], key: str = "id") -> DataFrame:
-    """Each distinct row with its number of ``copies`` and the ``reason`` to remove it, if any.
+def triage(
+    rows: DataFrame, required: Sequence[str], key: str = "id"
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into the kept ones and the removed ones, with a ``reason`` and ``copies``.
 
-    The reason is ``null`` if a required column is missing, else ``conflict`` if another complete
-    row has the same key. Conflicts are found by counting and joining, not by a window, so a key
-    with very many rows does not end up in one task.
+    Further copies of a row are a ``repeat``. Of the rest, a row without a required column is
+    ``null``, and complete rows that share their key are all a ``conflict``. A shuffle of the key
+    alone clears most rows, so only the doubtful ones are compared in full.
     """
     complete = " AND ".join(f"{column} IS NOT NULL" for column in required)
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    contested = distinct.groupBy(key).agg(F.expr(f"count_if({complete}) AS rivals"))
-    reason = f"CASE WHEN NOT ({complete}) THEN 'null' WHEN rivals > 1 THEN 'conflict' END"
-    return skew_join(distinct, contested.where("rivals > 1"), key, "left").selectExpr(
-        *distinct.columns, f"{reason} AS reason"
+    repeated = checkpoint(check_unique(rows, key).toDF(key, "occurrences"))
+    marked = skew_join(rows, repeated, key, "left")
+    is_clear = F.expr(f"occurrences IS NULL AND {complete}")
+    doubtful = checkpoint(
+        marked.where(~is_clear).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     )
-
-
-def kept_rows(triaged: DataFrame) -> DataFrame:
-    """One copy of each row that passes."""
-    return triaged.where("reason IS NULL").drop("copies", "reason")
-
-
-def removed_rows(triaged: DataFrame) -> DataFrame:
-    """The removed rows with their reason and how many ``copies`` went for that reason."""
-    repeats = triaged.where("copies > 1").withColumns(
-        {"copies": F.col("copies") - 1, "reason": F.lit("repeat")}
+    rivals = doubtful.groupBy(key).agg(F.expr(f"count_if({complete}) AS rivals"))
+    reason = f"CASE WHEN NOT ({complete}) THEN 'null' WHEN rivals > 1 THEN 'conflict' END"
+    judged = skew_join(doubtful, rivals, key, "left").withColumn("reason", F.expr(reason))
+    kept = union_all([marked.where(is_clear), judged.where("reason IS NULL")])
+    removed = judged.selectExpr(
+        *rows.columns, "stack(2, 'repeat', copies - 1, reason, 1L) AS (reason, copies)"
     )
-    return repeats.unionByName(triaged.where("reason IS NOT NULL").withColumn("copies", F.lit(1)))
+    return kept.select(*rows.columns), removed.where("reason IS NOT NULL AND copies > 0")
 
 
-def tally(triaged: DataFrame) -> DataFrame:
+def tally(kept: DataFrame, removed: DataFrame) -> DataFrame:
     """One row that accounts for every input row."""
-    return triaged.selectExpr(
-        "coalesce(sum(copies), 0) AS input_rows",
-        "coalesce(sum(copies - 1), 0) AS repeats",
-        "count_if(reason = 'null') AS null_rows",
-        "count_if(reason = 'conflict') AS conflicts",
-        "count_if(reason IS NULL) AS kept_rows",
-    )
+    fates = union_all([removed, kept.selectExpr("'kept' AS reason", "1L AS copies")])
+    names = {"repeat": "repeats", "null": "null_rows", "conflict": "conflicts", "kept": "kept_rows"}
+    return fates.selectExpr(
+        "sum(copies) AS input_rows",
+        *(f"sum(IF(reason = '{reason}', copies, 0)) AS {name}" for reason, name in names.items()),
+    ).fillna(0)

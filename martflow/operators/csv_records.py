@@ -6,14 +6,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.csv_fields import VALUE_PATTERNS, parse_value, split_fields
+from martflow.operators.joins import union_all
 from martflow.sources.schemas import RAW_TABLES
 
-# The columns of all raw tables together; a name has the same type wherever it occurs.
-_COLUMNS = {name: kind for columns in RAW_TABLES.values() for name, kind in columns.items()}
 _PLACE = ("file_id", "line_number", "table_name")
 
 
@@ -25,10 +26,6 @@ def _is_loadable() -> Column:
     return F.col("table_name").isin(*RAW_TABLES) & F.col("content").isNotNull()
 
 
-def _per_table(values: dict[str, Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("table_name") == t, value) for t, value in values.items()))
-
-
 def delivery_lines(deliveries: DataFrame) -> DataFrame:
     """The numbered lines of each delivery that feeds a raw table."""
     files = deliveries.where(_is_loadable()).withColumn("lines", _lines_of("content"))
@@ -45,34 +42,28 @@ def parse_records(lines: DataFrame) -> DataFrame:
     ``reason`` is null for an accepted record, else the first fault among ``header`` (not the
     table's column list), ``shape`` (quoting or field count) and ``value`` (a number or date).
     """
-    fields = F.col("fields")
-    texts = {
-        name: _per_table(
-            {t: F.get(fields, list(of).index(name)) for t, of in RAW_TABLES.items() if name in of}
-        )
-        for name in _COLUMNS
-    }
-    header_fits = _per_table(
-        {t: F.col("header").rlike(rf"(?i)\A{','.join(of)}\z") for t, of in RAW_TABLES.items()}
+    return union_all(
+        _parse(lines.where(F.col("table_name") == table), columns)
+        for table, columns in RAW_TABLES.items()
     )
-    width = _per_table({table: F.lit(len(columns)) for table, columns in RAW_TABLES.items()})
+
+
+def _parse(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    fields = {name: F.get("fields", place) for place, name in enumerate(columns)}
     value_lost = " OR ".join(
-        f"texts.{name} != '' AND {name} IS NULL"
-        for name, kind in _COLUMNS.items()
-        if kind != "string"
+        f"{name} IS NULL AND fields[{place}] != ''" for place, name in enumerate(columns)
     )
     reason = (
-        F.when(~header_fits, "header")
-        .when(fields.isNull() | (F.size(fields) != width), "shape")
+        F.when(~F.col("header").rlike(rf"(?i)\A{','.join(columns)}\z"), "header")
+        .when(F.expr(f"array_size(fields) IS DISTINCT FROM {len(columns)}"), "shape")
         .when(F.expr(value_lost), "value")
     )
     return (
         lines.where("line_number > 1 AND line != ''")
         # Through a generator, so that later filters do not each get a copy of the splitting.
         .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
-        .withColumn("texts", F.struct(*(text.alias(name) for name, text in texts.items())))
-        .withColumns({c: parse_value(F.col(f"texts.{c}"), kind) for c, kind in _COLUMNS.items()})
-        .select(*_PLACE, "line", reason.alias("reason"), *_COLUMNS)
+        .withColumns({name: parse_value(fields[name], kind) for name, kind in columns.items()})
+        .select(*_PLACE, "line", reason.alias("reason"), *columns)
     )
 
 

@@ -59,12 +59,14 @@ def attach_totals(
     at most 1,000 rows, by broadcast. Which keys count as hot never changes the result.
     """
     hot = hot_keys(rows, key, hot_key_rows)
+    # Judging by their compressed source, Spark would often broadcast all the totals.
+    shuffled = totals.hint("merge")
     if not hot:
-        return rows.join(totals, key, "left")
+        return rows.join(shuffled, key, "left")
     listed = F.col(key).isin([value for value in hot if value is not None])
     is_hot = F.col(key).isNull() | listed
     return (
         rows.where(~is_hot)
-        .join(totals, key, "left")
+        .join(shuffled, key, "left")
         .unionByName(rows.where(is_hot).join(F.broadcast(totals.where(listed)), key, "left"))
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.money import or_zero
+from martflow.functions.money import or_zero, sum_of_cents, to_cents
 from martflow.operators.joins import attach_totals
 
 # The payment methods that get a column of their own in the order mart.
@@ -17,10 +17,11 @@ METHOD_AMOUNTS = tuple(f"{method}_amount" for method in PAYMENT_METHODS)
 
 def payments_by_method(payments: DataFrame, methods: Sequence[str] = PAYMENT_METHODS) -> DataFrame:
     """Per order, the sum paid by each listed method and the sum paid by any method."""
-    amount, used = F.col("amount"), F.col("payment_method")
-    return payments.groupBy("order_id").agg(
-        *(F.sum(F.when(used == m, amount).otherwise(0)).alias(f"{m}_amount") for m in methods),
-        F.sum(amount).alias("amount"),
+    terms = {f"{method}_amount": f"IF(payment_method = '{method}', cents, 0)" for method in methods}
+    return (
+        payments.withColumn("cents", to_cents("amount"))
+        .groupBy("order_id")
+        .agg(*(sum_of_cents(term).alias(name) for name, term in (terms | {"amount": "cents"}).items()))
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martflow import project
 from martflow.operators import checks, cleaning, csv_records
 from martflow.operators.joins import union_all
-from martflow.session import checkpoint
+from martflow.session import checkpoint, side_by_side
 from martflow.sources.artifact_folder import write_artifacts
 from martflow.sources.csv_folder import folder_lines
 from martflow.sources.files import qualified
@@ -41,10 +41,8 @@ def destinations(records: DataFrame) -> dict[str, DataFrame]:
 
 def load_lines(lines: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the raw tables and the quarantine from CSV lines; return the stored raw tables."""
-    records = checkpoint(csv_records.parse_records(lines))
-    stored = {
-        name: warehouse.table(name).replace(rows) for name, rows in destinations(records).items()
-    }
+    rows = destinations(checkpoint(csv_records.parse_records(lines)))
+    stored = side_by_side(warehouse.spark, lambda to: warehouse.table(to).replace(rows[to]), rows)
     return {name: stored[name] for name in RAW_TABLES}
 
 
@@ -115,19 +113,20 @@ def quarantined_build(spark: SparkSession, data_dir: str, target: str | None = N
     """Quarantine the raw rows that would fail a check, build from the rest, and account for all."""
     warehouse = Warehouse(spark, target)
 
-    def clean(name: str) -> DataFrame:
+    def clean(name: str) -> tuple[DataFrame, DataFrame]:
         rows = Sources(spark, data_dir).read(name)
-        triaged = checkpoint(cleaning.triage(rows, cleaning.REQUIRED_COLUMNS[name]))
-        warehouse.table(f"{name}_quarantine").replace(cleaning.removed_rows(triaged))
-        return triaged
-
-    triaged = {name: clean(name) for name in RAW_TABLES}
-    kept = {name: cleaning.kept_rows(rows) for name, rows in triaged.items()}
-    models = project.Build(kept.get, warehouse).all_models()
+        kept, removed = cleaning.triage(rows, cleaning.REQUIRED_COLUMNS[name])
+        return (
+            warehouse.table(f"{name}_kept").replace(kept),
+            warehouse.table(f"{name}_quarantine").replace(removed),
+        )
+
+    cleaned = side_by_side(spark, clean, RAW_TABLES)
+    models = project.Build(lambda name: cleaned[name][0], warehouse).all_models()
     if not checks.all_passed(store_verdicts(models, warehouse)):
         raise RuntimeError(f"checks fail on the cleaned tables; see {warehouse.root}/{VERDICTS}")
     tallies = union_all(
-        cleaning.tally(triaged[name]).selectExpr(f"'{name}' table_name", f"'{model}' model", "*")
+        cleaning.tally(*cleaned[name]).selectExpr(f"'{name}' table_name", f"'{model}' model", "*")
         for name, model in _MONEY_MODELS.items()
     )
     totals = project.summarize({model: models[model] for model in _MONEY_MODELS.values()})

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from martflow.operators import marts, public, staging
 from martflow.operators.checks import NOT_NULL, UNIQUE, Check
 from martflow.operators.joins import union_all
+from martflow.session import side_by_side
 from martflow.sources.warehouse import Warehouse
 
 PROJECT_NAME = "shop"
@@ -114,7 +115,10 @@ class Build:
         return self._published[name]
 
     def all_models(self) -> dict[str, DataFrame]:
-        """Publish all models."""
+        """Publish all models. The marts that read the order mart are built side by side."""
+        self.model("orders")
+        stored = [name for name, model in MODELS.items() if model.layer == MARTS]
+        side_by_side(self._warehouse.spark, self.model, stored)
         return {name: self.model(name) for name in MODELS}
 
     def _publish(self, model: Model) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
@@ -17,12 +19,26 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even if a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # File sizes understate compressed text twentyfold, so broadcasts go mostly by measured size.
+    "spark.sql.autoBroadcastJoinThreshold": "512k",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "8m",
     # Iterative jobs leave a checkpoint per pass; Spark drops those that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Passes of an iterative job reuse each other's generated classes if the cache holds them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Texts compress so well that even a small shuffle partition can be seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Recording each column's Python call site costs more than running a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, opening a file is cheap, and clearing a large memory page dominates a short task.
+LOCAL_SETTINGS = {"spark.sql.files.openCostInBytes": "64k", "spark.buffer.pageSize": "4m"}
+
+
+def _is_local(master: str) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
 
 def build_session(
     app_name: str = "martflow",
@@ -30,10 +46,11 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start a session with the library's defaults; ``settings`` override them."""
-    builder = SparkSession.builder.appName(app_name)
+    defaults = dict(DEFAULT_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+        defaults |= {"spark.master": master, **(LOCAL_SETTINGS if _is_local(master) else {})}
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not _is_local(context.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="martflow-")
         context.setCheckpointDir(folder)
@@ -62,3 +79,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> dict:
+    """``work(item)`` by item, submitted together so that independent Spark jobs overlap."""
+    items = list(items)
+    shared_folder(spark)
+    with ThreadPoolExecutor(len(items)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return {item: future.result() for item, future in zip(items, running)}

@@ -15,7 +15,7 @@ from martflow.operators import checks, csv_records, marts, public, staging
 from martflow.operators.joins import skew_join, union_all
 from martflow.plans.deployment import destinations
 from martflow.plans.incremental import OrdersMart
-from martflow.session import checkpoint
+from martflow.session import checkpoint, side_by_side
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import Warehouse
 from martflow.streaming.runner import Options, arriving, drain
@@ -37,8 +37,8 @@ def stream_csv_ingest(
         if ledger.exists():
             deliveries = deliveries.join(ledger.read(), "file_id", "left_anti")
         records = checkpoint(csv_records.parse_records(csv_records.delivery_lines(deliveries)))
-        for name, rows in destinations(records).items():
-            warehouse.table(name).append(rows, batch)
+        rows = destinations(records)
+        side_by_side(spark, lambda to: warehouse.table(to).append(rows[to], batch), rows)
         ledger.append(csv_records.ledger(deliveries, records), batch)
 
     drain(arriving(Sources(spark, data_dir), "csv_files", options), warehouse, "csv_files", store)
