@@ -14,7 +14,7 @@ from martflow.operators import lineage
 from martflow.operators.changes import FILE_KEY, is_model_file
 from martflow.operators.graph import Graph
 from martflow.operators.impact_logs import IMPACT_COUNTS, MODEL_OF_RUN
-from martflow.operators.joins import skew_join, union_all
+from martflow.operators.joins import skew_join
 
 # What a request asks for, whichever run makes it.
 TRACE = ["unique_id", "mode", "request_columns"]
@@ -27,18 +27,25 @@ def mark_traceable(requests: DataFrame, model_edges: DataFrame) -> DataFrame:
     return skew_join(requests, known, "unique_id", "left").fillna(False, ["success"])
 
 
-def trace(requests: DataFrame, models: Graph, columns: Graph) -> DataFrame:
-    """Per distinct successful ``TRACE``, each model or column that it reaches, with its depth."""
-    traceable = requests.where("success")
-    by_model = lineage.downstream_models(traceable.where("mode = 'model'"), models)
-    by_column = lineage.downstream_columns(traceable.where("mode = 'columns'"), columns)
-    traces = union_all(
-        [
-            by_column.selectExpr("*", "'columns' AS mode"),
-            by_model.selectExpr("*", "'model' AS mode", "'' AS request_columns"),
-        ]
+def trace_models(requests: DataFrame, models: Graph) -> DataFrame:
+    """Per distinct successful ``TRACE`` of a whole model, each node that it reaches."""
+    reached = lineage.downstream_models(requests.where("success AND mode = 'model'"), models)
+    return reached.selectExpr(
+        "origin_id AS unique_id",
+        "'model' AS mode",
+        "'' AS request_columns",
+        "model_id",
+        "string(NULL) AS column_name",
+        "depth",
+    )
+
+
+def trace_columns(requests: DataFrame, columns: Graph) -> DataFrame:
+    """Per distinct successful ``TRACE`` of named columns, each column that it reaches."""
+    reached = lineage.downstream_columns(requests.where("success AND mode = 'columns'"), columns)
+    return reached.selectExpr(
+        "origin_id AS unique_id", "'columns' AS mode", "request_columns", *lineage.COLUMN, "depth"
     )
-    return traces.withColumnRenamed("origin_id", "unique_id").select(*TRACE, *lineage.COLUMN, "depth")
 
 
 def summarize_files(analyses: DataFrame, requests: DataFrame, traces: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """What each review run changes: files, columns, line ranges, and the traces these call for.
 
 Snapshots, diffs and manifest nodes are each reduced to one row per ``FILE_KEY`` and meet on that
-partitioning. Everything after that is an expression on one row, so the analysis shuffles each
-input once, and a run with very many files spreads over all tasks.
+partitioning. The SQL is scanned only after these joins, because Spark forgets a partitioning at a
+Python step. So each input is shuffled once, and a run with very many files spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -138,7 +138,7 @@ def diff_hunks(diffs: DataFrame) -> DataFrame:
 
 
 def _with_regions(files: DataFrame, diffs: DataFrame) -> DataFrame:
-    """Add ``<side>_inside`` and ``<side>_outside``: where that side's changed lines fall."""
+    """``column_diff`` with ``<side>_inside`` and ``<side>_outside``: where changed lines fall."""
     flags = {}
     for side in SIDES:
         start, end = f"{side}_list.start_line", f"{side}_list.end_line"
@@ -150,11 +150,11 @@ def _with_regions(files: DataFrame, diffs: DataFrame) -> DataFrame:
             flags[f"{side}_{region}"] = F.expr(
                 f"exists({side}_ranges, r -> r.first_line <= r.last_line AND {test}) IS TRUE"
             )
-    return files.join(_changed_ranges(diffs), FILE_KEY, "left").withColumns(flags)
+    return column_diff(files.join(_changed_ranges(diffs), FILE_KEY, "left")).withColumns(flags)
 
 
 def change_regions(files: DataFrame, diffs: DataFrame) -> DataFrame:
-    """Per ``column_diff`` row and side, whether edits fall inside and outside the select list."""
+    """Per changed model file and side, whether edits fall inside and outside the select list."""
     cells = ", ".join(
         f"'{side}', {side}_list.start_line, {side}_list.end_line, {side}_inside, {side}_outside"
         for side in SIDES
@@ -165,13 +165,16 @@ def change_regions(files: DataFrame, diffs: DataFrame) -> DataFrame:
 
 
 def classify(files: DataFrame, diffs: DataFrame) -> DataFrame:
-    """Add the ``change_type`` to each ``column_diff`` row."""
+    """Replace the texts of changed model files by their column changes and ``change_type``."""
     in_columns = F.expr("size(changes) > 0 OR base_inside OR head_inside")
     elsewhere = F.expr("base_outside OR head_outside")
     change_type = F.when(in_columns, F.when(elsewhere, BOTH).otherwise(COLUMNS_ONLY)).otherwise(
         F.when(elsewhere, OTHER_SQL_ONLY).otherwise(UNDETERMINED)
     )
-    return _with_regions(files, diffs).select(*files.columns, change_type.alias("change_type"))
+    kept = files.drop(*(f"{side}_sql" for side in SIDES)).columns
+    return _with_regions(files, diffs).select(
+        *kept, "changes", *COLUMN_CHANGES, change_type.alias("change_type")
+    )
 
 
 def model_lookup(files: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -195,9 +198,8 @@ def model_lookup(files: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def analyse(snapshots: DataFrame, diffs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each changed model file with its column changes, its type of change and its node."""
-    files = column_diff(changed_model_files(snapshots))
-    classified = classify(files, diffs.where(is_model_file()))
-    return model_lookup(classified.drop(*(f"{side}_list" for side in SIDES)), nodes)
+    files = model_lookup(changed_model_files(snapshots), nodes)
+    return classify(files, diffs.where(is_model_file()))
 
 
 def impact_requests(analyses: DataFrame) -> DataFrame:

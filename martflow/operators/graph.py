@@ -1,37 +1,29 @@
-"""Directed graphs as DataFrames: reachability, layers, cycles and components.
-
-Nodes are numbered once, so that the loops shuffle pairs of integers instead of long names. Every
-hop is a join followed by a grouping, which keeps the work proportional to what is reached and not
-to the number of paths. Several hops form one pass, and each pass ends in a checkpoint. No loop
-has a depth limit: each runs until its own result stops changing.
-"""
+"""A directed graph of named nodes, numbered once so that its loops shuffle only integers."""
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import skew_join, union_all
+from martflow.operators import walks
+from martflow.operators.joins import broadcast_if_small, skew_join
 from martflow.session import checkpoint
 
-# More hops per pass mean fewer checkpoints and fewer scans of what is already known, but more
-# steps taken in vain around cycles and after the last discovery.
-HOPS_PER_PASS = 6
-
-PATH_SEPARATOR = " > "
-
 
 @dataclass(frozen=True)
 class Graph:
-    """``nodes`` has a ``node`` number and the ``key`` columns; ``edges`` has ``node`` and ``next``."""
+    """``nodes`` has the ``key`` columns and a ``node`` number; ``edges`` has ``node`` and ``next``.
+
+    Methods take and return nodes by their key columns.
+    """
 
     key: tuple[str, ...]
     nodes: DataFrame
     edges: DataFrame
+    _lookup: DataFrame
 
     @classmethod
     def from_edges(
@@ -41,40 +33,42 @@ class Graph:
         ends = f"stack(2, {', '.join([*parent, *child])}) AS ({', '.join(key)})"
         names = rows.selectExpr(ends).dropna().distinct()
         nodes = checkpoint(names.withColumn("node", F.monotonically_increasing_id()))
+        # Left to itself, Spark judges the names by their compressed source and broadcasts too many.
+        lookup = broadcast_if_small(nodes, otherwise="merge")
         edges = rows.select(*parent, *child)
         for end, number in ((parent, "node"), (child, "next")):
-            edges = skew_join(edges, nodes.toDF(*end, number), end)
-        return cls(tuple(key), nodes, checkpoint(edges.select("node", "next").distinct()))
+            edges = skew_join(edges, lookup.toDF(*end, number), end)
+        edges = broadcast_if_small(checkpoint(edges.select("node", "next").distinct()))
+        return cls(tuple(key), nodes, edges, lookup)
 
     def reversed(self) -> Graph:
         """The same nodes with every edge turned around."""
-        return replace(self, edges=_turned(self.edges))
+        return replace(self, edges=walks.turned(self.edges))
 
     def descendants(self, origins: DataFrame | None = None, paths: bool = False) -> DataFrame:
         """Each origin's other reachable nodes with ``depth``, the fewest edges between the two.
 
-        ``origins`` has the key columns and defaults to all nodes; in the result they carry the
-        prefix ``origin_``. With ``paths``, a shortest ``path`` of first key columns is added.
+        ``origins`` defaults to all nodes; in the result their columns have the prefix ``origin_``.
+        With ``paths``, each row has a shortest ``path``, spelt with the first key column.
         """
         starts = self.nodes if origins is None else self._numbered(origins)
-        edges, label = _without_loops(self.edges), self.key[0]
+        edges, columns = walks.without_loops(self.edges), ["node AS origin", "node"]
         if paths:
-            edges = checkpoint(
-                skew_join(edges, self.nodes.selectExpr("node next", f"{label} label"), "next")
-            )
-        frontier = starts.selectExpr("node AS origin", "node", *[f"{label} AS path"] * paths)
-        found = _search(frontier, edges).where("depth > 0")
-        origin_names = self.nodes.toDF(*(f"origin_{name}" for name in self.key), "origin")
+            labels = self._lookup.selectExpr("node AS next", f"{self.key[0]} AS label")
+            edges = broadcast_if_small(checkpoint(skew_join(edges, labels, "next")))
+            columns.append(f"{self.key[0]} AS path")
+        found = walks.search(starts.selectExpr(*columns), edges).where("depth > 0")
+        origin_names = self._lookup.toDF(*(f"origin_{name}" for name in self.key), "origin")
         return skew_join(origin_names, self._named(found), "origin").drop("origin")
 
     def reachable_from(self, origins: DataFrame) -> DataFrame:
         """The nodes that are among ``origins`` or reachable from any of them, each visited once."""
-        return self._named(_search(self._numbered(origins).select("node"), self.edges))
+        return self._named(walks.search(self._numbered(origins).select("node"), self.edges))
 
     def degrees(self) -> DataFrame:
         """Each node with its numbers of other nodes as ``parents`` and as ``children``."""
         counts = (
-            _without_loops(self.edges)
+            walks.without_loops(self.edges)
             .selectExpr("stack(2, node, true, next, false) AS (node, outgoing)")
             .groupBy("node")
             .agg(F.expr("count_if(NOT outgoing) parents"), F.expr("count_if(outgoing) children"))
@@ -82,195 +76,25 @@ class Graph:
         return self.nodes.join(counts, "node", "left").fillna(0).drop("node")
 
     def layers(self) -> DataFrame:
-        """Each node's ``layer``, the longest path that ends at it; null on or below a cycle.
-
-        The nodes at the end of a walk of ``n`` edges shrink as ``n`` grows, and a node's layer is
-        the last ``n`` that includes it. Once a hop sheds no node, only cycles keep the rest in.
-        """
-        edges = _without_loops(self.edges)
-        frontier, settled = self.nodes.select("node"), []
-        for start in itertools.count(0, HOPS_PER_PASS):
-            end = start + HOPS_PER_PASS
-            walked = _numbered_hops([frontier, *_walk(frontier, edges)], start, "layer")
-            last_seen = checkpoint(walked.groupBy("node").agg(F.max("layer").alias("layer")))
-            settled.append(last_seen.where(f"layer < {end}"))
-            frontier = last_seen.where(f"layer = {end}").select("node")
-            if last_seen.where(f"layer = {end - 1}").isEmpty():
-                return self._named(union_all([*settled, frontier]))
+        """Each node's ``layer``, its longest way from a root; null on or below a real cycle."""
+        return self._named(walks.layers(self.nodes.select("node"), walks.without_loops(self.edges)))
 
     def cycles(self) -> DataFrame:
-        """The nodes that can reach themselves, with a ``group`` number per strong component.
-
-        Each node learns the least node upstream and downstream of it. Where both agree, it shares
-        a component with that node. An edge whose ends learn different things lies on no cycle, so
-        the rest of the graph falls apart and is treated the same way (Orzan's colouring, 2004).
-        """
-        found = [self.edges.where("node = next").selectExpr("node", "node AS group")]
-        edges = _trimmed(_without_loops(self.edges))
-        while not edges.isEmpty():
-            colours = _least_upstream_and_downstream(edges)
-            ends = skew_join(edges, colours, "node")
-            inner = checkpoint(
-                skew_join(ends, colours.toDF("next", "up", "down"), ["next", "up", "down"])
-            )
-            found.append(inner.where("up = down").selectExpr("node", "up AS group"))
-            edges = _trimmed(inner.where("up != down").select("node", "next"))
-        return self._named(union_all(found).groupBy("node").agg(F.min("group").alias("group")))
+        """The nodes that can reach themselves, with one ``group`` for all that reach each other."""
+        return self._named(walks.strong_components(self.edges))
 
     def components(self) -> DataFrame:
-        """Each node with a ``group`` number shared by all that edges connect, in any direction.
-
-        Every pass merges each node into the least of its surroundings under a fresh random order,
-        so the graph shrinks geometrically however long its chains are (Boegeholz, Brand and Todor,
-        "In-database connected component analysis", 2020). On 64-bit integers ``xxhash64`` is a
-        permutation, so it reorders nodes without ever confusing two.
-        """
-        edges, merges = _without_loops(self.edges), []
-        while not edges.isEmpty():
-            around = edges.selectExpr("stack(4, node, next, next, node, node, node, next, next)")
-            around = around.toDF("node", "next")
-            labels = around.groupBy("node").agg(F.expr("min(xxhash64(next)) AS label"))
-            for _ in range(HOPS_PER_PASS - 1):
-                labels = _hop(labels, around, label="min(label)")
-            merges.append(labels := checkpoint(labels))
-            ends = skew_join(skew_join(edges, labels, "node"), labels.toDF("next", "other"), "next")
-            merged = ends.selectExpr("least(label, other) node", "greatest(label, other) next")
-            edges = checkpoint(_without_loops(merged).distinct())
-        # Back from the smallest graph. Each level has numbers of its own, so groups name theirs.
-        groups = None
-        for level, labels in reversed(list(enumerate([self._identity(), *merges]))):
-            group = f"struct({level} AS level, label)"
-            if groups is not None:
-                labels = skew_join(labels, groups.toDF("label", "merged"), "label", "left")
-                group = f"coalesce(merged, {group})"
-            groups = labels.selectExpr("node", f"{group} AS group")
-        return self._named(groups)
+        """Each node with one ``group`` for all that edges connect, in any direction."""
+        return self._named(walks.components(self.nodes.select("node"), self.edges))
 
     def reach_estimates(self, precision_bits: int = 12) -> DataFrame:
-        """Each node with an estimate of its ``reach``, the number of other nodes below it.
-
-        Fixed-size sketches travel up the edges instead of pairs of nodes, so the cost follows the
-        edges even where the exact answer is quadratic (Boldi, Rosa and Vigna, "HyperANF", 2011).
-        Up to ``2 ** precision_bits`` nodes the count is exact.
-        """
-        upwards = _turned(_without_loops(self.edges))
-
-        def union(sketch: str) -> str:
-            return f"theta_union_agg({sketch}, {precision_bits})"
-
-        own = F.theta_sketch_agg("node", precision_bits)
-        state = self.nodes.groupBy("node").agg(own.alias("seen")).withColumn("news", F.col("seen"))
-        settled = []
-        while True:
-            hops = _walk(state.select("node", "news"), upwards, news=union("news"))
-            known = state.selectExpr("node", "seen AS news")
-            merged = checkpoint(
-                _numbered_hops([known, *hops], 0, "hop")
-                .groupBy("node")
-                .agg(
-                    F.expr(f"{union('news')} AS seen"),
-                    F.expr("max(IF(hop = 0, news, NULL)) AS before"),
-                    F.expr(f"max(IF(hop = {HOPS_PER_PASS}, news, NULL)) AS news"),
-                )
-                .selectExpr("node", "seen", "news", "seen != before AS grew")
-            )
-            settled.append(merged.where("news IS NULL"))
-            state = merged.where("news IS NOT NULL")
-            if state.where("grew").isEmpty():
-                sketches = union_all([*settled, state])
-                return self._named(sketches.selectExpr("node", "theta_sketch_estimate(seen) - 1 reach"))
-
-    def _identity(self) -> DataFrame:
-        return self.nodes.selectExpr("node", "node AS label")
+        """Each node's ``reach``, the number of others below it; exact to ``2 ** precision_bits``."""
+        edges = walks.without_loops(self.edges)
+        sketches = walks.reach_sketches(self.nodes.select("node"), edges, precision_bits)
+        return self._named(sketches.selectExpr("node", "theta_sketch_estimate(seen) - 1 AS reach"))
 
     def _numbered(self, names: DataFrame) -> DataFrame:
-        return self.nodes.join(names.select(*self.key).distinct(), list(self.key))
+        return self._lookup.join(names.select(*self.key).distinct(), list(self.key))
 
     def _named(self, numbered: DataFrame) -> DataFrame:
-        return skew_join(self.nodes, numbered, "node").drop("node")
-
-
-def _turned(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("next AS node", "node AS next")
-
-
-def _without_loops(edges: DataFrame) -> DataFrame:
-    return edges.where("node != next")
-
-
-def _hop(frontier: DataFrame, edges: DataFrame, **carried: str) -> DataFrame:
-    """Move every row one edge on. Rows that meet become one, with ``carried`` aggregates."""
-    keys = [name for name in frontier.columns if name not in ("node", *carried)]
-    moved = skew_join(frontier, edges, [name for name in frontier.columns if name in edges.columns])
-    arrivals = [*keys, F.col("next").alias("node")]
-    if not carried:
-        return moved.select(*arrivals).distinct()
-    return moved.groupBy(*arrivals).agg(*(F.expr(f"{v} AS {name}") for name, v in carried.items()))
-
-
-def _walk(frontier: DataFrame, edges: DataFrame, **carried: str) -> list[DataFrame]:
-    """The frontiers after each hop of one pass. Spark computes each once and reuses its shuffle."""
-    return [frontier := _hop(frontier, edges, **carried) for _ in range(HOPS_PER_PASS)]
-
-
-def _numbered_hops(hops: Sequence[DataFrame], first: int, name: str) -> DataFrame:
-    return union_all(hop.selectExpr("*", f"{n} AS {name}") for n, hop in enumerate(hops, first))
-
-
-def _search(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Breadth-first search from all ``starts`` at once, kept apart by ``origin`` if they have one."""
-    keys = [name for name in starts.columns if name != "path"]
-    carried, nearest = {}, [F.expr("min(depth) AS depth")]
-    if "path" in starts.columns:
-        carried = {"path": f"min(concat(path, '{PATH_SEPARATOR}', label))"}
-        nearest.append(F.expr("min_by(path, depth) AS path"))
-    frontier, found = starts, []
-    for start in itertools.count(0, HOPS_PER_PASS):
-        walked = _numbered_hops([frontier, *_walk(frontier, edges, **carried)], start, "depth")
-        known = [rows.select(*keys, "depth") for rows in found]
-        closest = union_all([walked, *known]).groupBy(*keys).agg(*nearest)
-        found.append(checkpoint(closest.where(f"depth > {start}") if found else closest))
-        frontier = found[-1].where(f"depth = {start + HOPS_PER_PASS}").drop("depth")
-        if frontier.isEmpty():
-            return union_all(found)
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge as it is and turned around, told apart by ``forward``, to walk both at once."""
-    return edges.selectExpr("stack(2, true, node, next, false, next, node) (forward, node, next)")
-
-
-def _trimmed(edges: DataFrame) -> DataFrame:
-    """Shed nodes that lack a long walk in or out, for as long as that halves the edges."""
-    size = edges.count()
-    while size:
-        both = _both_ways(edges)
-        reached = _walk(both.select("forward", "node").distinct(), both)[-1]
-        inner = reached.groupBy("node").count().where("count = 2").select("node")
-        edges = checkpoint(skew_join(skew_join(edges, inner, "node"), inner.toDF("next"), "next"))
-        size, before = edges.count(), size
-        if 2 * size > before:
-            break
-    return edges
-
-
-def _least_upstream_and_downstream(edges: DataFrame) -> DataFrame:
-    """Per node, the least node that reaches it (``up``) and that it reaches (``down``), or itself."""
-    both = _both_ways(edges)
-    nodes = both.select("node").distinct()
-    labels = nodes.selectExpr("explode(array(true, false)) AS forward", "node", "node AS label")
-    frontier = labels
-    while True:
-        hops = _numbered_hops([labels, *_walk(frontier, both, label="min(label)")], 0, "hop")
-        least = checkpoint(
-            hops.groupBy("forward", "node").agg(
-                F.expr("min(label) AS label"),
-                F.expr(f"min(label) < min(IF(hop < {HOPS_PER_PASS}, label, NULL)) AS fresh"),
-            )
-        )
-        labels, frontier = least.drop("fresh"), least.where("fresh").drop("fresh")
-        if frontier.isEmpty():
-            return labels.groupBy("node").agg(
-                F.expr("min(IF(forward, label, NULL)) AS up"),
-                F.expr("min(IF(forward, NULL, label)) AS down"),
-            )
+        return skew_join(self._lookup, numbered, "node").drop("node")

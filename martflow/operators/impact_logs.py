@@ -1,7 +1,7 @@
 """Logged calls of an impact-tracing tool: what they report, and what that adds up to.
 
-Calls are deduplicated by ``output_id`` before their output is read. The groupings and windows
-per call reuse that partitioning, and none can hold more than the one output it came from.
+Whatever concerns one call is worked out on the arrays in its own row. Dropping repeated calls is
+therefore the only shuffle until different calls are put together.
 """
 
 from __future__ import annotations
@@ -64,15 +64,23 @@ def read_reports(calls: DataFrame) -> DataFrame:
     )
 
 
-def affected_items(reports: DataFrame) -> DataFrame:
-    """Each call's entries merged per ``model``: all its ``columns``, sorted, and least ``depth``."""
+def affected_items(reports: DataFrame, *keys: str) -> DataFrame:
+    """One row of ``keys`` per call and affected ``model``, ranked from the nearest one down.
+
+    A model's entries are merged: all their ``columns``, sorted, and the least ``depth``.
+    """
+    # Sorting brings a model's entries together, and each run of them becomes one item.
+    starts = """filter(transform(entries, (entry, at) -> at),
+                       at -> entries[at].model IS DISTINCT FROM get(entries, at - 1).model)"""
+    runs = """transform(starts, (at, n) ->
+                  slice(entries, at + 1, coalesce(get(starts, n + 1), size(entries)) - at))"""
+    item = """struct(array_min(run.depth) IS NULL AS unknown, array_min(run.depth) AS depth,
+                     run[0].model, sort_array(array_distinct(flatten(run.columns))) AS columns)"""
     return (
-        reports.selectExpr("output_id", "inline(entries)")
-        .groupBy("output_id", "model")
-        .agg(
-            F.expr("sort_array(array_distinct(flatten(collect_list(columns)))) AS columns"),
-            F.expr("min(depth) AS depth"),
-        )
+        reports.selectExpr(*keys, "sort_array(entries) AS entries")
+        .withColumn("starts", F.expr(starts))
+        .selectExpr(*keys, f"posexplode(sort_array(transform({runs}, run -> {item}))) (at, item)")
+        .selectExpr(*keys, "at + 1 AS item_rank", "item.model", "item.columns", "item.depth")
     )
 
 
@@ -84,12 +92,9 @@ def impact_names(reports: DataFrame, *keys: str) -> DataFrame:
 
 
 def impact_detail(items: DataFrame, base_url: str = LINEAGE_URL) -> DataFrame:
-    """``affected_items`` ready to display: nearest first, with project, name, columns and link."""
-    nearest_first = Window.partitionBy("output_id").orderBy(F.asc_nulls_last("depth"), "model")
+    """``affected_items`` ready to display, with project, short name, columns, depth and link."""
     return items.withColumn("pieces", F.split("model", r"\.")).select(
-        "output_id",
-        F.row_number().over(nearest_first).alias("item_rank"),
-        "model",
+        *items.drop("columns", "depth").columns,
         F.expr("IF(size(pieces) > 2, pieces[1], '') AS project_name"),
         F.expr("IF(size(pieces) > 2, pieces[2], model) AS model_name"),
         F.expr("array_join(columns, ', ') AS columns_affected"),
@@ -105,15 +110,15 @@ def error_text() -> Column:
 
 def impact_assessment(reports: DataFrame, preview: int = PREVIEW_SIZE) -> DataFrame:
     """Each call's outcome and counts, with the first ``preview`` model names."""
-    return reports.selectExpr(
+    return reports.withColumn("error_text", error_text()).selectExpr(
         "output_id",
         "outcome",
         "bigint(size(models)) AS model_count",
         "bigint(size(columns)) AS column_count",
         f"array_join(slice(models, 1, {preview}), ', ') AS first_models",
         f"greatest(size(models) - {preview}, 0L) AS more_models",
-        "stderr",
-    ).withColumn("error_text", error_text()).drop("stderr")
+        "error_text",
+    )
 
 
 def impact_summary(files: DataFrame, reports: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most rows of keys, names or numbers that are sent to every executor.
+BROADCAST_ROWS = 250_000
+
 # A key counts as hot from about 100,000 rows, which is 100 rows of a one-in-1,000 sample.
 HOT_KEY_ROWS = 100_000
 _HOT_KEY_HITS = 100
@@ -16,7 +18,21 @@ _MAX_HOT_KEYS = 1_000
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
-    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    # By halves, because each union is analysed anew and a long chain of them is quadratic.
+    first, second = frames[: len(frames) // 2], frames[len(frames) // 2 :]
+    return union_all(first).unionByName(union_all(second), allowMissingColumns=True)
+
+
+def broadcast_if_small(rows: DataFrame, otherwise: str | None = None) -> DataFrame:
+    """Count narrow, stored ``rows`` and mark them for broadcast only if they are few enough.
+
+    More rows are joined by the strategy ``otherwise``, or as Spark sees fit.
+    """
+    strategy = "broadcast" if rows.count() <= BROADCAST_ROWS else otherwise
+    return rows.hint(strategy) if strategy else rows
 
 
 def skew_join(

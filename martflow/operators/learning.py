@@ -96,15 +96,13 @@ def return_probabilities(orders: DataFrame, cutoff: date) -> DataFrame:
         f"""(coalesce(returns - int(learning AND returned), 0) + {_PRIOR_ORDERS * prior}D)
           / (coalesce(keeps - int(learning AND NOT returned), 0) + {_PRIOR_ORDERS * (1 - prior)}D)"""
     )
-    rows = attach_totals(settled, records, "customer_id").withColumns(
-        {
-            "features": _vector(F.ln(odds), F.col("size"), F.col("size") == 0),
-            "label": F.col("returned").cast("double"),
-        }
+    features = _vector(F.ln(odds), F.col("size"), F.col("size") == 0).alias("features")
+    rows = checkpoint(
+        attach_totals(settled, records, "customer_id").select(*settled.columns, features)
     )
     scored, probability = rows.where("NOT learning"), F.lit(prior)
     if returns and keeps:
-        examples = checkpoint(rows.where("learning").select("features", "label"))
+        examples = rows.where("learning").selectExpr("features", "double(returned) AS label")
         scored = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples).transform(scored)
         probability = _clamp(vector_to_array("probability")[1], _MARGIN, 1 - _MARGIN)
     return scored.select(*settled.columns[:4], probability.alias("return_probability"))

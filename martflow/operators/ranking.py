@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from martflow.operators.joins import skew_join
 from martflow.session import checkpoint
 
+_START = Window.unboundedPreceding
+
 
 def rank_by_count(rows: DataFrame, group: str, count: str, name: str) -> DataFrame:
     """Add ``name``: one plus the number of rows in the group with a greater ``count``.
@@ -35,19 +37,20 @@ def running_total(
     large group spans many tasks, and each slice adds the total of the slices before it.
     """
     sliced = checkpoint(
-        rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+        rows.repartitionByRange(*group, *order).withColumns(
+            {"_group": F.struct(*group), "_slice": F.spark_partition_id(), "_weight": weight}
+        )
     )
-    across_slices = Window.partitionBy(*group).orderBy("_slice")
+    earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(_START, -1)
     carried = (
-        sliced.groupBy(*group, "_slice")
-        .agg(F.sum(weight).alias("own"))
-        .select(*group, "_slice", (F.sum("own").over(across_slices) - F.col("own")).alias("_carry"))
-        .where("_carry != 0")
+        sliced.groupBy("_group", "_slice")
+        .agg(F.sum("_weight").alias("_weight"))
+        .select("_group", "_slice", F.sum("_weight").over(earlier_slices).alias("_carry"))
+        .where("_carry IS NOT NULL")
     )
-    within_slice = Window.partitionBy(*group, "_slice").orderBy(*order)
+    so_far = Window.partitionBy("_group", "_slice").orderBy(*order).rowsBetween(_START, 0)
     return (
-        sliced.withColumn(name, F.sum(weight).over(within_slice))
-        .join(carried, [*group, "_slice"], "left")
-        .withColumn(name, F.expr(f"{name} + coalesce(_carry, 0)"))
-        .select(*rows.columns, name)
+        sliced.withColumn(name, F.sum("_weight").over(so_far))
+        .join(carried, ["_group", "_slice"], "left")
+        .selectExpr(*rows.columns, f"{name} + coalesce(_carry, 0) AS {name}")
     )

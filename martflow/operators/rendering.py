@@ -124,9 +124,9 @@ def _call_texts(files: DataFrame, reports: DataFrame, base_url: str) -> DataFram
         .otherwise("impact found.")
     )
     subject = F.coalesce("request_columns", F.lit("the whole model"))
+    call = [*MODEL_OF_RUN, "output_id"]
     heads = reports.select(
-        *MODEL_OF_RUN,
-        "output_id",
+        *call,
         _text(
             _fill(_CALL, subject=subject, verdict=verdict),
             F.when(has_table, _ITEMS_HEAD),
@@ -134,11 +134,8 @@ def _call_texts(files: DataFrame, reports: DataFrame, base_url: str) -> DataFram
             F.when(~has_table, _listing("Columns", "columns")),
         ),
     )
-    items = (
-        impact_logs.impact_detail(impact_logs.affected_items(reports), base_url)
-        .select("output_id", "item_rank", _text(_fill(_ITEM)))
-        .join(reports.select(*MODEL_OF_RUN, "output_id"), "output_id")
-    )
+    details = impact_logs.impact_detail(impact_logs.affected_items(reports, *call), base_url)
+    items = details.select(*call, "item_rank", _text(_fill(_ITEM)))
     sections = files.selectExpr(
         *FILE_KEY, "unique_id", f"{_PART_SECTIONS} AS part", f"{_PLACE_CALLS} AS place"
     )

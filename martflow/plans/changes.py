@@ -10,11 +10,6 @@ from martflow.operators.changes import COLUMN_CHANGES, FILE_KEY
 from martflow.sources.tables import Sources
 
 
-def compared_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each changed model file with both select lists and its column changes."""
-    return changes.column_diff(changed_model_files(spark, data_dir))
-
-
 def analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each changed model file with its column changes, its type of change and its node."""
     sources = Sources(spark, data_dir)
@@ -67,7 +62,7 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the columns that each changed model file adds, removes and modifies."""
-    return compared_files(spark, data_dir).select(
+    return changes.column_diff(changed_model_files(spark, data_dir)).select(
         *FILE_KEY, *(F.array_join(how, ",").alias(f"{how}_columns") for how in COLUMN_CHANGES)
     )
 
@@ -79,13 +74,14 @@ def diff_hunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for both sides of each changed model whether edits fall in or around its select list."""
-    return changes.change_regions(compared_files(spark, data_dir), _model_diffs(spark, data_dir))
+    files = changed_model_files(spark, data_dir)
+    return changes.change_regions(files, _model_diffs(spark, data_dir))
 
 
 def change_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each changed model as a change to its columns, to other SQL, to both or to neither."""
-    classified = changes.classify(compared_files(spark, data_dir), _model_diffs(spark, data_dir))
-    return classified.select(
+    files = changed_model_files(spark, data_dir)
+    return changes.classify(files, _model_diffs(spark, data_dir)).select(
         *FILE_KEY, "change_type", *(F.size(how).alias(f"{how}_count") for how in COLUMN_CHANGES)
     )
 

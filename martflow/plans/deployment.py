@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +42,9 @@ def destinations(records: DataFrame) -> dict[str, DataFrame]:
 
 def load_lines(lines: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the raw tables and the quarantine from CSV lines; return the stored raw tables."""
-    rows = destinations(checkpoint(csv_records.parse_records(lines)))
-    stored = side_by_side(warehouse.spark, lambda to: warehouse.table(to).replace(rows[to]), rows)
+    tables = destinations(checkpoint(csv_records.parse_records(lines)))
+    writes = [partial(warehouse.table(name).replace, rows) for name, rows in tables.items()]
+    stored = dict(zip(tables, side_by_side(warehouse.spark, *writes)))
     return {name: stored[name] for name in RAW_TABLES}
 
 
@@ -121,7 +123,8 @@ def quarantined_build(spark: SparkSession, data_dir: str, target: str | None = N
             warehouse.table(f"{name}_quarantine").replace(removed),
         )
 
-    cleaned = side_by_side(spark, clean, RAW_TABLES)
+    steps = [partial(clean, name) for name in RAW_TABLES]
+    cleaned = dict(zip(RAW_TABLES, side_by_side(spark, *steps)))
     models = project.Build(lambda name: cleaned[name][0], warehouse).all_models()
     if not checks.all_passed(store_verdicts(models, warehouse)):
         raise RuntimeError(f"checks fail on the cleaned tables; see {warehouse.root}/{VERDICTS}")

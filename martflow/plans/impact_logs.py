@@ -27,7 +27,7 @@ def json_recover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def affected_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each call's valid entries to one row per affected model."""
-    return impact_logs.affected_items(logged_reports(spark, data_dir)).selectExpr(
+    return impact_logs.affected_items(logged_reports(spark, data_dir), "output_id").selectExpr(
         "output_id",
         "model",
         "array_join(columns, ',') AS column_names",
@@ -43,7 +43,8 @@ def impact_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impact_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each call's affected models by depth, with project, columns and a lineage link."""
-    return impact_logs.impact_detail(impact_logs.affected_items(logged_reports(spark, data_dir)))
+    items = impact_logs.affected_items(logged_reports(spark, data_dir), "output_id")
+    return impact_logs.impact_detail(items)
 
 
 def impact_assessment(spark: SparkSession, data_dir: str) -> DataFrame:

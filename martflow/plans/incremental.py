@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from martflow.functions.money import as_doubles
 from martflow.operators import marts, staging
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import broadcast_if_small, skew_join
+from martflow.session import checkpoint
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import Warehouse
 
@@ -48,9 +49,10 @@ class OrdersMart:
         totals = self._paid.append(marts.payments_by_method(payments), batch)
         changed = orders.withColumn("first_batch", number)
         if self._mart.exists():
-            revised = skew_join(self._mart.read(), totals.select("order_id"), "order_id")
-            touched = orders.select("order_id").union(totals.select("order_id")).distinct()
-            changed = changed.unionByName(revised.select(*changed.columns))
+            paid = broadcast_if_small(totals.select("order_id"))
+            revised = skew_join(self._mart.read(), paid, "order_id").select(*changed.columns)
+            changed = checkpoint(changed.unionByName(revised))
+            touched = broadcast_if_small(changed.select("order_id")).distinct()
             totals = (
                 self._paid.read()
                 .join(touched, "order_id")

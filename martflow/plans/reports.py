@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators import change_impact, changes, comments, rendering, runs
 from martflow.operators.changes import FILE_KEY
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import skew_join, union_all
 from martflow.plans import changes as change_plans
 from martflow.plans.impact_logs import logged_reports
 from martflow.plans.lineage import column_graph, model_graph
-from martflow.session import checkpoint
+from martflow.session import checkpoint, side_by_side
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import StoredTable, Warehouse
 
@@ -29,12 +31,39 @@ class ReportStore:
         self.summaries = warehouse.table("file_summaries", keys=["change_id"])
         self.traces = warehouse.table("traces")
 
+    def save(
+        self, verdicts: DataFrame, analyses: DataFrame, requests: DataFrame, traces: DataFrame
+    ) -> DataFrame:
+        """Store the reports of all runs in ``verdicts`` and return their summaries per file."""
+        version = self.traces.version() + 1
+        traces = self.traces.append(traces.withColumn("traced_in", F.lit(version)), version)
+        summaries = checkpoint(change_impact.summarize_files(analyses, requests, traces))
+        contents = {
+            self.refused_runs: verdicts.where("problem IS NOT NULL"),
+            self.column_changes: analyses.selectExpr(*FILE_KEY, "explode(changes) (name, change)"),
+            self.requests: requests.withColumn("traced_in", F.lit(version)),
+            self.summaries: summaries,
+        }
+        merges = [partial(table.merge, rows, retired=verdicts) for table, rows in contents.items()]
+        side_by_side(verdicts.sparkSession, *merges)
+        return summaries
+
     def affected(self) -> DataFrame:
         """Per run and request, each model or column that it reaches, with its depth."""
         requests = self.requests.read().drop("file_path", "model_name", "success")
         return skew_join(requests, self.traces.read(), [*change_impact.TRACE, "traced_in"])
 
 
+def _analyse(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every run's verdict, and the accepted runs' changed models and trace requests."""
+    verdicts = checkpoint(change_plans.run_validation(spark, data_dir))
+    accepted = verdicts.where("problem IS NULL").select("change_id")
+    analyses = checkpoint(skew_join(change_plans.analyses(spark, data_dir), accepted, "change_id"))
+    model_edges = Sources(spark, data_dir).read("model_edges")
+    requests = change_impact.mark_traceable(changes.impact_requests(analyses), model_edges)
+    return verdicts, analyses, checkpoint(requests)
+
+
 def change_impact_report(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -42,28 +71,16 @@ def change_impact_report(
 
     Refused runs and requests for models that the lineage lacks are recorded and stop nothing.
     """
-    sources, store = Sources(spark, data_dir), ReportStore(Warehouse(spark, target))
-    verdicts = checkpoint(change_plans.run_validation(spark, data_dir))
-    accepted = verdicts.where("problem IS NULL").select("change_id")
-    analyses = checkpoint(skew_join(change_plans.analyses(spark, data_dir), accepted, "change_id"))
-    requests = checkpoint(
-        change_impact.mark_traceable(changes.impact_requests(analyses), sources.read("model_edges"))
+    store = ReportStore(Warehouse(spark, target))
+    (verdicts, analyses, requests), models, columns = side_by_side(
+        spark, *(partial(step, spark, data_dir) for step in (_analyse, model_graph, column_graph))
     )
-    traces = change_impact.trace(
-        requests, model_graph(spark, data_dir), column_graph(spark, data_dir)
+    traces = side_by_side(
+        spark,
+        partial(change_impact.trace_models, requests, models),
+        partial(change_impact.trace_columns, requests, columns),
     )
-    version = store.traces.version() + 1
-    traces = store.traces.append(traces.withColumn("traced_in", F.lit(version)), version)
-    summaries = checkpoint(change_impact.summarize_files(analyses, requests, traces))
-    column_changes = analyses.selectExpr(*FILE_KEY, "explode(changes) AS (column_name, change)")
-    for table, rows in (
-        (store.refused_runs, verdicts.where("problem IS NOT NULL")),
-        (store.column_changes, column_changes),
-        (store.requests, requests.withColumn("traced_in", F.lit(version))),
-        (store.summaries, summaries),
-    ):
-        table.merge(rows, retired=verdicts)
-    return summaries
+    return store.save(verdicts, analyses, requests, union_all(traces))
 
 
 def run_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -81,10 +98,9 @@ def run_summary(spark: SparkSession, data_dir: str, target: str | None = None) -
 
 def breaking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each removed column how many columns, models and projects still depend on it."""
-    files = changes.model_lookup(
-        change_plans.compared_files(spark, data_dir), change_plans.manifest_nodes(spark, data_dir)
-    )
-    removed = checkpoint(change_impact.removed_columns(files))
+    files = change_plans.changed_model_files(spark, data_dir)
+    resolved = changes.model_lookup(files, change_plans.manifest_nodes(spark, data_dir))
+    removed = checkpoint(change_impact.removed_columns(changes.column_diff(resolved)))
     return change_impact.breaking_changes(removed, column_graph(spark, data_dir))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -117,8 +118,8 @@ class Build:
     def all_models(self) -> dict[str, DataFrame]:
         """Publish all models. The marts that read the order mart are built side by side."""
         self.model("orders")
-        stored = [name for name, model in MODELS.items() if model.layer == MARTS]
-        side_by_side(self._warehouse.spark, self.model, stored)
+        steps = [partial(self.model, m.name) for m in MODELS.values() if m.layer == MARTS]
+        side_by_side(self._warehouse.spark, *steps)
         return {name: self.model(name) for name in MODELS}
 
     def _publish(self, model: Model) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -20,7 +20,7 @@ DEFAULT_SETTINGS = {
     # Split a hot join partition even if a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # File sizes understate compressed text twentyfold, so broadcasts go mostly by measured size.
-    "spark.sql.autoBroadcastJoinThreshold": "512k",
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "8m",
     # Iterative jobs leave a checkpoint per pass; Spark drops those that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -81,10 +81,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> dict:
-    """``work(item)`` by item, submitted together so that independent Spark jobs overlap."""
-    items = list(items)
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that the planner sees the real size of the rows.
+
+    A checkpoint inherits its plan's size estimate. In a loop that joins a result with itself,
+    that number gains digits exponentially, until planning takes longer than the work.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, which are started together so that their jobs overlap."""
     shared_folder(spark)
-    with ThreadPoolExecutor(len(items)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return {item: future.result() for item, future in zip(items, running)}
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in running]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators import artifacts, changes, impact_logs, runs
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import broadcast_if_small, skew_join
 from martflow.session import checkpoint
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import Warehouse
@@ -36,13 +36,13 @@ def stream_change_classification(
 
     def store(changed: DataFrame, batch: int) -> None:
         latest = checkpoint(changed.select(*runs.PULL_REQUEST, "runs", "change_id"))
+        wanted = broadcast_if_small(latest.select("change_id"))
         snapshots, diffs = (
-            skew_join(sources.read(name), latest.select("change_id"), "change_id")
+            skew_join(sources.read(name).where(changes.is_model_file()), wanted, "change_id")
             for name in ("file_snapshots", "file_diffs")
         )
-        files = changes.column_diff(changes.changed_model_files(snapshots))
         counts = (
-            changes.classify(files, diffs.where(changes.is_model_file()))
+            changes.classify(changes.changed_model_files(snapshots), diffs)
             .groupBy("change_id")
             .agg(*(F.count_if(F.col("change_type") == v).alias(k) for k, v in _TYPE_COUNTS.items()))
         )
@@ -95,9 +95,9 @@ def stream_manifest_merge(
         copies = checkpoint(artifacts.manifest_copies(current))
         candidates, touched = copies, None
         if stored_copies.exists():
-            old, projects = stored_copies.read(), current.select("project")
-            replaced = skew_join(old, projects, "project")
-            touched = checkpoint(replaced.unionByName(copies).select("unique_id").distinct())
+            old, projects = stored_copies.read(), broadcast_if_small(current.select("project"))
+            ids = skew_join(old, projects, "project").unionByName(copies).select("unique_id")
+            touched = broadcast_if_small(checkpoint(ids.distinct()))
             rivals = skew_join(skew_join(old, touched, "unique_id"), projects, "project", "anti")
             candidates = copies.unionByName(rivals)
         master.merge(artifacts.choose_copies(candidates), batch, retired=touched)

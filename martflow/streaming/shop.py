@@ -6,6 +6,8 @@ a catch-all order or account is summed before it is shuffled, and the stored tab
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +39,8 @@ def stream_csv_ingest(
         if ledger.exists():
             deliveries = deliveries.join(ledger.read(), "file_id", "left_anti")
         records = checkpoint(csv_records.parse_records(csv_records.delivery_lines(deliveries)))
-        rows = destinations(records)
-        side_by_side(spark, lambda to: warehouse.table(to).append(rows[to], batch), rows)
+        tables = destinations(records).items()
+        side_by_side(spark, *(partial(warehouse.table(n).append, rows, batch) for n, rows in tables))
         ledger.append(csv_records.ledger(deliveries, records), batch)
 
     drain(arriving(Sources(spark, data_dir), "csv_files", options), warehouse, "csv_files", store)
