@@ -131,6 +131,12 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _comment(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Store the impact reports and post each pull request's latest one as comments."""
+    _show(reports.change_impact_comment(spark, args.data, args.target).groupBy("action").count())
+    return True
+
+
 # Each command with its required and its optional options.
 _COMMANDS = {
     "run": (_run, ["data"], ["target", "output"]),
@@ -140,6 +146,7 @@ _COMMANDS = {
     "deploy": (_deploy, ["csv", "target"], ["artifacts", "database"]),
     "merge": (_merge, ["artifacts", "target"], []),
     "report": (_report, ["data", "target"], []),
+    "comment": (_comment, ["data", "target"], []),
 }
 
 

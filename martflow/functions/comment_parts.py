@@ -7,14 +7,10 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from martflow.functions.per_value import per_value
 
-# The size limit of a comment in code points, and the markers of a report and of its parts.
-COMMENT_LIMIT = 60000
-REPORT_MARKER = "<!-- model-change-report -->"
-PART_MARKER = "<!-- model-change-report-part:{index}/{count} -->"
-
 _OPEN, _CLOSE, _GAP = "<details>", "</details>", "\n\n"
 
 
@@ -53,8 +49,8 @@ def _packs(pieces: list[str], limit: int) -> Iterator[str]:
         first = after
 
 
-def split_report(body: str, limit: int = COMMENT_LIMIT) -> list[str]:
-    """The comments for one report: itself if one is enough, else its numbered parts."""
+def cut_report(body: str, limit: int) -> list[str]:
+    """The texts of one report's comments: the report unchanged, if one comment is enough."""
     if len(body) <= limit:
         return [body]
     pieces = [
@@ -63,14 +59,10 @@ def split_report(body: str, limit: int = COMMENT_LIMIT) -> list[str]:
         for piece in (_windows(section, limit) if len(section) > limit else [section])
     ]
     packs = list(_packs(pieces, limit))
-    if len(packs) == 1:
-        return [body]
-    return [
-        f"{REPORT_MARKER}\n{PART_MARKER.format(index=index, count=len(packs))}\n\n{pack}"
-        for index, pack in enumerate(packs, start=1)
-    ]
+    return packs if len(packs) > 1 else [body]
 
 
-def comment_parts(body: Column, limit: int = COMMENT_LIMIT) -> Column:
-    """``split_report`` as an array column."""
-    return per_value(split_report, body, "array<string>", limit=limit)
+def comment_texts(body: Column, limit: int) -> Column:
+    """``cut_report`` as an array column. Only oversize bodies leave the JVM."""
+    oversize = F.when(F.length(body) > limit, body)
+    return F.coalesce(per_value(cut_report, oversize, "array<string>", limit=limit), F.array(body))

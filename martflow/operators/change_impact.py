@@ -6,6 +6,8 @@ and only the counts are joined back to the runs, unless the result itself lists
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,16 @@ from martflow.operators.joins import skew_join
 TRACE = ["unique_id", "mode", "request_columns"]
 
 
+class Review(NamedTuple):
+    """All that is worked out about a set of runs, from their verdicts to their file summaries."""
+
+    verdicts: DataFrame
+    analyses: DataFrame
+    requests: DataFrame
+    traces: DataFrame
+    summaries: DataFrame
+
+
 def mark_traceable(requests: DataFrame, model_edges: DataFrame) -> DataFrame:
     """Add ``success``: whether the lineage knows the requested model at all."""
     ids = model_edges.selectExpr("explode(array(parent_id, child_id)) AS unique_id").distinct()

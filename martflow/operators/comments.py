@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.comment_parts import (
-    COMMENT_LIMIT,
-    PART_MARKER,
-    REPORT_MARKER,
-    comment_parts,
-)
+from martflow.functions.comment_parts import comment_texts
 from martflow.operators.joins import skew_join
 from martflow.operators.ranking import running_total
 from martflow.operators.runs import PULL_REQUEST
+from martflow.session import checkpoint
+
+# The size limit of a comment in code points, and the markers of a report and of its parts.
+COMMENT_LIMIT = 60000
+REPORT_MARKER = "<!-- model-change-report -->"
+PART_MARKER = "<!-- model-change-report-part:%s/%s -->"
 
 _SLOT = [*PULL_REQUEST, "slot"]
 
@@ -29,39 +30,60 @@ def posted_comments(comments: DataFrame) -> DataFrame:
     return comments.where("status = 'posted'").drop("status").withColumn("is_report", is_report)
 
 
-def split_reports(reports: DataFrame, limit: int = COMMENT_LIMIT) -> DataFrame:
-    """One row per comment that each ``body`` needs. Only oversize bodies leave the JVM."""
-    others = [name for name in reports.columns if name != "body"]
-    oversize = F.when(F.length("body") > limit, F.col("body"))
+def _cut(reports: DataFrame, limit: int) -> DataFrame:
+    others = reports.drop("body").columns
     return (
-        reports.withColumn("parts", comment_parts(oversize, limit))
-        .selectExpr(*others, "coalesce(parts, array(body)) AS parts")
-        .withColumn("part_count", F.size("parts"))
-        .selectExpr(*others, "part_count", "posexplode(parts) AS (place, body)")
+        reports.withColumn("texts", comment_texts(F.col("body"), limit))
+        .withColumn("part_count", F.size("texts"))
+        .selectExpr(*others, "part_count", "posexplode(texts) AS (place, body)")
         .selectExpr(*others, "place + 1 AS part_index", "part_count", "body")
     )
 
 
-def upsert_actions(queued: DataFrame, posted: DataFrame, limit: int = COMMENT_LIMIT) -> DataFrame:
-    """What to update, create and delete so that each pull request shows its newest report.
+def _marked(parts: DataFrame) -> DataFrame:
+    heading = F.format_string(f"{REPORT_MARKER}\n{PART_MARKER}\n\n", "part_index", "part_count")
+    return parts.withColumn(
+        "body", F.concat_ws("", F.when(F.col("part_count") > 1, heading), "body")
+    )
 
-    Its parts fill numbered slots, and so do the earlier report comments, by the part number that
-    they carry and then by id. ``queued_at`` is the report's time.
-    """
-    newest = queued.groupBy(*PULL_REQUEST).agg(
-        F.expr("max(created_at) AS queued_at"),
+
+def split_reports(reports: DataFrame, limit: int = COMMENT_LIMIT) -> DataFrame:
+    """One row per comment that each ``body`` needs, numbered if it needs more than one."""
+    return _marked(_cut(reports, limit))
+
+
+def split_pages(pages: DataFrame, limit: int = COMMENT_LIMIT) -> DataFrame:
+    """Like ``split_reports``, for one report per pull request that comes in numbered pages."""
+    parts = checkpoint(_cut(pages, limit).withColumnRenamed("part_index", "place"))
+    counts = parts.groupBy(*PULL_REQUEST).agg(F.count("*").alias("part_count"))
+    numbered = running_total(parts, PULL_REQUEST, ["page", "place"], F.lit(1), "part_index")
+    return _marked(skew_join(numbered.drop("page", "place", "part_count"), counts, PULL_REQUEST))
+
+
+def newest_reports(queued: DataFrame) -> DataFrame:
+    """The ``created_at`` and ``body`` of each pull request's last queued report."""
+    return queued.groupBy(*PULL_REQUEST).agg(
         F.expr("max_by(body, struct(created_at, comment_id)) AS body"),
+        F.expr("max(created_at) AS created_at"),
     )
-    parts = split_reports(newest, limit).withColumnRenamed("part_index", "slot")
+
+
+def upsert_actions(parts: DataFrame, posted: DataFrame) -> DataFrame:
+    """What to update, create and delete so that each pull request shows just these ``parts``.
+
+    The parts fill numbered slots, and so do the earlier report comments, by the part number that
+    they carry and then by id. ``queued_at`` is the new report's time.
+    """
+    parts = checkpoint(parts.withColumnsRenamed({"part_index": "slot", "created_at": "queued_at"}))
     # Part numbers may have any length, so they are ordered as digits and never cast.
-    number = F.regexp_extract("body", PART_MARKER.format(index="([0-9]+)", count="[0-9]+"), 1)
+    number = F.regexp_extract("body", PART_MARKER % ("([0-9]+)", "[0-9]+"), 1)
     earlier = (
         posted.where("is_report")
         .select(*PULL_REQUEST, "comment_id", number.alias("number"))
         .withColumn("number", F.expr("IF(number = '', '1', trim(LEADING '0' FROM number))"))
         .withColumn("digits", F.length("number"))
     )
-    earlier = skew_join(earlier, queued.select(*PULL_REQUEST).distinct(), PULL_REQUEST)
+    earlier = skew_join(earlier, parts.where("slot = 1").select(*PULL_REQUEST), PULL_REQUEST)
     slots = running_total(
         earlier, PULL_REQUEST, ["digits", "number", "comment_id"], F.lit(1), "slot"
     )

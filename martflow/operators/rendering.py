@@ -7,15 +7,17 @@ body only after they have been cut into pages, so no run has to fit into a singl
 from __future__ import annotations
 
 from string import Formatter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.comment_parts import REPORT_MARKER
 from martflow.functions.node_ids import LINEAGE_URL, lineage_url
 from martflow.operators import impact_logs
+from martflow.operators.change_impact import TRACE, Review
 from martflow.operators.changes import COLUMN_CHANGES, FILE_KEY
-from martflow.operators.impact_logs import MODEL_OF_RUN, PREVIEW_SIZE
+from martflow.operators.comments import REPORT_MARKER
+from martflow.operators.impact_logs import IMPACT_COUNTS, MODEL_OF_RUN, PREVIEW_SIZE
 from martflow.operators.joins import skew_join, union_all
 from martflow.operators.ranking import running_total
 from martflow.session import checkpoint
@@ -28,10 +30,11 @@ _TOTALS = f"""{REPORT_MARKER}
 
 - Files changed: {{changed_files}}
 - Model files changed: {{model_files}}
-- Impact traces logged: {{calls}}
+- Impact traces: {{calls}}
 """
 _NOTHING_CHANGED = "This push changes no model file."
-_SUMMARY_HEAD = """| Model file | Kind of change | Models reached | Projects reached | Columns reached |
+_SUMMARY_HEAD = """\
+| Model file | Kind of change | Models reached | Projects reached | Columns reached |
 | --- | --- | ---: | ---: | ---: |"""
 _SUMMARY_ROW = (
     "| {file_path} | {change_type} | {impacted_models} | {impacted_projects} | {impacted_columns} |"
@@ -49,7 +52,8 @@ _ITEMS_HEAD = "\n| Project | Model | Columns | Depth |\n| --- | --- | --- | ---:
 _ITEM = "| {project_name} | [{model_name}](<{lineage_url}>) | {columns_affected} | {depth_label} |"
 
 # A text's place in its report: part, file, place in the file's section, call and line of the call.
-_POSITION = ["part", "file_path", "place", "output_id", "item_rank"]
+_POSITION = ["part", "file_path", "place", "call", "line"]
+_CALL_KEY = [*MODEL_OF_RUN, "call"]
 _PART_TOTALS, _PART_SUMMARY, _PART_SECTIONS = range(3)
 _PLACE_START, _PLACE_CALLS, _PLACE_END = range(3)
 
@@ -57,6 +61,53 @@ _PLACE_START, _PLACE_CALLS, _PLACE_END = range(3)
 _ESCAPES = {"<": "&lt;", ">": "&gt;", "|": "&#124;", "[": "&#91;", "]": "&#93;"}
 
 
+class Findings(NamedTuple):
+    """What a report says, whether it was traced over the lineage or read from logs.
+
+    ``files`` are analysed model files with their ``calls`` and impact counts. ``calls`` has one
+    row per run, ``unique_id`` and ``call``: its ``request_columns``, ``outcome``, ``error_text``,
+    whether it ``has_items``, and if not, the bare ``models`` and ``columns`` that it names.
+    ``items`` has each call's affected ``model``, ``columns`` and ``depth``.
+    """
+
+    files: DataFrame
+    calls: DataFrame
+    items: DataFrame
+
+
+def logged_findings(analyses: DataFrame, reports: DataFrame) -> Findings:
+    """The findings in the logged ``reports`` of a tracing tool."""
+    reports = checkpoint(reports.withColumnRenamed("output_id", "call"))
+    described = {"error_text": impact_logs.error_text(), "has_items": F.size("entries") > 0}
+    return Findings(
+        checkpoint(impact_logs.impact_summary(analyses, reports)),
+        reports.withColumns(described),
+        impact_logs.affected_items(reports, *_CALL_KEY),
+    )
+
+
+def traced_findings(review: Review, runs: DataFrame) -> Findings:
+    """The findings of a review over the lineage, for those of its runs that are in ``runs``."""
+    requests = skew_join(review.requests, runs.select("change_id"), "change_id")
+    requests = requests.withColumnRenamed("request_key", "call")
+    # The columns collected here are those of a single model.
+    affected = review.traces.groupBy(*TRACE, F.col("model_id").alias("model")).agg(
+        F.expr("sort_array(collect_list(column_name)) AS columns"), F.expr("min(depth) AS depth")
+    )
+    fruitful = review.traces.selectExpr(*TRACE, "true AS has_items").distinct()
+    calls = skew_join(requests, fruitful, TRACE, "left").selectExpr(
+        *_CALL_KEY,
+        "IF(mode = 'columns', request_columns, NULL) AS request_columns",
+        "IF(success, IF(has_items, 'impact', 'none'), 'failed') AS outcome",
+        "'The lineage does not know this model.' AS error_text",
+        "has_items",
+        *(f"CAST(NULL AS ARRAY<STRING>) AS {names}" for names in ("models", "columns")),
+    )
+    counts = review.summaries.selectExpr(*FILE_KEY, "requests AS calls", *IMPACT_COUNTS)
+    items = skew_join(affected, requests, TRACE).select(*_CALL_KEY, "model", "columns", "depth")
+    return Findings(review.analyses.join(counts, FILE_KEY), calls, items)
+
+
 def _escaped(value: Column) -> Column:
     text = F.translate(value.cast("string"), "\r\n", "  ")
     for character, entity in _ESCAPES.items():
@@ -87,9 +138,9 @@ def _listing(label: str, names: str, most: int | None = None) -> Column:
     return F.when(size > 0, F.concat_ws("", bullet, rest))
 
 
-def _totals(runs: DataFrame, changed: DataFrame, files: DataFrame, reports: DataFrame) -> DataFrame:
+def _totals(runs: DataFrame, **counted_rows: DataFrame) -> DataFrame:
     totals = runs.select("change_id")
-    for name, rows in (("changed_files", changed), ("model_files", files), ("calls", reports)):
+    for name, rows in counted_rows.items():
         counted = rows.groupBy("change_id").agg(F.count("*").alias(name))
         totals = totals.join(counted, "change_id", "left")
     follow_up = F.when(F.col("model_files") > 0, _SUMMARY_HEAD).otherwise(_NOTHING_CHANGED)
@@ -104,7 +155,7 @@ def _file_texts(files: DataFrame, base_url: str) -> DataFrame:
         _fill(_SECTION_START, link=link),
         *(_listing(f"Columns {how}", how) for how in COLUMN_CHANGES),
         F.when(F.size("changes") == 0, "- No output column changed."),
-        F.when(F.col("calls") == 0, "- No trace was logged."),
+        F.when(F.col("calls") == 0, "- Its impact was not traced."),
     )
     texts = (
         (_PART_SUMMARY, _PLACE_START, _text(_fill(_SUMMARY_ROW))),
@@ -115,58 +166,49 @@ def _file_texts(files: DataFrame, base_url: str) -> DataFrame:
     return files.select(*FILE_KEY, F.inline(F.array(*placed)))
 
 
-def _call_texts(files: DataFrame, reports: DataFrame, base_url: str) -> DataFrame:
-    outcome, has_table = F.col("outcome"), F.size("entries") > 0
+def _call_texts(findings: Findings, base_url: str) -> DataFrame:
+    outcome, has_items = F.col("outcome"), F.col("has_items")
     verdict = (
-        F.when(outcome == "failed", F.concat(F.lit("failed. "), impact_logs.error_text()))
+        F.when(outcome == "failed", F.concat(F.lit("failed. "), "error_text"))
         .when(outcome == "unparsed", "its output could not be read.")
         .when(outcome == "none", "nothing lies downstream.")
         .otherwise("impact found.")
     )
     subject = F.coalesce("request_columns", F.lit("the whole model"))
-    call = [*MODEL_OF_RUN, "output_id"]
-    heads = reports.select(
-        *call,
+    heads = findings.calls.select(
+        *_CALL_KEY,
         _text(
             _fill(_CALL, subject=subject, verdict=verdict),
-            F.when(has_table, _ITEMS_HEAD),
-            F.when(~has_table, _listing("Models", "models", PREVIEW_SIZE)),
-            F.when(~has_table, _listing("Columns", "columns")),
+            F.when(has_items, _ITEMS_HEAD),
+            F.when(~has_items, _listing("Models", "models", PREVIEW_SIZE)),
+            F.when(~has_items, _listing("Columns", "columns")),
         ),
     )
-    details = impact_logs.impact_detail(impact_logs.affected_items(reports, *call), base_url)
-    items = details.select(*call, "item_rank", _text(_fill(_ITEM)))
-    sections = files.selectExpr(
+    items = findings.items.withColumn("line", F.expr("struct(depth IS NULL, depth, model)"))
+    rows = impact_logs.impact_detail(items, base_url).select(*_CALL_KEY, "line", _text(_fill(_ITEM)))
+    sections = findings.files.selectExpr(
         *FILE_KEY, "unique_id", f"{_PART_SECTIONS} AS part", f"{_PLACE_CALLS} AS place"
     )
-    return skew_join(union_all([heads, items]), sections, MODEL_OF_RUN).drop("unique_id")
+    return skew_join(union_all([heads, rows]), sections, MODEL_OF_RUN).drop("unique_id")
 
 
 def render(
     runs: DataFrame,
     changed: DataFrame,
-    analyses: DataFrame,
-    reports: DataFrame,
+    findings: Findings,
     base_url: str = LINEAGE_URL,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Each run's report: totals, a summary table and an expandable section per changed model.
+    """Add each run's report: totals, a summary table and an expandable section per changed model.
 
-    ``changed`` are the runs' changed files and ``reports`` their logged calls. A report is one
-    row, unless it is so long that it goes on in further pages.
+    ``changed`` are the runs' changed files of any path. The ``body`` is one row, unless it is so
+    long that it goes on in a further ``page``.
     """
-    runs = checkpoint(runs.select("change_id", "project", "pr_number"))
-    reports = checkpoint(reports)
-    files = checkpoint(impact_logs.impact_summary(analyses, reports))
-    texts = union_all(
-        [
-            _totals(runs, changed, files, reports),
-            _file_texts(files, base_url),
-            _call_texts(files, reports, base_url),
-        ]
-    )
+    totals = _totals(runs, changed_files=changed, model_files=findings.files, calls=findings.calls)
+    parts = totals, _file_texts(findings.files, base_url), _call_texts(findings, base_url)
+    texts = checkpoint(skew_join(union_all(parts), runs.select("change_id"), "change_id"))
     size = F.length("text") + 1
-    placed = running_total(checkpoint(texts), ["change_id"], _POSITION, size, "end")
+    placed = running_total(texts, ["change_id"], _POSITION, size, "end")
     pages = placed.groupBy("change_id", F.floor((F.col("end") - size) / page_size).alias("at")).agg(
         F.sort_array(F.collect_list(F.struct("end", "text"))).alias("texts")
     )

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators import change_impact, changes, comments, rendering, runs
+from martflow.operators.change_impact import Review
 from martflow.operators.changes import FILE_KEY
-from martflow.operators.joins import skew_join, union_all
+from martflow.operators.joins import skew_join
 from martflow.plans import changes as change_plans
 from martflow.plans.impact_logs import logged_reports
 from martflow.plans.lineage import column_graph, model_graph
@@ -31,22 +32,19 @@ class ReportStore:
         self.summaries = warehouse.table("file_summaries", keys=["change_id"])
         self.traces = warehouse.table("traces")
 
-    def save(
-        self, verdicts: DataFrame, analyses: DataFrame, requests: DataFrame, traces: DataFrame
-    ) -> DataFrame:
-        """Store the reports of all runs in ``verdicts`` and return their summaries per file."""
+    def save(self, review: Review) -> None:
+        """Store the reports of all runs in the review, after the traces that they point to."""
         version = self.traces.version() + 1
-        traces = self.traces.append(traces.withColumn("traced_in", F.lit(version)), version)
-        summaries = checkpoint(change_impact.summarize_files(analyses, requests, traces))
+        self.traces.append(review.traces.withColumn("traced_in", F.lit(version)), version)
+        changed = "explode(changes) AS (column_name, change)"
         contents = {
-            self.refused_runs: verdicts.where("problem IS NOT NULL"),
-            self.column_changes: analyses.selectExpr(*FILE_KEY, "explode(changes) (name, change)"),
-            self.requests: requests.withColumn("traced_in", F.lit(version)),
-            self.summaries: summaries,
+            self.refused_runs: review.verdicts.where("problem IS NOT NULL"),
+            self.column_changes: review.analyses.selectExpr(*FILE_KEY, changed),
+            self.requests: review.requests.withColumn("traced_in", F.lit(version)),
+            self.summaries: review.summaries,
         }
-        merges = [partial(table.merge, rows, retired=verdicts) for table, rows in contents.items()]
-        side_by_side(verdicts.sparkSession, *merges)
-        return summaries
+        merges = [partial(t.merge, rows, retired=review.verdicts) for t, rows in contents.items()]
+        side_by_side(self.traces.spark, *merges)
 
     def affected(self) -> DataFrame:
         """Per run and request, each model or column that it reaches, with its depth."""
@@ -64,23 +62,30 @@ def _analyse(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     return verdicts, analyses, checkpoint(requests)
 
 
-def change_impact_report(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
-    """Validate, classify and trace every run, store the reports, and summarise each changed model.
-
-    Refused runs and requests for models that the lineage lacks are recorded and stop nothing.
-    """
-    store = ReportStore(Warehouse(spark, target))
+def _review(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Review:
     (verdicts, analyses, requests), models, columns = side_by_side(
         spark, *(partial(step, spark, data_dir) for step in (_analyse, model_graph, column_graph))
     )
-    traces = side_by_side(
+    by_model, by_column = side_by_side(
         spark,
         partial(change_impact.trace_models, requests, models),
         partial(change_impact.trace_columns, requests, columns),
     )
-    return store.save(verdicts, analyses, requests, union_all(traces))
+    traces = checkpoint(by_model.unionByName(by_column))
+    summaries = checkpoint(change_impact.summarize_files(analyses, requests, traces))
+    review = Review(verdicts, analyses, requests, traces, summaries)
+    ReportStore(warehouse).save(review)
+    return review
+
+
+def change_impact_report(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Validate, classify and trace every run, store the reports, and summarise each changed model.
+
+    Refused runs and requests for models that the lineage lacks are recorded and stop nothing.
+    """
+    return _review(spark, data_dir, Warehouse(spark, target)).summaries
 
 
 def run_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -112,11 +117,12 @@ def change_rebuild_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_comment_render(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render each accepted run's changes and logged traces as a Markdown comment."""
+    accepted = runs.accepted(Sources(spark, data_dir).read("change_runs"))
+    analyses = change_plans.analyses(spark, data_dir)
     return rendering.render(
-        runs.accepted(Sources(spark, data_dir).read("change_runs")),
+        checkpoint(accepted.select("change_id", *runs.PULL_REQUEST)),
         change_plans.changed_files(spark, data_dir),
-        change_plans.analyses(spark, data_dir),
-        logged_reports(spark, data_dir),
+        rendering.logged_findings(analyses, logged_reports(spark, data_dir)),
     )
 
 
@@ -131,23 +137,48 @@ def comment_store(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("posted_comments", keys=["comment_id"])
 
 
-def report_comment_upsert(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
-    """Put each pull request's newest report in place of its earlier one; return the actions.
+def _post(parts: DataFrame, source: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Put the parts of new reports in place of their pull requests' earlier report comments.
 
-    The stored table starts from the source's posted comments. From then on it is the record that
-    actions are worked out from, so running again only rewrites the same bodies.
+    The stored table starts from the ``source``'s posted comments. From then on it is the record
+    that actions are worked out from, so posting again only rewrites the same bodies.
     """
-    source = Sources(spark, data_dir).read("review_comments")
-    store = comment_store(Warehouse(spark, target))
+    store = comment_store(warehouse)
     posted = store.read() if store.exists() else store.replace(comments.posted_comments(source))
-    actions = checkpoint(comments.upsert_actions(comments.queued_reports(source), posted))
+    actions = checkpoint(comments.upsert_actions(parts, posted))
     deleted = actions.where("action = 'delete'")
     store.merge(comments.written_comments(actions, posted), retired=deleted)
     return actions.drop("queued_at")
 
 
+def report_comment_upsert(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Post each pull request's newest queued report over its earlier one; return the actions."""
+    source = Sources(spark, data_dir).read("review_comments")
+    parts = comments.split_reports(comments.newest_reports(comments.queued_reports(source)))
+    return _post(parts, source, Warehouse(spark, target))
+
+
+def change_impact_comment(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Go from snapshots to comments: trace, store, render and post each pull request's last push.
+
+    Returns the actions taken on the stored comments.
+    """
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, target)
+    review = _review(spark, data_dir, warehouse)
+    judged = sources.read("change_runs").join(review.verdicts, "change_id")
+    latest = checkpoint(runs.latest_runs(judged.where("problem IS NULL")))
+    pages = rendering.render(
+        latest.withColumnRenamed("started_at", "created_at"),
+        change_plans.changed_files(spark, data_dir),
+        rendering.traced_findings(review, latest),
+    )
+    return _post(comments.split_pages(pages), sources.read("review_comments"), warehouse)
+
+
 JOBS = (
     change_impact_report,
     run_summary,
@@ -156,4 +187,5 @@ JOBS = (
     report_comment_render,
     report_comment_split,
     report_comment_upsert,
+    change_impact_comment,
 )

@@ -6,28 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martflow import project
 from martflow.functions.money import as_doubles
-from martflow.operators import checks, marts, staging
+from martflow.operators import checks, marts
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import Warehouse
 
 
-def staged_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The three staging models by name, unpublished."""
-    sources = Sources(spark, data_dir)
-    return {
-        model.name: model.transform(*map(sources.read, model.reads))
-        for model in project.MODELS.values()
-        if model.layer == project.STAGING
-    }
+def compute_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A model or source straight from the raw tables, with nothing stored or published."""
+    if name not in project.MODELS:
+        return Sources(spark, data_dir).read(name)
+    model = project.MODELS[name]
+    return model.transform(*(compute_model(spark, data_dir, parent) for parent in model.reads))
 
 
 def paid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order mart, unstored, so that an analysis computes only the columns it reads."""
-    sources = Sources(spark, data_dir)
-    return marts.orders_mart(
-        staging.stg_orders(sources.read("raw_orders")),
-        staging.stg_payments(sources.read("raw_payments")),
-    )
+    return compute_model(spark, data_dir, "orders")
 
 
 def _build(spark: SparkSession, data_dir: str, target: str | None) -> project.Build:
@@ -41,6 +35,30 @@ def build_model(
     return as_doubles(_build(spark, data_dir, target).model(name))
 
 
+def _mart_with_view(spark: SparkSession, data_dir: str, name: str, target: str | None) -> DataFrame:
+    build = _build(spark, data_dir, target)
+    build.model(f"public_{name}")
+    return as_doubles(build.model(name))
+
+
+def source_scan(spark: SparkSession, data_dir: str, name: str = "raw_payments") -> DataFrame:
+    """Read one source by its logical name, exactly as it is declared."""
+    return Sources(spark, data_dir).read(name)
+
+
+def materialize_view(spark: SparkSession, data_dir: str, name: str = "daily_revenue") -> DataFrame:
+    """Publish a model as a view of the raw tables, even a mart, to try it out before a build."""
+    return as_doubles(project.publish_view(compute_model(spark, data_dir, name), name))
+
+
+def materialize_table(
+    spark: SparkSession, data_dir: str, target: str | None = None, name: str = "stg_payments"
+) -> DataFrame:
+    """Store a model as a table, even one that is normally a view, to keep a snapshot of it."""
+    table = Warehouse(spark, target).table(name)
+    return as_doubles(table.replace(compute_model(spark, data_dir, name)))
+
+
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the raw customers as a view under the project's column names."""
     return build_model(spark, data_dir, "stg_customers")
@@ -63,19 +81,19 @@ def orders_mart(spark: SparkSession, data_dir: str, target: str | None = None) -
 
 def customers_mart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each customer's order dates, order count and value, and publish their public view."""
-    return build_model(spark, data_dir, "public_customers", target)
+    return _mart_with_view(spark, data_dir, "customers", target)
 
 
 def daily_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store orders, buyers and revenue per day, and publish their public view."""
-    return build_model(spark, data_dir, "public_daily_revenue", target)
+    return _mart_with_view(spark, data_dir, "daily_revenue", target)
 
 
 def order_status_summary(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store orders, buyers and amounts per order status, and publish their public view."""
-    return build_model(spark, data_dir, "public_order_status_summary", target)
+    return _mart_with_view(spark, data_dir, "order_status_summary", target)
 
 
 def public_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -83,6 +101,25 @@ def public_orders(spark: SparkSession, data_dir: str, target: str | None = None)
     return build_model(spark, data_dir, "public_orders", target)
 
 
+def public_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the customer mart for other projects, and return it as they see it."""
+    return build_model(spark, data_dir, "public_customers", target)
+
+
+def public_daily_revenue(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Publish the daily mart for other projects, and return it as they see it."""
+    return build_model(spark, data_dir, "public_daily_revenue", target)
+
+
+def public_order_status_summary(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Publish the status mart for other projects, and return it as they see it."""
+    return build_model(spark, data_dir, "public_order_status_summary", target)
+
+
 def public_customer_tiers(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -99,8 +136,7 @@ def public_customer_rollup(
 
 def payments_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the payments per order id and method, whether or not the order exists."""
-    payments = staging.stg_payments(Sources(spark, data_dir).read("raw_payments"))
-    return as_doubles(marts.payments_by_method(payments))
+    return as_doubles(marts.payments_by_method(compute_model(spark, data_dir, "stg_payments")))
 
 
 def customer_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,12 +165,16 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staging_violations(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    models = staged_models(spark, data_dir)
+    staged = [model.name for model in project.MODELS.values() if model.layer == project.STAGING]
+    models = {name: compute_model(spark, data_dir, name) for name in staged}
     declared = [check for check in project.CHECKS if check.model in models and check.kind == kind]
     return checks.violations(models, declared)
 
 
 JOBS = (
+    source_scan,
+    materialize_view,
+    materialize_table,
     stg_customers,
     stg_orders,
     stg_payments,
@@ -143,6 +183,9 @@ JOBS = (
     daily_revenue,
     order_status_summary,
     public_orders,
+    public_customers,
+    public_daily_revenue,
+    public_order_status_summary,
     public_customer_tiers,
     public_customer_rollup,
     payments_by_method,

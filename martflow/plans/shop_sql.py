@@ -40,6 +40,8 @@ SELECT {key}, count(id) AS orders_count, count(DISTINCT user_id) AS customers_co
 FROM sale GROUP BY {key}"""
 
 
+RAW_PAYMENTS = "FROM raw_payments"
+
 STG_CUSTOMERS = "FROM raw_customers AS staged(customer_id)"
 
 STG_ORDERS = "FROM raw_orders AS staged(order_id, customer_id)"

@@ -49,11 +49,12 @@ def drain(
     """Pass each micro-batch of new or changed rows to ``store``, until no file is waiting.
 
     Spark repeats the batch that a stop interrupts, under the same number. ``store`` hands that
-    number on as the version of its writes, which makes them happen exactly once. The stream's
+    number on as the version of its writes, which makes them happen exactly once. Batches count
+    from 1; if nothing arrives, an empty batch 0 makes sure that the tables exist. The stream's
     checkpoint lies in the warehouse, because the two only make sense together.
     """
     writer = (
-        stream.writeStream.foreachBatch(store)
+        stream.writeStream.foreachBatch(lambda rows, number: store(rows, number + 1))
         .outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(availableNow=True)
@@ -64,3 +65,5 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
+    if not any("addBatch" in progress.durationMs for progress in query.recentProgress):
+        store(stream.sparkSession.createDataFrame([], stream.schema), 0)

@@ -21,19 +21,23 @@ def _pieces(section: str, limit: int) -> list[str]:
     return [cut.rstrip("\n") for s in stretches for cut in re.findall(f"(?s).{{1,{limit}}}", s)]
 
 
-def parts(body: str, limit: int = 60000) -> list[str]:
+def texts(body: str, limit: int) -> list[str]:
     around = re.split(r"(?s)(<details>.*?</details>)", body)
     sections = [around[0].rstrip(), *around[1::2], around[-1].lstrip()] if around[1:] else around
     packs = []
     for piece in (piece for section in sections if section for piece in _pieces(section, limit)):
         fits = packs and len(f"{packs[-1]}\n\n{piece}") <= limit
         packs.append(f"{packs.pop()}\n\n{piece}" if fits else piece)
-    if len(body) <= limit or len(packs) == 1:
-        return [body]
-    return [
-        f"{MARKER}\n<!-- model-change-report-part:{n}/{len(packs)} -->\n\n{pack.rstrip()}"
-        for n, pack in enumerate(packs, start=1)
-    ]
+    return [body] if len(body) <= limit or len(packs) == 1 else list(map(str.rstrip, packs))
+
+
+def marked(packs: list[str]) -> list[str]:
+    heading = f"{MARKER}\n<!-- model-change-report-part:{{}}/{len(packs)} -->\n\n" * (len(packs) > 1)
+    return [heading.format(number) + pack for number, pack in enumerate(packs, start=1)]
+
+
+def parts(body: str) -> list[str]:
+    return marked(texts(body, 60000))
 
 
 def _queued(folder) -> list:

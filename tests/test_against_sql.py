@@ -23,6 +23,9 @@ from martflow.streaming import shop_sql as shop_streams_sql
 from tests.helpers import assert_matches_sql
 
 STATEMENTS = {
+    shop.source_scan: shop_sql.RAW_PAYMENTS,
+    shop.materialize_view: shop_sql.DAILY_REVENUE,
+    shop.materialize_table: shop_sql.STG_PAYMENTS,
     shop.stg_customers: shop_sql.STG_CUSTOMERS,
     shop.stg_orders: shop_sql.STG_ORDERS,
     shop.stg_payments: shop_sql.STG_PAYMENTS,
@@ -31,6 +34,9 @@ STATEMENTS = {
     shop.daily_revenue: shop_sql.DAILY_REVENUE,
     shop.order_status_summary: shop_sql.ORDER_STATUS_SUMMARY,
     shop.public_orders: shop_sql.PUBLIC_ORDERS,
+    shop.public_customers: shop_sql.CUSTOMERS_MART,
+    shop.public_daily_revenue: shop_sql.DAILY_REVENUE,
+    shop.public_order_status_summary: shop_sql.ORDER_STATUS_SUMMARY,
     shop.public_customer_tiers: shop_sql.CUSTOMER_TIERS,
     shop.public_customer_rollup: shop_sql.CUSTOMER_ROLLUP,
     shop.payments_by_method: shop_sql.PAYMENTS_BY_METHOD,

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from martflow.operators import rendering, runs
+from martflow.operators import comments, rendering, runs
 from martflow.plans import artifacts, changes, impact_logs, lineage, reports
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import Warehouse
@@ -96,7 +96,7 @@ def test_a_report_renders_as_markdown(spark, tmp_path):
 
 - Files changed: 1
 - Model files changed: 1
-- Impact traces logged: 3
+- Impact traces: 3
 
 | Model file | Kind of change | Models reached | Projects reached | Columns reached |
 | --- | --- | ---: | ---: | ---: |
@@ -137,19 +137,55 @@ def test_every_accepted_run_gets_a_row_and_a_section_per_changed_model(spark, da
 
 
 def test_the_pages_of_a_long_report_add_up_to_the_whole(spark, made_up_dir):
-    pages = rendering.render(
-        runs.accepted(Sources(spark, made_up_dir).read("change_runs")),
-        changes.changed_files(spark, made_up_dir),
-        changes.analyses(spark, made_up_dir),
-        impact_logs.logged_reports(spark, made_up_dir),
-        page_size=200,
-    ).collect()
+    accepted = runs.accepted(Sources(spark, made_up_dir).read("change_runs")).select("change_id")
+    findings = rendering.logged_findings(
+        changes.analyses(spark, made_up_dir), impact_logs.logged_reports(spark, made_up_dir)
+    )
+    changed = changes.changed_files(spark, made_up_dir)
+    pages = rendering.render(accepted, changed, findings, page_size=200).collect()
     by_run = grouped(sorted(pages), lambda page: page.change_id)
     assert len(pages) > len(by_run)
     for whole in reports.report_comment_render(spark, made_up_dir).collect():
         assert "\n".join(page.body for page in by_run[whole.change_id]) == whole.body
 
 
+def test_comments_are_numbered_through_all_pages_of_a_report(spark):
+    pages = [("a", 1, 2, "three\nfour"), ("a", 1, 1, "one\ntwo"), ("a", 2, 1, "short")]
+    rows = spark.createDataFrame(pages, "project string, pr_number int, page int, body string")
+    long_report = plain_comments.marked(["one", "two", "three", "four"])
+    assert_rows(
+        comments.split_pages(rows, limit=6).select("pr_number", "part_index", "body"),
+        [(2, 1, "short"), *((1, *part) for part in enumerate(long_report, start=1))],
+    )
+
+
+def test_a_push_is_traced_and_posted_over_the_earlier_report(spark, tmp_path):
+    earlier = [(n, "shop", 7, "posted", NOON, body) for n, body in enumerate(["hi", MARKER, MARKER])]
+    folder = write_tables(tmp_path, **_edit(1, 2), review_comments=earlier)
+    update, delete = sorted(reports.change_impact_comment(spark, folder, tmp_path / "t").collect())
+    assert (update[2:5], delete[2:]) == ((1, "update", 1), (2, "delete", 2, None))
+    rows = [line.split(" | ") for line in update.body.splitlines() if "](<" in line]
+    assert [(row[0], *row[2:]) for row in rows[1:]] == [
+        ("| shop", "total", "1 |"),
+        ("| bi", "total", "2 |"),
+    ]
+    stored = reports.comment_store(Warehouse(spark, tmp_path / "t")).read()
+    assert_rows(stored.select("comment_id", "body"), [(0, "hi"), (1, update.body)])
+
+
+def test_every_pull_request_is_told_the_traced_impact_of_its_last_push(spark, data_dir):
+    actions = sorted(reports.change_impact_comment(spark, data_dir).dropna(subset="body").collect())
+    posted = grouped(actions, lambda action: action[:2])
+    files = grouped(plain_changes.change_impact_report(data_dir), lambda row: row[0])
+    latest = {row[:2]: row[3] for row in plain_changes.pull_request_summaries(data_dir)}
+    assert posted.keys() == latest.keys()
+    for key, run in latest.items():
+        text = "\n".join(action.body for action in posted[key])
+        assert all("| {} | {} | {} | {} | {} |".format(*f[1:4:2], *f[6:9]) in text for f in files[run])
+        assert text.count("**Trace of") == sum(file[4] for file in files[run])
+        assert text.count(":** failed.") == sum(file[5] for file in files[run])
+
+
 def test_posting_again_or_after_a_stop_leaves_the_same_comments(spark, made_up_dir, tmp_path):
     actions = list(plain_comments.report_comment_upsert(made_up_dir))
     touched = {action[4] for action in actions}

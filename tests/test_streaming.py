@@ -41,13 +41,25 @@ def few_state_partitions(spark):
         yield
 
 
+def _without(folder: str, streamed: list[str], tmp_path):
+    """A copy of the tables in which the streamed ones are still empty folders."""
+    names = [f"{name}.parquet" for name in streamed]
+    source = shutil.copytree(folder, tmp_path / "source", ignore=lambda *_: names)
+    for name in names:
+        (source / name).mkdir()
+    return source
+
+
+def _final(expected, folder: str):
+    return expected(folder) if callable(expected) else run_sql(folder, expected)[1]
+
+
 @pytest.mark.parametrize("job", STREAMS)
 def test_a_stream_survives_shuffled_batches_a_stop_and_late_files(
     spark, made_up_dir, tmp_path, monkeypatch, job
 ):
     streamed, interrupted_table, expected = STREAMS[job]
-    source, target = tmp_path / "source", tmp_path / "target"
-    shutil.copytree(made_up_dir, source, ignore=lambda *_: [f"{name}.parquet" for name in streamed])
+    source, target = _without(made_up_dir, streamed, tmp_path), tmp_path / "target"
     monkeypatch.setattr(warehouse_module, "MAX_INCREMENTS", 1)
 
     def deliver(*quarters: int) -> None:
@@ -58,13 +70,11 @@ def test_a_stream_survives_shuffled_batches_a_stop_and_late_files(
                 write_file(source / f"{name}.parquet" / f"{quarter}.parquet", name, rows[quarter::4])
 
     deliver(0, 1, 2)
-    with stop_at_write(interrupted_table, version=1):
+    with stop_at_write(interrupted_table, version=2):
         job(spark, str(source), target, FILE_BY_FILE)
     deliver(3)
-    result = job(spark, str(source), target, FILE_BY_FILE)
-    rows = expected(made_up_dir) if callable(expected) else run_sql(made_up_dir, expected)[1]
-    assert_rows(result, rows)
-    assert Warehouse(spark, target).table(interrupted_table).version() == 3
+    assert_rows(job(spark, str(source), target, FILE_BY_FILE), _final(expected, made_up_dir))
+    assert Warehouse(spark, target).table(interrupted_table).version() == 4
 
 
 def test_a_file_delivered_again_under_its_id_is_loaded_once(spark, made_up_dir, tmp_path):
@@ -80,3 +90,16 @@ def test_a_file_delivered_again_under_its_id_is_loaded_once(spark, made_up_dir,
         assert_rows(warehouse.read(name), run_sql(made_up_dir, statement)[1])
     rejected = run_sql(made_up_dir, deployment_sql.REJECTED_LINES)[1]
     assert_rows(warehouse.read(deployment.QUARANTINE), rejected)
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_stream_may_start_before_its_first_file_and_run_again_without_news(
+    spark, made_up_dir, tmp_path, job
+):
+    streamed, _, expected = STREAMS[job]
+    source = _without(made_up_dir, streamed, tmp_path)
+    assert job(spark, str(source), tmp_path / "target").isEmpty() != (job is shop.stream_customer_tiers)
+    for name in streamed:
+        write_file(source / f"{name}.parquet" / "all.parquet", name, read_table(made_up_dir, name))
+    for _ in range(2):
+        assert_rows(job(spark, str(source), tmp_path / "target"), _final(expected, made_up_dir))
