@@ -152,6 +152,10 @@ _COMMANDS = {
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martflow", description=__doc__)
+    parser.add_argument("--master", help="Spark master, unless spark-submit has set one")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="List the jobs that run accepts.")
     for name, (handler, required, optional) in _COMMANDS.items():
@@ -169,5 +173,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "jobs":
         _list_jobs()
         return 0
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    spark = SparkSession.getActiveSession() or build_session(master=args.master, settings=settings)
     handler = _COMMANDS[args.command][0]
-    return 0 if handler(SparkSession.getActiveSession() or build_session(), args) else 1
+    return 0 if handler(spark, args) else 1

@@ -38,9 +38,11 @@ def _top_level(sql: str) -> Iterator[re.Match]:
             yield token
 
 
-def _column_name(expression: str) -> str:
+def named_expression(item: str) -> tuple[str, str]:
+    """A select item's trailing identifier, or else all of it, and its normalised text."""
+    expression = " ".join(item.split()).lower()
     name = _REVERSED_NAME.match(expression[::-1])
-    return name[0][::-1] if name else expression
+    return name[0][::-1] if name else expression, expression
 
 
 def scan_select_list(sql: str) -> tuple[int, int, dict[str, str]] | None:
@@ -51,8 +53,8 @@ def scan_select_list(sql: str) -> tuple[int, int, dict[str, str]] | None:
     if clause is None:
         return None
     marks = marks[slice(*clause.span(1))]
-    items = (" ".join(sql[a.end() : b.start()].split()).lower() for a, b in pairwise(marks))
-    columns = {_column_name(item): item for item in items if item}
+    items = (sql[before.end() : after.start()] for before, after in pairwise(marks))
+    columns = dict(named_expression(item) for item in items if item.strip())
     first_line, from_line = (sql.count("\n", 0, marks[i].start()) + 1 for i in (0, -1))
     return (first_line, max(first_line, from_line - 1), columns) if columns else None
 

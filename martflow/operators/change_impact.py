@@ -16,7 +16,8 @@ from martflow.operators import lineage
 from martflow.operators.changes import FILE_KEY, is_model_file
 from martflow.operators.graph import Graph
 from martflow.operators.impact_logs import IMPACT_COUNTS, MODEL_OF_RUN
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import fan_out_join, skew_join
+from martflow.session import checkpoint
 
 # What a request asks for, whichever run makes it.
 TRACE = ["unique_id", "mode", "request_columns"]
@@ -145,10 +146,11 @@ def changed_models(files: DataFrame) -> DataFrame:
 
 def rebuild_plan(changed: DataFrame, models: Graph) -> DataFrame:
     """Per run, its ``changed_models`` and all below them, with how many of them lead to each."""
-    below = lineage.downstream_models(changed, models).withColumnRenamed("origin_id", "unique_id")
+    reached = lineage.downstream_models(changed, models)
+    below = checkpoint(reached.withColumnRenamed("origin_id", "unique_id"))
     themselves = changed.selectExpr("*", "unique_id AS model_id", "0 AS depth")
     return (
-        themselves.unionByName(skew_join(changed, below, "unique_id"))
+        themselves.unionByName(fan_out_join(changed, below, ["unique_id"]))
         .groupBy("change_id", "model_id")
         .agg(F.min("depth").alias("depth"), F.count("*").alias("causes"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.operators.checks import check_unique
-from martflow.operators.joins import skew_join, union_all
+from martflow.operators.joins import broadcast_if_small, skew_join, union_all
 from martflow.session import checkpoint
 
 # The raw columns that feed a not-null check somewhere downstream.
@@ -29,7 +29,7 @@ def triage(
     alone clears most rows, so only the doubtful ones are compared in full.
     """
     complete = " AND ".join(f"{column} IS NOT NULL" for column in required)
-    repeated = checkpoint(check_unique(rows, key).toDF(key, "occurrences"))
+    repeated = broadcast_if_small(checkpoint(check_unique(rows, key).toDF(key, "occurrences")))
     marked = skew_join(rows, repeated, key, "left")
     is_clear = F.expr(f"occurrences IS NULL AND {complete}")
     doubtful = checkpoint(

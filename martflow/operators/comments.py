@@ -108,6 +108,7 @@ def written_comments(actions: DataFrame, posted: DataFrame) -> DataFrame:
         .withColumn("new_id", lowest_id - 1 - F.monotonically_increasing_id())
         .withColumn("comment_id", F.coalesce("comment_id", "new_id"))
         .join(posted.select("comment_id", "created_at"), "comment_id", "left")
-        .withColumns({"created_at": F.coalesce("created_at", "queued_at"), "is_report": F.lit(True)})
+        .withColumn("created_at", F.coalesce("created_at", "queued_at"))
+        .withColumn("is_report", F.lit(True))
         .select(*posted.columns)
     )

@@ -70,7 +70,10 @@ def frequent_values(rows: DataFrame, column: str, share: float = 0.002) -> DataF
     return (
         # Grouped by a constant, so that a column without values gives no row instead of an error.
         sketches.groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) sketch"), F.expr("sum(n) total_rows"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+            F.expr("sum(n) AS total_rows"),
+        )
         .selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {listed}))")
         .where(F.col("count") >= 0.75 * share * F.col("total_rows"))
         .selectExpr("item AS key_value", "total_rows", "count AS rows_estimate")

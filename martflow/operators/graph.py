@@ -88,7 +88,7 @@ class Graph:
         return self._named(walks.components(self.nodes.select("node"), self.edges))
 
     def reach_estimates(self, precision_bits: int = 12) -> DataFrame:
-        """Each node's ``reach``, the number of others below it; exact to ``2 ** precision_bits``."""
+        """Each node's ``reach``: how many lie below it, exactly up to ``2 ** precision_bits``."""
         edges = walks.without_loops(self.edges)
         sketches = walks.reach_sketches(self.nodes.select("node"), edges, precision_bits)
         return self._named(sketches.selectExpr("node", "theta_sketch_estimate(seen) - 1 AS reach"))

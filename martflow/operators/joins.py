@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.session import checkpoint
+
 # The most rows of keys, names or numbers that are sent to every executor.
 BROADCAST_ROWS = 250_000
 
@@ -15,6 +17,9 @@ HOT_KEY_ROWS = 100_000
 _HOT_KEY_HITS = 100
 _MAX_HOT_KEYS = 1_000
 
+# In a many-to-many join, about this many rows of one key meet as many of the other side at a time.
+BLOCK_ROWS = 1_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -50,6 +55,9 @@ def skew_join(
     gives the join a partitioning of its own. A small side is still broadcast by its size.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if unlike := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"the two sides have different types, and so different hashes, in {unlike}")
     others = [f"_right_{key}" for key in keys]
     equals = "<=>" if null_safe else "="
     terms = [f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(others)})"]
@@ -58,6 +66,36 @@ def skew_join(
     return left.join(renamed, F.expr(" AND ".join(terms)), how).drop(*others)
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of stored rows in which one key may have many rows on both sides.
+
+    Spark splits partitions by what they read, not by what they produce, so such a key would give
+    all its matches to one task. Here its rows are cut into blocks on either side, and every pair
+    of blocks is joined under a key of its own.
+    """
+    keys = list(keys)
+    sides = union_all(
+        [left.selectExpr(*keys, "1 AS _left"), right.selectExpr(*keys, "1 AS _right")]
+    )
+    blocks = [F.expr(f"ceil(count({s}) / {BLOCK_ROWS}) AS {s}_blocks") for s in ("_left", "_right")]
+    counted = sides.groupBy(*keys).agg(*blocks)
+    crowded = checkpoint(counted.where("_left_blocks * _right_blocks > 1"))
+    if crowded.isEmpty():
+        return skew_join(left, right, keys)
+    crowded = broadcast_if_small(crowded)
+
+    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return skew_join(rows, crowded, keys, "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({', '.join(rows.columns)}), coalesce({own}_blocks, 1)) AS {own}",
+            f"explode(sequence(0L, coalesce({other}_blocks, 1) - 1)) AS {other}",
+        )
+
+    # A broadcast would bring the blocks of the other side together again.
+    left, right = in_blocks(left, "_left", "_right"), in_blocks(right, "_right", "_left")
+    return left.join(right.hint("merge"), [*keys, "_left", "_right"]).drop("_left", "_right")
+
+
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
     """The most frequent values of ``key``, null included, that fill about ``min_rows`` or more."""
     sample = rows.select(key).sample(min(1.0, _HOT_KEY_HITS / min_rows), seed=1)

@@ -65,7 +65,8 @@ def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 7) -> Da
     if segments < 2:
         return buyers.withColumn("segment", F.lit(0))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-    model = Pipeline(stages=[scaler, KMeans(k=segments, seed=seed, maxIter=50, tol=0.01)]).fit(points)
+    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01)
+    model = Pipeline(stages=[scaler, clustering]).fit(points)
     values = [centre[-1] for centre in model.stages[-1].clusterCenters()]
     by_value = sorted(range(len(values)), key=values.__getitem__)
     segment = F.array_position(F.lit(by_value), F.col("prediction")) - 1
@@ -92,10 +93,9 @@ def return_probabilities(orders: DataFrame, cutoff: date) -> DataFrame:
     returns, keeps = settled.where("learning").agg(*outcomes).first()
     prior = (returns + 1) / (returns + keeps + 2)
     records = settled.where("learning").groupBy("customer_id").agg(*outcomes)
-    odds = F.expr(
-        f"""(coalesce(returns - int(learning AND returned), 0) + {_PRIOR_ORDERS * prior}D)
-          / (coalesce(keeps - int(learning AND NOT returned), 0) + {_PRIOR_ORDERS * (1 - prior)}D)"""
-    )
+    other_returns = or_zero(F.expr("returns - int(learning AND returned)"))
+    other_keeps = or_zero(F.expr("keeps - int(learning AND NOT returned)"))
+    odds = (other_returns + _PRIOR_ORDERS * prior) / (other_keeps + _PRIOR_ORDERS * (1 - prior))
     features = _vector(F.ln(odds), F.col("size"), F.col("size") == 0).alias("features")
     rows = checkpoint(
         attach_totals(settled, records, "customer_id").select(*settled.columns, features)
@@ -108,12 +108,8 @@ def return_probabilities(orders: DataFrame, cutoff: date) -> DataFrame:
     return scored.select(*settled.columns[:4], probability.alias("return_probability"))
 
 
-def forecast_customer_value(orders: DataFrame, cutoff: date, months: int = 3) -> DataFrame:
-    """Predict what each buyer from before ``cutoff`` will spend in the following ``months``.
-
-    A quadratic regression learns how buyers' activity as of one period earlier led to their spend
-    up to the cutoff, on a log scale, and is then applied to their activity as of the cutoff.
-    """
+def _activity_snapshots(orders: DataFrame, days: Column, months: int) -> DataFrame:
+    """Per buyer and each of ``days``: their ``activity`` before it, and their spend after it."""
     age, amount = F.datediff("as_of", "order_date"), F.col("amount")
     is_past = age > 0
     in_period = ~is_past & (F.col("order_date") < F.add_months("as_of", months))
@@ -123,23 +119,32 @@ def forecast_customer_value(orders: DataFrame, cutoff: date, months: int = 3) ->
         F.count_if(is_past),
         F.min(F.when(is_past, age)),
         F.max(age),
-        *(F.sum(F.when(is_past, F.exp(-age / days))) for days in _FADING_DAYS),
+        *(F.sum(F.when(is_past, F.exp(-age / scale))) for scale in _FADING_DAYS),
     ]
-    snapshots = checkpoint(
+    return (
         _dated_purchases(orders)
-        .withColumn("as_of", F.explode(F.array(F.add_months(F.lit(cutoff), -months), F.lit(cutoff))))
+        .withColumn("as_of", F.explode(days))
         .groupBy("customer_id", "as_of")
         .agg(
             F.bool_or(is_past).alias("is_buyer"),
             past_value.alias("past_value"),
             total(F.when(in_period, amount)).alias("actual_value"),
-            F.array(*map(_log, activity)).alias("activity"),
+            _vector(*map(_log, activity)).alias("activity"),
         )
         .where("is_buyer")
     )
-    rows = PolynomialExpansion(degree=2, inputCol="activity", outputCol="features").transform(
-        snapshots.withColumns({"activity": array_to_vector("activity"), "label": _log("actual_value")})
-    )
+
+
+def forecast_customer_value(orders: DataFrame, cutoff: date, months: int = 3) -> DataFrame:
+    """Predict what each buyer from before ``cutoff`` will spend in the following ``months``.
+
+    A quadratic regression learns how buyers' activity as of one period earlier led to their spend
+    up to the cutoff, on a log scale, and is then applied to their activity as of the cutoff.
+    """
+    days = F.array(F.add_months(F.lit(cutoff), -months), F.lit(cutoff))
+    snapshots = checkpoint(_activity_snapshots(orders, days, months))
+    squares = PolynomialExpansion(degree=2, inputCol="activity", outputCol="features")
+    rows = squares.transform(snapshots).withColumn("label", _log("actual_value"))
     earlier, current = rows.where(F.col("as_of") < cutoff), rows.where(F.col("as_of") == cutoff)
     lowest, highest = earlier.agg(or_zero(F.min("label")), or_zero(F.max("label"))).first()
     prediction = F.lit(highest)
@@ -173,8 +178,9 @@ def forecast_daily_revenue(orders: DataFrame, horizon: int = 28, level_days: int
         .groupBy("weekday")
         .agg(F.median("share").alias("share"))
     )
-    level = history.orderBy("age").limit(level_days).join(shares, "weekday")
-    predicted = F.coalesce("share", F.lit(1.0)) * level.agg(F.expr("median(revenue / share)")).scalar()
+    recent = history.orderBy("age").limit(level_days).join(shares, "weekday")
+    level = recent.agg(F.expr("median(revenue / share)")).scalar()
+    predicted = F.coalesce("share", F.lit(1.0)) * level
     calendar = orders.sparkSession.range(horizon, numPartitions=1).select(
         F.date_sub(last_day, F.col("id").cast("int")).alias("order_date")
     )

@@ -83,8 +83,9 @@ def downstream_columns(requests: DataFrame, columns: Graph) -> DataFrame:
         )
     )
     origin = [f"origin_{name}" for name in COLUMN]
+    askers = starts.toDF(*origin, "request_columns")
     return (
-        skew_join(readers_elsewhere(starts, columns), starts.toDF(*origin, "request_columns"), origin)
+        skew_join(readers_elsewhere(starts, columns), askers, origin)
         .groupBy(F.col("origin_model_id").alias("origin_id"), "request_columns", *COLUMN)
         .agg(F.min("depth").alias("depth"))
     )

@@ -18,11 +18,8 @@ METHOD_AMOUNTS = tuple(f"{method}_amount" for method in PAYMENT_METHODS)
 def payments_by_method(payments: DataFrame, methods: Sequence[str] = PAYMENT_METHODS) -> DataFrame:
     """Per order, the sum paid by each listed method and the sum paid by any method."""
     terms = {f"{method}_amount": f"IF(payment_method = '{method}', cents, 0)" for method in methods}
-    return (
-        payments.withColumn("cents", to_cents("amount"))
-        .groupBy("order_id")
-        .agg(*(sum_of_cents(term).alias(name) for name, term in (terms | {"amount": "cents"}).items()))
-    )
+    sums = [sum_of_cents(term).alias(name) for name, term in {**terms, "amount": "cents"}.items()]
+    return payments.withColumn("cents", to_cents("amount")).groupBy("order_id").agg(*sums)
 
 
 def orders_with_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:

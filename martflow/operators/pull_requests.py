@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.operators import changes
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import fan_out_join, skew_join
 from martflow.operators.ranking import rank_by_count
 from martflow.operators.runs import latest_runs
 from martflow.session import checkpoint
 
-# About how many edits of one file and period a task matches against their neighbours.
-_EDITS_PER_BLOCK = 500
-
 
 def latest_edits(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The model files, with their column ``changes``, of each pull request's last push."""
@@ -37,14 +34,11 @@ def column_churn(edits: DataFrame) -> DataFrame:
     return rank_by_count(churn, "project", "pull_requests", "churn_rank")
 
 
-def concurrent_changes(
-    edits: DataFrame, days: int = 7, edits_per_block: int = _EDITS_PER_BLOCK
-) -> DataFrame:
+def concurrent_changes(edits: DataFrame, days: int = 7) -> DataFrame:
     """Pull requests of one project that change the same file at most ``days`` apart.
 
     Time is cut into periods of that length, and an edit meets only the edits of its file in its
-    own period and the next, so the work follows the size of the answer. A crowded period is
-    split into blocks, which spreads its matches over many tasks.
+    own period and the next, so the work follows the size of the answer.
     """
     cell = ["project", "file_path", "period"]
     edits = checkpoint(
@@ -55,16 +49,9 @@ def concurrent_changes(
             "struct(started_at, pr_number, map_keys(changes) AS columns) AS edit",
         )
     )
-    crowding = edits.groupBy(*cell).agg(F.expr(f"ceil(count(*) / {edits_per_block}) AS blocks"))
-    later = skew_join(edits, crowding, cell).selectExpr(
-        *cell, "pmod(xxhash64(edit.pr_number), blocks) AS block", "edit AS later"
-    )
     looking_ahead = edits.withColumn("period", F.expr("explode(array(period, period + 1))"))
-    earlier = skew_join(looking_ahead, crowding, cell).selectExpr(
-        *cell, "explode(sequence(0, blocks - 1)) AS block", "edit AS earlier"
-    )
     return (
-        earlier.join(later, [*cell, "block"])
+        fan_out_join(looking_ahead.toDF(*cell, "earlier"), edits.toDF(*cell, "later"), cell)
         .where(f"earlier < later AND later.started_at <= earlier.started_at + INTERVAL {days} DAYS")
         .groupBy(
             "project",

@@ -18,7 +18,7 @@ from martflow.operators.change_impact import TRACE, Review
 from martflow.operators.changes import COLUMN_CHANGES, FILE_KEY
 from martflow.operators.comments import REPORT_MARKER
 from martflow.operators.impact_logs import IMPACT_COUNTS, MODEL_OF_RUN, PREVIEW_SIZE
-from martflow.operators.joins import skew_join, union_all
+from martflow.operators.joins import fan_out_join, skew_join, union_all
 from martflow.operators.ranking import running_total
 from martflow.session import checkpoint
 
@@ -104,7 +104,7 @@ def traced_findings(review: Review, runs: DataFrame) -> Findings:
         *(f"CAST(NULL AS ARRAY<STRING>) AS {names}" for names in ("models", "columns")),
     )
     counts = review.summaries.selectExpr(*FILE_KEY, "requests AS calls", *IMPACT_COUNTS)
-    items = skew_join(affected, requests, TRACE).select(*_CALL_KEY, "model", "columns", "depth")
+    items = fan_out_join(checkpoint(affected), requests.select("change_id", "call", *TRACE), TRACE)
     return Findings(review.analyses.join(counts, FILE_KEY), calls, items)
 
 
@@ -185,7 +185,8 @@ def _call_texts(findings: Findings, base_url: str) -> DataFrame:
         ),
     )
     items = findings.items.withColumn("line", F.expr("struct(depth IS NULL, depth, model)"))
-    rows = impact_logs.impact_detail(items, base_url).select(*_CALL_KEY, "line", _text(_fill(_ITEM)))
+    details = impact_logs.impact_detail(items, base_url)
+    rows = details.select(*_CALL_KEY, "line", _text(_fill(_ITEM)))
     sections = findings.files.selectExpr(
         *FILE_KEY, "unique_id", f"{_PART_SECTIONS} AS part", f"{_PLACE_CALLS} AS place"
     )

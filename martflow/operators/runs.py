@@ -16,7 +16,7 @@ _PROBLEM = """
          THEN 'missing_settings'
          WHEN manifest_json IS NULL THEN 'manifest_missing'
          WHEN NOT readable THEN 'manifest_unreadable' END"""
-_EXIT_CODE = "CASE WHEN problem IS NULL THEN 0 WHEN problem = 'manifest_unreadable' THEN 1 ELSE 2 END"
+_EXIT_CODE = "IF(problem IS NULL, 0, IF(problem = 'manifest_unreadable', 1, 2))"
 
 
 def validate(runs: DataFrame) -> DataFrame:

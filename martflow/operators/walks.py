@@ -27,7 +27,7 @@ _MAX_PIECES = 8
 
 
 def turned(edges: DataFrame) -> DataFrame:
-    """Every edge the other way round."""
+    """Every edge in the opposite direction."""
     return edges.selectExpr("next AS node", "node AS next")
 
 
@@ -187,7 +187,7 @@ def _trimmed(edges: DataFrame) -> DataFrame:
 
 
 def _least_upstream_and_downstream(edges: DataFrame) -> DataFrame:
-    """Per node, the least among itself and those that reach it (``up``) or it reaches (``down``)."""
+    """Per node, the least node at or above it (``up``) and at or below it (``down``)."""
     both = _both_ways(edges)
     nodes = both.select("node").distinct()
     labels = nodes.selectExpr("explode(array(true, false)) AS forward", "node", "node AS label")

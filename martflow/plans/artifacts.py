@@ -27,7 +27,7 @@ def artifact_store(warehouse: Warehouse) -> StoredTable:
 
 
 def publish(deployed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store each project's newest sound artifact among ``deployed``, unless a newer one is there."""
+    """Store each project's newest sound artifact, unless a newer one is stored already."""
     current = checkpoint(artifacts.publications(deployed, *_DOCUMENTS, *_NODE_COUNTS))
     sound = current.where("artifact_id IS NOT NULL")
     fresh = sound.select("project", "artifact_id", "published_at", *_DOCUMENTS)

@@ -11,6 +11,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from martflow.sources.files import qualified
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -60,13 +62,14 @@ def shared_folder(spark: SparkSession) -> str:
     gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not _is_local(context.master):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="martflow-")
-        context.setCheckpointDir(folder)
+    current, configured = context.getCheckpointDir(), spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not (current or "").startswith(qualified(spark, configured)):
+            context.setCheckpointDir(qualified(spark, configured))
+    elif current is None:
+        if not _is_local(context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="martflow-"))
     return context.getCheckpointDir()
 
 
@@ -81,15 +84,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that the planner sees the real size of the rows.
 
     A checkpoint inherits its plan's size estimate. In a loop that joins a result with itself,
     that number gains digits exponentially, until planning takes longer than the work.
+    The rows are read back in ``spark``, by default their own session.
     """
-    path = scratch_folder(rows.sparkSession)
+    spark = spark or rows.sparkSession
+    path = scratch_folder(spark)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -23,6 +23,8 @@ class Sources:
 
     def location(self, name: str) -> str:
         """Where the files of a source lie."""
+        if name in self.catalog_tables:
+            raise ValueError(f"{name} is bound to a catalog table, not to files")
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:

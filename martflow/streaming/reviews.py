@@ -1,6 +1,8 @@
 """Review summaries, trace outcomes and the master manifest, kept current from streams.
 
-Each job is a streaming aggregation whose changed rows are merged into a stored table.
+Each job is a streaming aggregation whose changed rows are merged into a stored table. Spark turns
+adaptive execution off in the session of such a stream, so a batch that goes on into joins is first
+moved to the caller's session, where hot partitions are split.
 """
 
 from __future__ import annotations
@@ -10,10 +12,10 @@ from pyspark.sql import functions as F
 
 from martflow.operators import artifacts, changes, impact_logs, runs
 from martflow.operators.joins import broadcast_if_small, skew_join
-from martflow.session import checkpoint
+from martflow.session import checkpoint, scratch_table
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import Warehouse
-from martflow.streaming.runner import Options, arriving, drain
+from martflow.streaming.runner import Options, arriving, drain, without_nearby_copies
 
 # The summary's column for each type of change.
 _TYPE_COUNTS = {
@@ -35,7 +37,7 @@ def stream_change_classification(
     summaries = warehouse.table("pull_request_summaries", keys=runs.PULL_REQUEST)
 
     def store(changed: DataFrame, batch: int) -> None:
-        latest = checkpoint(changed.select(*runs.PULL_REQUEST, "runs", "change_id"))
+        latest = scratch_table(changed.select(*runs.PULL_REQUEST, "runs", "change_id"), spark)
         wanted = broadcast_if_small(latest.select("change_id"))
         snapshots, diffs = (
             skew_join(sources.read(name).where(changes.is_model_file()), wanted, "change_id")
@@ -66,7 +68,7 @@ def stream_trace_outcomes(
         arriving(Sources(spark, data_dir), "tool_outputs", options)
     ).selectExpr("output_id", "date(logged_at) log_date", "outcome", "bigint(size(models)) models")
     daily = (
-        impact_logs.distinct_calls(calls)
+        impact_logs.distinct_calls(without_nearby_copies(calls))
         .groupBy(*table.keys)
         .agg(
             F.count("*").alias("calls"),
@@ -91,7 +93,7 @@ def stream_manifest_merge(
     master = warehouse.table("live_master_manifest", keys=["unique_id"])
 
     def store(changed: DataFrame, batch: int) -> None:
-        current = checkpoint(changed)
+        current = scratch_table(changed, spark)
         copies = checkpoint(artifacts.manifest_copies(current))
         candidates, touched = copies, None
         if stored_copies.exists():

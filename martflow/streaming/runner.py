@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.sources.tables import Sources
@@ -30,6 +31,20 @@ def arriving(sources: Sources, name: str, options: Options) -> DataFrame:
     return sources.stream(name, DEFAULT_OPTIONS if options is None else options)
 
 
+def without_nearby_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies of a row within each Arrow batch, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no map-side step, and would send all copies to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from rows.cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``settings`` that the session leaves open, for the length of the block."""

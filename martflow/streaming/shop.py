@@ -19,9 +19,25 @@ from martflow.plans.deployment import destinations
 from martflow.plans.incremental import OrdersMart
 from martflow.session import checkpoint, side_by_side
 from martflow.sources.tables import Sources
-from martflow.sources.warehouse import Warehouse
+from martflow.sources.warehouse import StoredTable, Warehouse
 from martflow.streaming.runner import Options, arriving, drain
 
+# What one buyer's orders of one day add to that day.
+_DAILY_SUMS = {
+    "order_rows": "count(*)",
+    "orders_count": "count(order_id)",
+    "customers_count": "least(count(customer_id), 1)",
+    "gross_revenue": "sum(amount)",
+}
+
+
+def _unseen(arrived: DataFrame, ledger: StoredTable) -> DataFrame:
+    """One delivery per file id that the ledger lacks. Contents are shuffled only if one repeats."""
+    unseen = arrived.dropDuplicates(["file_id"])
+    if ledger.exists():
+        unseen = unseen.join(ledger.read(), "file_id", "left_anti")
+    return arrived if unseen.count() == arrived.count() else unseen
+
 
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, target: str | None = None, options: Options = None
@@ -35,12 +51,13 @@ def stream_csv_ingest(
     ledger = warehouse.table("file_ledger")
 
     def store(arrived: DataFrame, batch: int) -> None:
-        deliveries = arrived.dropDuplicates(["file_id"])
-        if ledger.exists():
-            deliveries = deliveries.join(ledger.read(), "file_id", "left_anti")
+        deliveries = _unseen(arrived, ledger)
         records = checkpoint(csv_records.parse_records(csv_records.delivery_lines(deliveries)))
-        tables = destinations(records).items()
-        side_by_side(spark, *(partial(warehouse.table(n).append, rows, batch) for n, rows in tables))
+        appends = [
+            partial(warehouse.table(name).append, rows, batch)
+            for name, rows in destinations(records).items()
+        ]
+        side_by_side(spark, *appends)
         ledger.append(csv_records.ledger(deliveries, records), batch)
 
     drain(arriving(Sources(spark, data_dir), "csv_files", options), warehouse, "csv_files", store)
@@ -68,6 +85,20 @@ def stream_orders_mart(
     return as_doubles(mart.read().drop("last_batch"))
 
 
+def _buyer_days(orders: DataFrame, log: StoredTable) -> DataFrame:
+    """A batch's sums per day and buyer; ``customers_count`` is 1 if the log lacks that pair."""
+    pair = ["order_date", "customer_id"]
+    buyers = orders.groupBy(*pair).agg(*(F.expr(f"{v} AS {k}") for k, v in _DAILY_SUMS.items()))
+    if not log.exists():
+        return buyers
+    counted = log.read().where("customers_count = 1").selectExpr(*pair, "true AS counted")
+    return (
+        skew_join(buyers, counted, pair, "left", null_safe=True)
+        .withColumn("customers_count", F.expr("IF(counted, 0, customers_count)"))
+        .drop("counted")
+    )
+
+
 def stream_daily_revenue(
     spark: SparkSession, data_dir: str, target: str | None = None, options: Options = None
 ) -> DataFrame:
@@ -81,29 +112,14 @@ def stream_daily_revenue(
     days = warehouse.table("live_daily_revenue", keys=["order_date"])
     payments = staging.stg_payments(sources.read("raw_payments"))
     totals = checkpoint(marts.payments_by_method(payments, methods=()))
-    buyer_day = ["order_date", "customer_id"]
-    sums = ("order_rows", "orders_count", "customers_count", "gross_revenue")
 
     def store(orders: DataFrame, batch: int) -> None:
-        buyers = (
-            marts.orders_with_totals(orders, totals)
-            .groupBy(*buyer_day)
-            .agg(
-                F.expr("count(*) AS order_rows"),
-                F.expr("count(order_id) AS orders_count"),
-                F.expr("least(count(customer_id), 1) AS customers_count"),
-                F.expr("sum(amount) AS gross_revenue"),
-            )
-        )
-        if log.exists():
-            counted = log.read().where("customers_count = 1").selectExpr(*buyer_day, "true AS seen")
-            buyers = skew_join(buyers, counted, buyer_day, "left", null_safe=True)
-            buyers = buyers.withColumn("customers_count", F.expr("IF(seen, 0, customers_count)"))
-        parts = [log.append(buyers.drop("seen"), batch)]
+        parts = [log.append(_buyer_days(marts.orders_with_totals(orders, totals), log), batch)]
         if days.exists():
             touched = parts[0].select("order_date").distinct()
             parts.append(skew_join(days.read(), touched, "order_date", null_safe=True))
-        changed = union_all(parts).groupBy("order_date").agg(*(F.sum(s).alias(s) for s in sums))
+        sums = [F.sum(name).alias(name) for name in _DAILY_SUMS]
+        changed = union_all(parts).groupBy("order_date").agg(*sums)
         mean = F.col("gross_revenue").cast("double") / F.col("order_rows")
         days.merge(changed.withColumn("avg_order_value", mean), batch)
 

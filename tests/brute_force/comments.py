@@ -32,8 +32,9 @@ def texts(body: str, limit: int) -> list[str]:
 
 
 def marked(packs: list[str]) -> list[str]:
-    heading = f"{MARKER}\n<!-- model-change-report-part:{{}}/{len(packs)} -->\n\n" * (len(packs) > 1)
-    return [heading.format(number) + pack for number, pack in enumerate(packs, start=1)]
+    heading = f"{MARKER}\n<!-- model-change-report-part:{{}}/{len(packs)} -->\n\n"
+    numbered = [heading.format(number) + pack for number, pack in enumerate(packs, start=1)]
+    return numbered if len(packs) > 1 else packs
 
 
 def parts(body: str) -> list[str]:

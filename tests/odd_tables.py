@@ -88,7 +88,8 @@ def csv_files(rng: Random) -> list:
     bad = ["+1", " 1", "1.5", "1.", "1e3", "٣", str(2**63), "2025-02-29", "2025-1-1", "0000-01-01"]
     bad += ['"open', 'in"side', '"a"b', '"""', "a,b", "1 ", "2025-01-01 "]
     files = [("raw_orders", None), ("raw_orders", ""), ("raw_orders", "\n1,1,,a")]
-    files += [("other", 'a,,"B ""b"""\n1.5,2,\n3,2025-01-01,'), ("other", '"a\n1'), ("x", "a\n\n1\n")]
+    files += [("other", 'a,,"B ""b"""\n1.5,2,\n3,2025-01-01,'), ("other", '"a\n1')]
+    files += [("x", "a\n\n1\n")]
     for _ in range(45):
         table = rng.choice(list(RAW_TABLES))
         header = ",".join(RAW_TABLES[table])
@@ -124,11 +125,12 @@ def _manifest(rng: Random) -> str | None:
         }
 
     def check() -> dict:
+        kinds = [{"name": "unique"}, {"name": "not_null"}]
         return {
             "resource_type": "test",
             "attached_node": rng.choice([*NODES[:4], None]),
             "column_name": rng.choice(["id", "id", "note", None, 3]),
-            "test_metadata": rng.choice([{"name": "unique"}, {"name": "not_null"}] * 3 + ["unique"]),
+            "test_metadata": rng.choice(kinds * 3 + ["unique"]),
         }
 
     nodes = [(rng.choice(NODES), rng.choice([model()] * 9 + [None, 5])) for _ in range(9)]
@@ -193,7 +195,8 @@ def _tool_output(rng: Random) -> str | None:
     text = _object((key, json.dumps(value)) for key, value in rng.sample(members, rng.randrange(4)))
     array = json.dumps([record(1), record(0)])
     framed = [f" {text}\n", f"[1] log {text} done", f"{{a}} {text}", array, f"log {array}"]
-    return rng.choice([text] * 9 + framed + [None, " ", "42", '"see [2]"', text[:-1], "} {", "[NaN]"])
+    broken = [None, " ", "42", '"see [2]"', text[:-1], "} {", "[NaN]"]
+    return rng.choice([text] * 9 + framed + broken)
 
 
 def review_tables(rng: Random) -> dict[str, list]:
@@ -254,7 +257,8 @@ def review_comments(rng: Random) -> list:
     posted += [part(10), part("9" * 30), part("x"), part(3) + part(1)]
     block = "<details>\n" + "\U0001f33f row\n" * 4000 + "</details>"
     queued = [None, "", "no marker", f"{MARKER}\nshort", "\U0001f33f" * 60000, "x" * 60001]
-    queued += [f"{MARKER} \n{block} between {block}\n{block}\n tail", f"{block}{' ' * 60000}{block}"]
+    queued += [f"{MARKER} \n{block} between {block}\n{block}\n tail"]
+    queued += [f"{block}{' ' * 60000}{block}"]
     queued += ["<details>" + "line\n" * 13000 + "y" * 120000 + "\n\nz</details>"]
     bodies = [("posted", body) for body in posted * 4] + [("queued", body) for body in queued * 2]
     rng.shuffle(bodies)

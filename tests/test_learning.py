@@ -67,7 +67,8 @@ def test_revenue_forecasts_beat_the_mean_of_the_weeks_before(spark, sample_dir):
 # Per job: the SQL for all its columns but the learned last one, and what that one must satisfy.
 FACTS = {
     jobs.customer_segments: (
-        """SELECT user_id, max(max(order_date)) OVER () - max(order_date), count(*), sum(cents) / 100
+        """SELECT user_id, max(max(order_date)) OVER () - max(order_date), count(*),
+                  sum(cents) / 100
            FROM sale WHERE user_id IS NOT NULL AND order_date IS NOT NULL GROUP BY user_id""",
         lambda segment: segment in range(5),
     ),

@@ -42,10 +42,13 @@ def _edit(*numbers: int) -> dict:
     sides = {"base": BASE_SQL, "head": HEAD_SQL}
     return {
         "change_runs": list(map(_run, numbers)),
-        "file_snapshots": [(n, side, PATH, "100644", sides[side]) for n in numbers for side in sides],
+        "file_snapshots": [(n, s, PATH, "100644", sides[s]) for n in numbers for s in sides],
         "file_diffs": [(n, PATH, "@@ -3 +3 @@") for n in numbers],
         "model_edges": [("shop", PAY, SALE), ("bi", SALE, KPI)],
-        "column_edges": [("shop", PAY, "amount", SALE, "total"), ("bi", SALE, "total", KPI, "total")],
+        "column_edges": [
+            ("shop", PAY, "amount", SALE, "total"),
+            ("bi", SALE, "total", KPI, "total"),
+        ],
     }
 
 
@@ -90,7 +93,8 @@ def test_a_report_renders_as_markdown(spark, tmp_path):
         (3, 1, PAY, None, 1, "", "bad\n</details>", NOON),
     ]
     folder = write_tables(tmp_path, **_edit(1), tool_outputs=outputs)
-    link = "https://lineage.example/index.html?model={}&children=all&parents=all&column={}&focus=true"
+    link = "https://lineage.example/index.html?model={}&children=all&parents=all"
+    link += "&column={}&focus=true"
     body = f"""{MARKER}
 ## Model change impact
 
@@ -126,7 +130,7 @@ def test_a_report_renders_as_markdown(spark, tmp_path):
 
 def test_every_accepted_run_gets_a_row_and_a_section_per_changed_model(spark, data_dir):
     rendered = reports.report_comment_render(spark, data_dir).collect()
-    assert sorted(row.change_id for row in rendered) == sorted(plain_changes.accepted_runs(data_dir))
+    assert_rows([row[:1] for row in rendered], zip(plain_changes.accepted_runs(data_dir)))
     types = {row[:2]: row[2] for row in plain_changes.change_classification(data_dir)}
     summaries = grouped(sorted(plain_logs.impact_summary(data_dir)), lambda row: row[0])
     for report in rendered:
@@ -160,7 +164,8 @@ def test_comments_are_numbered_through_all_pages_of_a_report(spark):
 
 
 def test_a_push_is_traced_and_posted_over_the_earlier_report(spark, tmp_path):
-    earlier = [(n, "shop", 7, "posted", NOON, body) for n, body in enumerate(["hi", MARKER, MARKER])]
+    bodies = ["hi", MARKER, MARKER]
+    earlier = [(number, "shop", 7, "posted", NOON, body) for number, body in enumerate(bodies)]
     folder = write_tables(tmp_path, **_edit(1, 2), review_comments=earlier)
     update, delete = sorted(reports.change_impact_comment(spark, folder, tmp_path / "t").collect())
     assert (update[2:5], delete[2:]) == ((1, "update", 1), (2, "delete", 2, None))
@@ -181,7 +186,8 @@ def test_every_pull_request_is_told_the_traced_impact_of_its_last_push(spark, da
     assert posted.keys() == latest.keys()
     for key, run in latest.items():
         text = "\n".join(action.body for action in posted[key])
-        assert all("| {} | {} | {} | {} | {} |".format(*f[1:4:2], *f[6:9]) in text for f in files[run])
+        for _, path, _, change_type, _, _, *counts, _ in files[run]:
+            assert "| {} | {} | {} | {} | {} |".format(path, change_type, *counts) in text
         assert text.count("**Trace of") == sum(file[4] for file in files[run])
         assert text.count(":** failed.") == sum(file[5] for file in files[run])
 
@@ -234,7 +240,7 @@ def proposed_code(tmp_path):
     return write_tables(
         tmp_path,
         change_runs=[_run(1)],
-        file_snapshots=[(1, "head", f"models/{n}.sql", "100644", sql) for n, sql in heads.items()] * 2,
+        file_snapshots=[(1, "head", f"models/{n}.sql", "100644", heads[n]) for n in heads] * 2,
         artifacts=[(1, "core", NOON, _nodes({}), catalog)],
     )
 
@@ -253,3 +259,16 @@ def test_column_lineage_follows_the_proposed_code(spark, proposed_code):
             (f"{SALE}.v2", "day", "model.unknown.top", "day", True),
         ],
     )
+
+
+def test_lineage_of_unchanged_models_agrees_with_the_exported_edges(spark, sample_dir):
+    changed = {file.key for file in plain_changes.files(sample_dir)}
+    edges = {row[1:] for row in read_table(sample_dir, "column_edges") if None not in row}
+    exported = grouped(edges, lambda edge: edge[2])
+    derived = {
+        row[2:6]
+        for row in lineage.column_lineage_from_sql(spark, sample_dir).collect()
+        if row[:2] not in changed and row.child_id in exported
+    }
+    expected = {edge for model in {edge[2] for edge in derived} for edge in exported[model]}
+    assert len(derived & expected) >= 0.9 * max(len(derived), len(expected))

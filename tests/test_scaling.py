@@ -8,10 +8,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martflow.operators import joins, marts, pull_requests, ranking, walks
-from martflow.plans import analytics, changes, deployment, impact_logs, lineage, lineage_sql, shop
+from martflow.operators import joins, marts, ranking, walks
+from martflow.plans import (
+    analytics,
+    changes,
+    deployment,
+    impact_logs,
+    lineage,
+    lineage_sql,
+    reports,
+    shop,
+)
 from martflow.session import checkpoint
-from martflow.sources.tables import Sources
 from tests.brute_force import changes as plain_changes
 from tests.helpers import assert_matches_sql, assert_rows, final_plan, settings
 
@@ -68,11 +76,12 @@ def test_hot_and_null_keys_bypass_the_shuffle_of_a_mart_join(lopsided):
 
 def test_the_edges_of_a_hub_are_split_over_tasks(spark, lopsided):
     edges = checkpoint(lopsided.selectExpr("key AS node", "noise AS next"))
-    for frontier in (spark.range(9).toDF("node"), spark.range(9).selectExpr("id node", "id origin")):
+    starts = spark.range(9).selectExpr("id AS node", "id AS origin")
+    for frontier in (starts, starts.drop("origin")):
         assert "skew=true" in final_plan(walks._hop(frontier.distinct(), edges, {}))
 
 
-def test_running_totals_equal_a_window_without_gathering_a_group(lopsided):
+def test_running_totals_equal_a_window(lopsided):
     weight = F.col("id") % 5
     totals = ranking.running_total(lopsided, ["key"], ["noise"], weight, "total")
     window = Window.partitionBy("key").orderBy("noise")
@@ -88,13 +97,30 @@ def test_ranks_by_count_equal_a_window(lopsided):
     )
 
 
-def test_splitting_crowded_weeks_loses_no_concurrent_change(spark, made_up_dir):
-    sources = Sources(spark, made_up_dir)
-    edits = pull_requests.latest_edits(sources.read("change_runs"), sources.read("file_snapshots"))
-    assert_rows(
-        pull_requests.concurrent_changes(edits, edits_per_block=1),
-        plain_changes.concurrent_changes(made_up_dir),
-    )
+def test_the_matches_of_a_many_to_many_key_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BLOCK_ROWS", 20)
+    left = spark.range(300).selectExpr("IF(id < 200, 7, nullif(id % 50, 3)) AS key", "id % 290 a")
+    right = spark.range(400).selectExpr("IF(id < 300, 7, nullif(id % 40, 3)) AS key", "id AS b")
+    matches = joins.fan_out_join(left, right, ["key"])
+    assert_rows(matches, left.join(right, "key"))
+    assert _largest_share(matches) < 0.25
+
+
+@pytest.mark.parametrize(
+    ("job", "plain_version"),
+    [
+        (changes.concurrent_changes, plain_changes.concurrent_changes),
+        (reports.change_rebuild_plan, plain_changes.change_rebuild_plan),
+    ],
+)
+def test_cutting_keys_into_blocks_loses_no_row(spark, made_up_dir, monkeypatch, job, plain_version):
+    monkeypatch.setattr(joins, "BLOCK_ROWS", 1)
+    assert_rows(job(spark, made_up_dir), plain_version(made_up_dir))
+
+
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="id"):
+        joins.skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
 
 
 @pytest.mark.parametrize(

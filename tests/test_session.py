@@ -22,7 +22,8 @@ def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark):
     assert scratch_folder(spark) != scratch_folder(spark)
 
 
-def test_a_cluster_uses_the_folder_that_it_names():
+def test_a_cluster_uses_the_folder_that_it_names(monkeypatch):
+    monkeypatch.setattr("martflow.session.qualified", lambda _, path: path)
     session = _session("yarn", "hdfs:///shared")
     shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")

@@ -66,8 +66,8 @@ def test_a_stream_survives_shuffled_batches_a_stop_and_late_files(
         for name in streamed:
             rows = read_table(made_up_dir, name)
             Random(name).shuffle(rows)
-            for quarter in quarters:
-                write_file(source / f"{name}.parquet" / f"{quarter}.parquet", name, rows[quarter::4])
+            for part in quarters:
+                write_file(source / f"{name}.parquet" / f"{part}.parquet", name, rows[part::4])
 
     deliver(0, 1, 2)
     with stop_at_write(interrupted_table, version=2):
@@ -98,7 +98,8 @@ def test_a_stream_may_start_before_its_first_file_and_run_again_without_news(
 ):
     streamed, _, expected = STREAMS[job]
     source = _without(made_up_dir, streamed, tmp_path)
-    assert job(spark, str(source), tmp_path / "target").isEmpty() != (job is shop.stream_customer_tiers)
+    starts_with_all_customers = job is shop.stream_customer_tiers
+    assert job(spark, str(source), tmp_path / "target").isEmpty() != starts_with_all_customers
     for name in streamed:
         write_file(source / f"{name}.parquet" / "all.parquet", name, read_table(made_up_dir, name))
     for _ in range(2):
