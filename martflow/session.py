@@ -16,6 +16,7 @@ from martflow.sources.files import qualified
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -30,7 +31,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Texts compress so well that even a small shuffle partition can be seconds of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Recording each column's Python call site costs more than running a small job.
+    # Recording each column's call site, and formatting the plan at every stage, outlast small jobs.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
