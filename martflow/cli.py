@@ -118,7 +118,7 @@ def _deploy(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Take in the projects' artifact folder and rebuild the master manifest and catalog."""
+    """Take in the projects' artifact folder and rebuild the master manifest, catalog and edges."""
     warehouse = Warehouse(spark, args.target)
     _show(artifacts.publish(read_artifacts(spark, args.artifacts), warehouse))
     artifacts.merge_published(warehouse)

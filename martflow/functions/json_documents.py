@@ -67,6 +67,15 @@ def _read_manifest(text: str, fields: Sequence[str]) -> list[tuple] | None:
     return [(key, *[_node_field(node, field) for field in fields]) for key, node in nodes.items()]
 
 
+def _read_dependencies(text: str) -> list[tuple]:
+    edges = []
+    for key, node in (member(decode(text), "nodes", dict) or {}).items():
+        if member(node, "resource_type", str) == "model":
+            parents = member(member(node, "depends_on", dict), "nodes", list) or ()
+            edges += [(parent, key) for parent in parents if type(parent) is str] or [(key, None)]
+    return edges
+
+
 def _read_catalog(text: str) -> list[tuple]:
     def columns(node) -> list[tuple]:
         declared = (member(node, "columns", dict) or {}).items()
@@ -96,6 +105,11 @@ def manifest_entries(text: Column | str, fields: Sequence[str]) -> Column:
     return per_value(_read_manifest, text, f"array<struct<{struct}>>", fields=tuple(fields))
 
 
+def manifest_edges(text: Column | str) -> Column:
+    """What a manifest's models depend on; one without inputs is a parent with a null child."""
+    return per_value(_read_dependencies, text, "array<struct<parent_id string, child_id string>>")
+
+
 def catalog_entries(text: Column | str) -> Column:
     """A catalog's nodes, each with its ``unique_id`` and ``columns``."""
     columns = "array<struct<column_name string, data_type string, ordinal bigint>>"

@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.json_documents import catalog_entries, manifest_entries, node_count
+from martflow.functions.json_documents import (
+    catalog_entries,
+    manifest_edges,
+    manifest_entries,
+    node_count,
+)
 from martflow.functions.node_ids import project_of
-from martflow.operators.joins import skew_join
-from martflow.operators.ranking import running_total
-from martflow.session import checkpoint
 
 MASTER_FIELDS = ("resource_type", "name", "original_file_path", "access")
-CHECK_FIELDS = ("resource_type", "access", "attached_node", "column_name", "test_name")
 
 # Orders a project's deployments from oldest to newest.
 RECENCY = "struct(published_at, artifact_id)"
@@ -92,120 +93,8 @@ def master_catalog(current: DataFrame) -> DataFrame:
     )
 
 
-def catalog_drift(artifacts: DataFrame) -> DataFrame:
-    """The columns that appear, vanish or change type between a project's sound deployments.
-
-    Deployments are put in sequence without their documents. Each catalog is then read once and
-    its nodes go to two comparisons, as the newer side of one and the older side of the next.
-    Only nodes that differ are taken apart into columns.
-    """
-    sound = checkpoint(inspect(artifacts).where("sound").select(*_DEPLOYMENT))
-    sequence = running_total(sound, ["project"], ["published_at", "artifact_id"], F.lit(1), "place")
-    comparison = ["project", "artifact_id", "previous_artifact_id"]
-    roles = (
-        sequence.selectExpr("*", "stack(2, place, true, place + 1, false) AS (step, is_new)")
-        .groupBy("project", "step")
-        .agg(
-            F.expr("max(IF(is_new, artifact_id, NULL)) AS artifact_id"),
-            F.expr("max(IF(is_new, NULL, artifact_id)) AS previous_artifact_id"),
-        )
-        .dropna()
-        .selectExpr("*", "stack(2, artifact_id, true, previous_artifact_id, false) (id, is_new)")
-        .groupBy("id")
-        .agg(F.collect_list(F.struct(*comparison, "is_new")).alias("roles"))
-    )
-    documents = artifacts.selectExpr("artifact_id AS id", "manifest_json", "catalog_json")
-    nodes = (
-        documents.join(roles, "id")
-        .select(
-            "roles",
-            catalog_entries("catalog_json").alias("nodes"),
-            manifest_entries("manifest_json", ["access"]).alias("declared"),
-        )
-        .selectExpr(
-            "roles",
-            """inline(concat(
-                transform(nodes, n -> struct(n.unique_id, n.columns, false AS is_public)),
-                transform(filter(declared, n -> n.access = 'public'),
-                          n -> struct(n.unique_id, NULL AS columns, true AS is_public))))""",
-        )
-        .selectExpr("inline(roles)", "unique_id", "columns", "is_public")
-        .groupBy(*comparison, "unique_id")
-        .agg(
-            F.expr("coalesce(max(IF(is_new, NULL, columns)), array()) AS old"),
-            F.expr("coalesce(max(IF(is_new, columns, NULL)), array()) AS new"),
-            F.expr("bool_or(is_public AND NOT is_new) AS was_public"),
-        )
-        .where("old != new")
-    )
-    old, new = (f"map_from_arrays({side}.column_name, {side})" for side in ("old", "new"))
-    drift = """
-        CASE WHEN pair.was IS NULL THEN 'added'
-             WHEN pair.now IS NULL THEN 'removed'
-             WHEN pair.was.data_type IS DISTINCT FROM pair.now.data_type THEN 'retyped' END"""
-    paired = f"map_zip_with({old}, {new}, (name, was, now) -> struct(was, now))"
-    return (
-        nodes.selectExpr("*", f"explode({paired}) AS (column_name, pair)")
-        .selectExpr(
-            "artifact_id",
-            "unique_id",
-            "column_name",
-            "project",
-            "previous_artifact_id",
-            f"{drift} AS drift",
-            "pair.was.data_type AS old_type",
-            "pair.now.data_type AS new_type",
-            "was_public",
-        )
-        .where("drift IS NOT NULL")
-    )
-
-
-def access_violations(edges: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The edges that read another project's node although it is not declared public."""
-    crossing = edges.withColumns(
-        {f"{end}_project": project_of(f"{end}_id") for end in ("parent", "child")}
-    ).where("parent_project != child_project")
-    parents = manifest.selectExpr("unique_id AS parent_id", "access", "true AS known")
-    return (
-        skew_join(crossing, parents, "parent_id", "left")
-        .where("access IS DISTINCT FROM 'public'")
-        .selectExpr(
-            *crossing.columns,
-            "access AS parent_access",
-            "IF(known, 'not_public', 'unknown_node') AS reason",
-        )
-    )
-
-
-def check_coverage(manifest: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per model: its checks, whether some column has both kinds, and how many nodes read it.
-
-    ``manifest`` is a master manifest with ``CHECK_FIELDS``.
-    """
-    counts = ("unique_checks", "not_null_checks")
-    checks = (
-        manifest.where("resource_type = 'test'")
-        .groupBy(F.col("attached_node").alias("unique_id"), "column_name")
-        .agg(*(F.expr(f"count_if(test_name || '_checks' = '{name}') {name}") for name in counts))
-        .groupBy("unique_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in counts),
-            F.expr(
-                "bool_or(column_name IS NOT NULL AND unique_checks > 0 AND not_null_checks > 0)"
-            ).alias("has_checked_key"),
-        )
-    )
-    readers = (
-        edges.where("parent_id != child_id")
-        .groupBy(F.col("parent_id").alias("unique_id"))
-        .agg(F.count("*").alias("direct_readers"))
-    )
-    return (
-        manifest.where("resource_type = 'model'")
-        .select("unique_id", "access")
-        .join(checks, "unique_id", "left")
-        .join(readers, "unique_id", "left")
-        .fillna(0)
-        .fillna(False)
+def declared_edges(current: DataFrame) -> DataFrame:
+    """The dependencies that the ``publications``' manifests declare, as a ``model_edges`` table."""
+    return current.select("project", manifest_edges("manifest_json").alias("edges")).selectExpr(
+        "project", "inline(edges)"
     )

@@ -102,13 +102,14 @@ def written_comments(actions: DataFrame, posted: DataFrame) -> DataFrame:
 
     A created comment gets an unused negative id, so it cannot clash with one from the code host.
     """
+    new_bodies = actions.where("action = 'update'").select("comment_id", "body")
+    updated = posted.drop("body").join(new_bodies, "comment_id")
     lowest_id = posted.selectExpr("least(min(comment_id), 0)").scalar()
-    return (
-        actions.where("action != 'delete'")
-        .withColumn("new_id", lowest_id - 1 - F.monotonically_increasing_id())
-        .withColumn("comment_id", F.coalesce("comment_id", "new_id"))
-        .join(posted.select("comment_id", "created_at"), "comment_id", "left")
-        .withColumn("created_at", F.coalesce("created_at", "queued_at"))
-        .withColumn("is_report", F.lit(True))
-        .select(*posted.columns)
+    created = actions.where("action = 'create'").withColumns(
+        {
+            "comment_id": lowest_id - 1 - F.monotonically_increasing_id(),
+            "created_at": F.col("queued_at"),
+            "is_report": F.lit(True),
+        }
     )
+    return updated.select(*posted.columns).union(created.select(*posted.columns))

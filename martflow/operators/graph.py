@@ -61,9 +61,14 @@ class Graph:
         origin_names = self._lookup.toDF(*(f"origin_{name}" for name in self.key), "origin")
         return skew_join(origin_names, self._named(found), "origin").drop("origin")
 
-    def reachable_from(self, origins: DataFrame) -> DataFrame:
-        """The nodes that are among ``origins`` or reachable from any of them, each visited once."""
-        return self._named(walks.search(self._numbered(origins).select("node"), self.edges))
+    def reachable_from(self, starts: DataFrame) -> DataFrame:
+        """The ``starts`` and all nodes below them, each once, with the ``depth`` from the nearest.
+
+        If the starts have an ``origin`` column, each origin's starts are searched on their own.
+        """
+        origin = {"origin"} & set(starts.columns)
+        numbered = self._numbered(starts, *origin).select(*origin, "node")
+        return self._named(walks.search(numbered, self.edges))
 
     def degrees(self) -> DataFrame:
         """Each node with its numbers of other nodes as ``parents`` and as ``children``."""
@@ -93,8 +98,8 @@ class Graph:
         sketches = walks.reach_sketches(self.nodes.select("node"), edges, precision_bits)
         return self._named(sketches.selectExpr("node", "theta_sketch_estimate(seen) - 1 AS reach"))
 
-    def _numbered(self, names: DataFrame) -> DataFrame:
-        return self._lookup.join(names.select(*self.key).distinct(), list(self.key))
+    def _numbered(self, names: DataFrame, *also: str) -> DataFrame:
+        return skew_join(self._lookup, names.select(*self.key, *also).distinct(), self.key)
 
     def _named(self, numbered: DataFrame) -> DataFrame:
         return skew_join(self._lookup, numbered, "node").drop("node")

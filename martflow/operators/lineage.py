@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from martflow.functions.node_ids import project_of
 from martflow.operators.graph import Graph
 from martflow.operators.joins import skew_join, union_all
 from martflow.operators.ranking import rank_by_count
+from martflow.session import side_by_side
 
 MODEL_EDGE = ["parent_id", "child_id"]
 COLUMN_EDGE = ["parent_id", "parent_column", "child_id", "child_column"]
@@ -127,21 +130,32 @@ def estimated_blast_radius(columns: Graph) -> DataFrame:
     )
 
 
-def cross_project_impact(models: Graph) -> DataFrame:
-    """Each pair of projects where nodes of the first reach nodes of the second."""
+def _project_reach(models: Graph) -> DataFrame:
+    """Per project and other project that it reaches: how many nodes, and the least depth."""
     return (
-        downstream_models(None, models)
-        .groupBy(
-            project_of("origin_id").alias("upstream_project"),
-            project_of("model_id").alias("downstream_project"),
-        )
-        .agg(
-            F.count_distinct("origin_id").alias("upstream_nodes"),
-            F.count_distinct("model_id").alias("downstream_nodes"),
-            F.expr("count_if(depth = 1) AS direct_edges"),
-            F.min("depth").alias("min_depth"),
-        )
-        .where("upstream_project != downstream_project")
+        models.reachable_from(models.nodes.withColumn("origin", project_of("model_id")))
+        .where("depth > 0")
+        .groupBy("origin", project_of("model_id"))
+        .agg(F.count("*"), F.min("depth"))
+    )
+
+
+def cross_project_impact(models: Graph, edges: DataFrame) -> DataFrame:
+    """Each pair of projects where nodes of the first reach nodes of the second.
+
+    Each project is searched as one origin, once down and once up, so pairs of nodes never arise.
+    ``edges`` are the graph's ``distinct_edges``.
+    """
+    pair = ["upstream_project", "downstream_project"]
+    searches = [partial(_project_reach, graph) for graph in (models, models.reversed())]
+    down, up = side_by_side(edges.sparkSession, *searches)
+    direct = edges.groupBy(*map(project_of, MODEL_EDGE)).count().toDF(*pair, "direct_edges")
+    return (
+        down.toDF(*pair, "downstream_nodes", "min_depth")
+        .join(up.toDF(*reversed(pair), "upstream_nodes", "same_depth"), pair)
+        .join(direct, pair, "left")
+        .select(*pair, "upstream_nodes", "downstream_nodes", "direct_edges", "min_depth")
+        .fillna(0)
     )
 
 

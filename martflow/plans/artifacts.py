@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.operators import artifacts, lineage
+from martflow.operators import artifacts, governance, lineage
 from martflow.session import checkpoint
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import StoredTable, Warehouse
@@ -37,10 +37,11 @@ def publish(deployed: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def merge_published(warehouse: Warehouse) -> None:
-    """Replace the master manifest and catalog from the documents in the artifact store."""
+    """Replace the master manifest, catalog and model edges from the artifact store."""
     current = artifact_store(warehouse).read()
     warehouse.table(MASTER_MANIFEST).replace(artifacts.master_manifest(current))
     warehouse.table(MASTER_CATALOG).replace(artifacts.master_catalog(current))
+    warehouse.table("model_edges").replace(artifacts.declared_edges(current))
 
 
 def artifact_publish(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -62,22 +63,22 @@ def catalog_merge(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns that each deployment adds, removes or retypes, flagging public models."""
-    return artifacts.catalog_drift(Sources(spark, data_dir).read("artifacts"))
+    return governance.catalog_drift(Sources(spark, data_dir).read("artifacts"))
 
 
 def access_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the reads of another project's nodes that are not declared public."""
     current = current_artifacts(spark, data_dir, "manifest_json")
     edges = lineage.distinct_edges(Sources(spark, data_dir).read("model_edges"))
-    return artifacts.access_violations(edges, artifacts.master_manifest(current, ["access"]))
+    return governance.access_violations(edges, artifacts.master_manifest(current, ["access"]))
 
 
 def check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which models have a checked key, and how many nodes rely on those that do not."""
     current = current_artifacts(spark, data_dir, "manifest_json")
-    manifest = checkpoint(artifacts.master_manifest(current, artifacts.CHECK_FIELDS))
+    manifest = checkpoint(artifacts.master_manifest(current, governance.CHECK_FIELDS))
     edges = lineage.distinct_edges(Sources(spark, data_dir).read("model_edges"))
-    return artifacts.check_coverage(manifest, edges)
+    return governance.check_coverage(manifest, edges)
 
 
 def unused_columns(spark: SparkSession, data_dir: str) -> DataFrame:

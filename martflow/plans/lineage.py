@@ -71,7 +71,8 @@ def approx_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_project_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which projects can affect which others, directly or through further ones."""
-    return lineage.cross_project_impact(model_graph(spark, data_dir))
+    edges = lineage.distinct_edges(Sources(spark, data_dir).read("model_edges"))
+    return lineage.cross_project_impact(model_graph(spark, data_dir), edges)
 
 
 def build_waves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martflow import cli
-from martflow.operators import csv_records
+from martflow.operators import csv_records, lineage
 from martflow.plans import deployment, deployment_sql
 from martflow.sources.csv_folder import folder_lines, read_seed
 from martflow.sources.schemas import SCHEMAS
@@ -104,6 +104,11 @@ def test_a_clean_deployment_is_published_and_can_be_merged(spark, command, csv_f
         columns.select("ordinal", "column_name", "data_type"),
         [(1, "customer_id", "BIGINT"), (2, "first_name", "STRING"), (3, "last_name", "STRING")],
     )
+    edges = warehouse.read("model_edges")
+    assert edges.count() == 15
+    origin = spark.sql("SELECT 'model.shop.stg_payments' AS unique_id")
+    reached = lineage.downstream_models(origin, lineage.model_graph(edges))
+    assert_rows(reached.groupBy("depth").count(), [(1, 1), (2, 4), (3, 3), (4, 1), (5, 1)])
 
 
 def test_a_failed_check_withholds_the_artifacts_but_keeps_the_models(
