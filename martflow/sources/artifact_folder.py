@@ -20,7 +20,9 @@ def write_artifacts(
 
 def read_artifacts(spark: SparkSession, folder: str) -> DataFrame:
     """The folder as an ``artifacts`` table with one row per project, dated by its newer file."""
-    files = spark.read.format("binaryFile").load(f"{folder}/*/{{manifest,catalog}}.json")
+    files = spark.read.load(
+        folder, "binaryFile", pathGlobFilter="{manifest,catalog}.json", recursiveFileLookup=True
+    )
     return (
         files.groupBy(F.expr("split_part(path, '/', -2) AS project"))
         .agg(

@@ -141,7 +141,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root) if root else scratch_folder(spark)
+        self.root = str(root).rstrip("/") if root else scratch_folder(spark)
 
     def table(
         self, name: str, keys: Sequence[str] = (), file_format: str = "parquet"
