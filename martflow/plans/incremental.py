@@ -35,7 +35,7 @@ class OrdersMart:
 
     def last_batch(self) -> int:
         """The last batch that is fully applied, or -1."""
-        return self._mart.version()
+        return self._mart.last_batch()
 
     def read(self) -> DataFrame:
         """The mart, with the ``last_batch`` that changed each row."""

@@ -8,6 +8,7 @@ at a time.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -23,31 +24,39 @@ from martflow.sources.files import finished_folders
 # After this many merges a table is written in full again, which keeps reading it cheap.
 MAX_INCREMENTS = 16
 
+_NO_BATCH = -1
+_FOLDER_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>full|increment)(?:-batch(?P<batch>\d+))?-\w+")
+
 
 class _Folder(NamedTuple):
+    path: str
     version: int
     is_full: bool
-    path: str
+    batch: int
 
 
 class StoredTable:
-    """One table of a warehouse. Give it ``keys`` to merge into it or to read what was merged.
+    """One table of a warehouse. It needs ``keys`` to be merged into.
 
-    ``append`` and ``merge`` take a version, such as a batch number, that must rise from call to
-    call. A version that is already stored is not written again, so a batch can be replayed.
+    ``append`` and ``merge`` may be given the number of a ``batch``, rising from call to call. It
+    is recorded with the rows, and a batch that is recorded already is not written again.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], file_format: str):
         self.spark, self.path, self.keys, self.file_format = spark, path, list(keys), file_format
         self._schema: StructType | None = None
 
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._folders())
+
     def version(self) -> int:
-        """The last version stored, or -1 before the first write."""
+        """The number of the last finished write, counted from 0; -1 before the first."""
         return max((folder.version for folder in self._folders()), default=-1)
 
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return self.version() >= 0
+    def last_batch(self) -> int:
+        """The last batch that was applied since the table was last replaced, or -1."""
+        return max((folder.batch for folder in self._folders()), default=_NO_BATCH)
 
     def locations(self) -> list[str]:
         """The folders in use. All others under ``path`` may be expired once nobody reads them."""
@@ -59,64 +68,69 @@ class StoredTable:
         if not folders:
             raise FileNotFoundError(f"no finished write under {self.path}")
         rows = self._scan(folders)
-        if not self.keys:
+        if "_version" not in rows.columns:
             return rows
         if len(folders) > 1:
-            increments = self._scan(folders[1:])
-            newest = increments.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
-            rows = skew_join(rows, newest, self.keys, "left", null_safe=True).where(
+            keys = rows.schema["_version"].metadata["keys"]
+            newest = self._scan(folders[1:]).groupBy(*keys).agg(F.max("_version").alias("_newest"))
+            rows = skew_join(rows, newest, keys, "left", null_safe=True).where(
                 "_newest IS NULL OR _version = _newest"
             )
         return rows.where("NOT _retired").drop("_version", "_retired", "_newest")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        version = self.version() + 1
-        self._write(self._stamped(rows, version) if self.keys else rows, version, "full")
+        self._write(self._flagged(rows) if self.keys else rows, "full", None)
         return self.read()
 
-    def append(self, rows: DataFrame, version: int) -> DataFrame:
-        """Add ``rows`` to a table without keys and return that version's rows as stored."""
-        if version > self.version():
-            self._write(self._conformed(rows), version, "increment")
-        return self._scan([folder for folder in self._folders() if folder.version == version])
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add ``rows`` to a table without keys and return that batch's rows as stored."""
+        if batch > self.last_batch():
+            self._write(self._conformed(rows), "increment", batch)
+        return self._scan([folder for folder in self._folders() if folder.batch == batch])
 
     def merge(
-        self, rows: DataFrame, version: int | None = None, retired: DataFrame | None = None
+        self, rows: DataFrame, batch: int | None = None, retired: DataFrame | None = None
     ) -> None:
         """Replace all stored rows of every key that occurs in ``rows`` or in ``retired``.
 
         A retired key without new rows is thereby deleted. Only the changes are written, so the
         cost follows the batch and not the table.
         """
-        folders = self._folders()
-        stored_version = folders[-1].version if folders else -1
-        version = stored_version + 1 if version is None else version
-        if version <= stored_version:
+        if not self.keys:
+            raise ValueError(f"a merge into {self.path} needs keys")
+        if batch is not None and batch <= self.last_batch():
             return
-        changes = self._conformed(self._stamped(rows, version))
+        folders, changes = self._folders(), self._flagged(self._conformed(rows))
         if retired is not None and folders:
-            markers = self._stamped(retired.select(*self.keys), version, retired=True)
+            markers = self._flagged(retired.select(*self.keys), retired=True)
             changes = changes.unionByName(markers, allowMissingColumns=True)
         if len(folders) <= MAX_INCREMENTS:
-            self._write(changes, version, "increment")
+            self._write(changes, "increment", batch)
         else:
             touched = changes.select(*self.keys).distinct()
             kept = skew_join(self.read(), touched, self.keys, "left_anti", null_safe=True)
-            self._write(self._stamped(kept, version).unionByName(changes), version, "full")
+            self._write(self._flagged(kept).unionByName(changes), "full", batch)
 
     @staticmethod
-    def _stamped(rows: DataFrame, version: int, retired: bool = False) -> DataFrame:
-        return rows.selectExpr("*", f"{version}L AS _version", f"{retired} AS _retired")
+    def _flagged(rows: DataFrame, retired: bool = False) -> DataFrame:
+        return rows.withColumn("_retired", F.lit(retired))
 
     def _folders(self) -> list[_Folder]:
         current: list[_Folder] = []
-        for name in finished_folders(self.spark, self.path):
-            version, kind, _ = name.split("-")
-            folder = _Folder(int(version), kind == "full", f"{self.path}/{name}")
+        for name in filter(None, map(_FOLDER_NAME.match, finished_folders(self.spark, self.path))):
+            folder = _Folder(
+                f"{self.path}/{name.string}",
+                int(name["version"]),
+                name["kind"] == "full",
+                int(name["batch"] or _NO_BATCH),
+            )
             # A stopped attempt may finish after all, next to its retry; one of them is enough.
-            if not current or folder.version > current[-1].version:
-                current = [folder] if folder.is_full else [*current, folder]
+            if current and folder.version == current[-1].version:
+                continue
+            if folder.is_full:
+                current.clear()
+            current.append(folder)
         return current
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
@@ -127,12 +141,17 @@ class StoredTable:
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's column types; a sum, for one, widens a decimal each time."""
-        folders = self._folders()
-        return rows.to(self._scan(folders).schema) if folders else rows
+        first = self._folders()[:1]
+        return rows.to(self._scan(first).drop("_version", "_retired").schema) if first else rows
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, batch: int | None) -> None:
+        version = self.version() + 1
+        if self.keys:
+            # The keys are kept in the files' schema, so that a reader does not have to know them.
+            rows = rows.select("*", F.lit(version).alias("_version", metadata={"keys": self.keys}))
+        label = kind if batch is None else f"{kind}-batch{batch}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}", self.file_format)
+        writer.save(f"{self.path}/{version:09d}-{label}-{uuid.uuid4().hex}", self.file_format)
         self._schema = rows.schema
 
 
@@ -150,7 +169,7 @@ class Warehouse:
         return StoredTable(self.spark, f"{self.root}/{name}", keys, file_format)
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a Parquet table without keys."""
+        """The current rows of a Parquet table."""
         return self.table(name).read()
 
     def location(self, name: str) -> str:

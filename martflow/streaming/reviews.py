@@ -15,7 +15,7 @@ from martflow.operators.joins import broadcast_if_small, skew_join
 from martflow.session import checkpoint, scratch_table
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import Warehouse
-from martflow.streaming.runner import Options, arriving, drain, without_nearby_copies
+from martflow.streaming.runner import Options, arriving, drain, merge_into, without_nearby_copies
 
 # The summary's column for each type of change.
 _TYPE_COUNTS = {
@@ -63,7 +63,7 @@ def stream_trace_outcomes(
     """Count each day's failed, unparsed, impactful and harmless calls as their logs arrive."""
     warehouse = Warehouse(spark, target)
     table = warehouse.table("trace_outcomes", keys=["log_date", "outcome"])
-    # Outputs are read before repeats are dropped, so only three small columns reach the shuffle.
+    # Outputs are read before repeats are dropped, so only a few small columns reach the shuffle.
     calls = impact_logs.read_reports(
         arriving(Sources(spark, data_dir), "tool_outputs", options)
     ).selectExpr("output_id", "date(logged_at) log_date", "outcome", "bigint(size(models)) models")
@@ -76,7 +76,7 @@ def stream_trace_outcomes(
             F.max("models").alias("widest_impact"),
         )
     )
-    drain(daily, warehouse, "trace_outcomes", table.merge)
+    drain(daily, warehouse, "trace_outcomes", merge_into(table))
     return table.read()
 
 

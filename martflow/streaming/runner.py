@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.sources.tables import Sources
-from martflow.sources.warehouse import Warehouse
+from martflow.sources.warehouse import StoredTable, Warehouse
 
 # Caps a micro-batch, so that a long backlog is worked off and committed in steps.
 DEFAULT_OPTIONS = {"maxBytesPerTrigger": str(64 * 2**30)}
@@ -45,6 +45,19 @@ def without_nearby_copies(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(distinct, stream.schema)
 
 
+def merge_into(table: StoredTable) -> Callable[[DataFrame, int], None]:
+    """A ``store`` that merges the changed rows of a streaming aggregation into ``table``."""
+
+    def store(changed: DataFrame, batch: int) -> None:
+        if batch > table.last_batch():
+            table.merge(changed, batch)
+        else:
+            # Spark commits the aggregation's state only if the batch is computed, even on a replay.
+            changed.write.format("noop").mode("append").save()
+
+    return store
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``settings`` that the session leaves open, for the length of the block."""
@@ -64,8 +77,8 @@ def drain(
     """Pass each micro-batch of new or changed rows to ``store``, until no file is waiting.
 
     Spark repeats the batch that a stop interrupts, under the same number. ``store`` hands that
-    number on as the version of its writes, which makes them happen exactly once. Batches count
-    from 1; if nothing arrives, an empty batch 0 makes sure that the tables exist. The stream's
+    number on to its writes, which makes each of them happen exactly once. Batches count from
+    1; if nothing arrives, an empty batch 0 makes sure that the tables exist. The stream's
     checkpoint lies in the warehouse, because the two only make sense together.
     """
     writer = (

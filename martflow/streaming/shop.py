@@ -20,7 +20,7 @@ from martflow.plans.incremental import OrdersMart
 from martflow.session import checkpoint, side_by_side
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import StoredTable, Warehouse
-from martflow.streaming.runner import Options, arriving, drain
+from martflow.streaming.runner import Options, arriving, drain, merge_into
 
 # What one buyer's orders of one day add to that day.
 _DAILY_SUMS = {
@@ -167,7 +167,7 @@ def stream_key_checks(
     table = warehouse.table("payment_findings", keys=checks.FINDING)
     payments = staging.stg_payments(arriving(Sources(spark, data_dir), "raw_payments", options))
     declared = [check for check in project.CHECKS if check.model == "stg_payments"]
-    drain(checks.findings(payments, declared), warehouse, "payment_findings", table.merge)
+    drain(checks.findings(payments, declared), warehouse, "payment_findings", merge_into(table))
     return table.read()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import namedtuple
 from contextlib import contextmanager
@@ -90,14 +91,16 @@ def final_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def stop_at_write(table: str, version: int):
-    """Expect the block to be cut short just before it writes that version of that table."""
-    write = StoredTable._write
-
-    def interrupted(stored, rows, number, kind):
-        if stored.path.endswith(f"/{table}") and number == version:
+def stop_at_write(table: str, nth: int, finished: bool = False):
+    """Expect a stop just before the block's ``nth`` write to the table, or once it is finished."""
+    write, writes = StoredTable._write, itertools.count(1)
+
+    def interrupted(stored, *arguments):
+        is_last = stored.path.endswith(f"/{table}") and next(writes) == nth
+        if finished or not is_last:
+            write(stored, *arguments)
+        if is_last:
             raise InterruptedError("stopped by the test")
-        write(stored, rows, number, kind)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
         patch.setattr(StoredTable, "_write", interrupted)

@@ -122,7 +122,7 @@ def test_a_failed_check_withholds_the_artifacts_but_keeps_the_models(
 
 
 def test_a_stopped_deployment_is_completed_by_running_it_again(spark, made_up_dir, tmp_path):
-    with stop_at_write("customers", version=0):
+    with stop_at_write("customers", nth=1):
         deployment.shop_deploy(spark, made_up_dir, tmp_path)
     result = deployment.shop_deploy(spark, made_up_dir, tmp_path)
     assert_matches_sql(result, made_up_dir, deployment_sql.DEPLOYMENT_SUMMARY)

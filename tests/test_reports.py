@@ -199,7 +199,7 @@ def test_posting_again_or_after_a_stop_leaves_the_same_comments(spark, made_up_d
     expected = [(*row[1:3], row.body) for row in posted if row.comment_id not in touched]
     expected += [(*action[:2], action[5]) for action in actions if action[3] != "delete"]
 
-    with stop_at_write("posted_comments", version=1):
+    with stop_at_write("posted_comments", nth=2):
         reports.report_comment_upsert(spark, made_up_dir, tmp_path)
     assert_rows(reports.report_comment_upsert(spark, made_up_dir, tmp_path), actions)
     store = reports.comment_store(Warehouse(spark, tmp_path))

@@ -128,7 +128,7 @@ def test_the_quarantine_accounts_for_every_removed_row(spark, made_up_dir, tmp_p
 
 
 def test_the_upsert_resumes_in_the_middle_of_a_batch(spark, made_up_dir, tmp_path):
-    with stop_at_write("live_orders", version=2):
+    with stop_at_write("live_orders", nth=3):
         incremental.orders_mart_upsert(spark, made_up_dir, tmp_path)
     assert incremental.OrdersMart(Warehouse(spark, tmp_path)).last_batch() == 1
     for _ in range(2):

@@ -55,7 +55,7 @@ def _final(expected, folder: str):
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_a_stream_survives_shuffled_batches_a_stop_and_late_files(
+def test_a_stream_survives_shuffled_batches_stops_and_late_files(
     spark, made_up_dir, tmp_path, monkeypatch, job
 ):
     streamed, interrupted_table, expected = STREAMS[job]
@@ -70,11 +70,13 @@ def test_a_stream_survives_shuffled_batches_a_stop_and_late_files(
                 write_file(source / f"{name}.parquet" / f"{part}.parquet", name, rows[part::4])
 
     deliver(0, 1, 2)
-    with stop_at_write(interrupted_table, version=2):
-        job(spark, str(source), target, FILE_BY_FILE)
+    for finished in (False, True):
+        with stop_at_write(interrupted_table, nth=2, finished=finished):
+            job(spark, str(source), target, FILE_BY_FILE)
     deliver(3)
     assert_rows(job(spark, str(source), target, FILE_BY_FILE), _final(expected, made_up_dir))
-    assert Warehouse(spark, target).table(interrupted_table).version() == 4
+    table = Warehouse(spark, target).table(interrupted_table)
+    assert table.last_batch() == table.version() + 1 == 4
 
 
 def test_a_file_delivered_again_under_its_id_is_loaded_once(spark, made_up_dir, tmp_path):
@@ -104,3 +106,11 @@ def test_a_stream_may_start_before_its_first_file_and_run_again_without_news(
         write_file(source / f"{name}.parquet" / "all.parquet", name, read_table(made_up_dir, name))
     for _ in range(2):
         assert_rows(job(spark, str(source), tmp_path / "target"), _final(expected, made_up_dir))
+
+
+def test_a_stream_adds_to_tables_that_were_loaded_in_full_before(spark, made_up_dir, tmp_path):
+    for _ in range(2):
+        deployment.csv_load(spark, made_up_dir, tmp_path)
+    loaded = Warehouse(spark, tmp_path).read("raw_orders").collect()
+    shop.stream_csv_ingest(spark, made_up_dir, tmp_path)
+    assert_rows(Warehouse(spark, tmp_path).read("raw_orders"), loaded * 2)

@@ -44,7 +44,7 @@ def test_a_table_that_was_never_written_cannot_be_read(warehouse):
         warehouse.read("t")
 
 
-def test_appending_a_version_twice_adds_its_rows_once(warehouse, frame):
+def test_appending_a_batch_twice_adds_its_rows_once(warehouse, frame):
     table = warehouse.table("t")
     table.append(frame((1, "a")), 0)
     table.append(frame((1, "a")), 1)
@@ -65,8 +65,8 @@ def test_merge_replaces_inserts_and_deletes_by_key(warehouse, frame, monkeypatch
     table = warehouse.table("t", keys=["key"])
     table.merge(frame((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e"), (5, "stays")))
     table.merge(frame((1, "f"), (None, "g"), (4, "h"), (4, "h")), retired=frame((1, ""), (2, "")))
-    table.merge(frame((2, "back")), retired=frame((3, ""), (3, "")))
-    table.merge(frame((2, "replayed")), version=2)
+    table.merge(frame((2, "back")), batch=7, retired=frame((3, ""), (3, "")))
+    table.merge(frame((2, "replayed")), batch=7)
     expected = [(1, "f"), (2, "back"), (4, "h"), (4, "h"), (5, "stays"), (None, "g")]
-    assert_rows(warehouse.table("t", keys=["key"]).read(), expected)
+    assert_rows(warehouse.read("t"), expected)
     assert len(table.locations()) <= max_increments + 1
