@@ -31,15 +31,15 @@ class OrdersMart:
 
     def __init__(self, warehouse: Warehouse):
         self._paid = warehouse.table("payment_totals")
-        self._mart = warehouse.table("live_orders", keys=["order_id", "first_batch"])
+        self.table = warehouse.table("live_orders", keys=["order_id", "first_batch"])
 
     def last_batch(self) -> int:
         """The last batch that is fully applied, or -1."""
-        return self._mart.last_batch()
+        return self.table.last_batch()
 
     def read(self) -> DataFrame:
         """The mart, with the ``last_batch`` that changed each row."""
-        return self._mart.read().drop("first_batch")
+        return self.table.read().drop("first_batch")
 
     def apply(self, orders: DataFrame, payments: DataFrame, batch: int) -> None:
         """Merge in one batch of staged rows. Applying it again, also in part, changes nothing."""
@@ -48,9 +48,9 @@ class OrdersMart:
         number = F.lit(batch).cast("int")
         totals = self._paid.append(marts.payments_by_method(payments), batch)
         changed = orders.withColumn("first_batch", number)
-        if self._mart.exists():
+        if self.table.exists():
             paid = broadcast_if_small(totals.select("order_id"))
-            revised = skew_join(self._mart.read(), paid, "order_id").select(*changed.columns)
+            revised = skew_join(self.table.read(), paid, "order_id").select(*changed.columns)
             changed = checkpoint(changed.unionByName(revised))
             touched = broadcast_if_small(changed.select("order_id")).distinct()
             totals = (
@@ -60,7 +60,7 @@ class OrdersMart:
                 .agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
             )
         rows = marts.orders_with_totals(changed, totals)
-        self._mart.merge(rows.withColumn("last_batch", number), batch)
+        self.table.merge(rows.withColumn("last_batch", number), batch)
 
 
 def orders_mart_upsert(

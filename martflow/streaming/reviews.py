@@ -15,7 +15,7 @@ from martflow.operators.joins import broadcast_if_small, skew_join
 from martflow.session import checkpoint, scratch_table
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import Warehouse
-from martflow.streaming.runner import Options, arriving, drain, merge_into, without_nearby_copies
+from martflow.streaming.runner import Options, arriving, drain, without_nearby_copies
 
 # The summary's column for each type of change.
 _TYPE_COUNTS = {
@@ -53,16 +53,14 @@ def stream_change_classification(
 
     accepted = runs.accepted(arriving(sources, "change_runs", options))
     pull_requests = runs.latest_runs(accepted, F.count("*").alias("runs"))
-    drain(pull_requests, warehouse, "pull_request_summaries", store)
-    return summaries.read()
+    return drain(pull_requests, summaries, store)
 
 
 def stream_trace_outcomes(
     spark: SparkSession, data_dir: str, target: str | None = None, options: Options = None
 ) -> DataFrame:
     """Count each day's failed, unparsed, impactful and harmless calls as their logs arrive."""
-    warehouse = Warehouse(spark, target)
-    table = warehouse.table("trace_outcomes", keys=["log_date", "outcome"])
+    table = Warehouse(spark, target).table("trace_outcomes", keys=["log_date", "outcome"])
     # Outputs are read before repeats are dropped, so only a few small columns reach the shuffle.
     calls = impact_logs.read_reports(
         arriving(Sources(spark, data_dir), "tool_outputs", options)
@@ -76,8 +74,7 @@ def stream_trace_outcomes(
             F.max("models").alias("widest_impact"),
         )
     )
-    drain(daily, warehouse, "trace_outcomes", merge_into(table))
-    return table.read()
+    return drain(daily, table)
 
 
 def stream_manifest_merge(
@@ -106,8 +103,7 @@ def stream_manifest_merge(
         stored_copies.merge(copies, batch, retired=current)
 
     deployed = arriving(Sources(spark, data_dir), "artifacts", options)
-    drain(artifacts.publications(deployed, "manifest_json"), warehouse, "master_manifest", store)
-    return master.read()
+    return drain(artifacts.publications(deployed, "manifest_json"), master, store)
 
 
 JOBS = (stream_change_classification, stream_trace_outcomes, stream_manifest_merge)

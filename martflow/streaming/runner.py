@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.sources.tables import Sources
-from martflow.sources.warehouse import StoredTable, Warehouse
+from martflow.sources.warehouse import StoredTable
 
 # Caps a micro-batch, so that a long backlog is worked off and committed in steps.
 DEFAULT_OPTIONS = {"maxBytesPerTrigger": str(64 * 2**30)}
@@ -45,17 +46,12 @@ def without_nearby_copies(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(distinct, stream.schema)
 
 
-def merge_into(table: StoredTable) -> Callable[[DataFrame, int], None]:
-    """A ``store`` that merges the changed rows of a streaming aggregation into ``table``."""
-
-    def store(changed: DataFrame, batch: int) -> None:
-        if batch > table.last_batch():
-            table.merge(changed, batch)
-        else:
-            # Spark commits the aggregation's state only if the batch is computed, even on a replay.
-            changed.write.format("noop").mode("append").save()
-
-    return store
+def _merge(table: StoredTable, changed: DataFrame, batch: int) -> None:
+    if batch > table.last_batch():
+        table.merge(changed, batch)
+    else:
+        # Spark commits an aggregation's state only if the batch is computed, even on a replay.
+        changed.write.format("noop").mode("append").save()
 
 
 @contextmanager
@@ -72,19 +68,21 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 
 def drain(
-    stream: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, int], None]
-) -> None:
-    """Pass each micro-batch of new or changed rows to ``store``, until no file is waiting.
-
-    Spark repeats the batch that a stop interrupts, under the same number. ``store`` hands that
-    number on to its writes, which makes each of them happen exactly once. Batches count from
-    1; if nothing arrives, an empty batch 0 makes sure that the tables exist. The stream's
-    checkpoint lies in the warehouse, because the two only make sense together.
+    stream: DataFrame, result: StoredTable, store: Callable[[DataFrame, int], None] | None = None
+) -> DataFrame:
+    """Bring ``result`` up to date with all files that have arrived, and return its rows.
+
+    Each micro-batch of new or changed rows goes to ``store``, which by default merges it into
+    ``result``. Spark repeats the batch that a stop interrupts, under the same number, and ``store``
+    hands that number on to its writes, which makes each of them happen exactly once. Batches count
+    from 1; if nothing has ever arrived, an empty batch 0 creates the tables. The stream's
+    checkpoint lies in the result's folder, because the two only make sense together.
     """
+    store = store or partial(_merge, result)
     writer = (
         stream.writeStream.foreachBatch(lambda rows, number: store(rows, number + 1))
         .outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        .option("checkpointLocation", f"{result.path}/checkpoint")
         .trigger(availableNow=True)
     )
     with _defaults(stream.sparkSession, _STATE_SETTINGS):
@@ -93,5 +91,6 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
-    if not any("addBatch" in progress.durationMs for progress in query.recentProgress):
+    if not result.exists():
         store(stream.sparkSession.createDataFrame([], stream.schema), 0)
+    return result.read()

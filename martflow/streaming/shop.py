@@ -20,7 +20,7 @@ from martflow.plans.incremental import OrdersMart
 from martflow.session import checkpoint, side_by_side
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import StoredTable, Warehouse
-from martflow.streaming.runner import Options, arriving, drain, merge_into
+from martflow.streaming.runner import Options, arriving, drain
 
 # What one buyer's orders of one day add to that day.
 _DAILY_SUMS = {
@@ -60,8 +60,7 @@ def stream_csv_ingest(
         side_by_side(spark, *appends)
         ledger.append(csv_records.ledger(deliveries, records), batch)
 
-    drain(arriving(Sources(spark, data_dir), "csv_files", options), warehouse, "csv_files", store)
-    return ledger.read()
+    return drain(arriving(Sources(spark, data_dir), "csv_files", options), ledger, store)
 
 
 def stream_orders_mart(
@@ -81,7 +80,7 @@ def stream_orders_mart(
     events = union_all(
         [orders.selectExpr("*", "true AS is_order"), payments.selectExpr("*", "false AS is_order")]
     )
-    drain(events, warehouse, "live_orders", store)
+    drain(events, mart.table, store)
     return as_doubles(mart.read().drop("last_batch"))
 
 
@@ -124,8 +123,7 @@ def stream_daily_revenue(
         days.merge(changed.withColumn("avg_order_value", mean), batch)
 
     orders = staging.stg_orders(arriving(sources, "raw_orders", options))
-    drain(orders, warehouse, "live_daily_revenue", store)
-    return as_doubles(days.read().drop("order_rows"))
+    return as_doubles(drain(orders, days, store).drop("order_rows"))
 
 
 def stream_customer_tiers(
@@ -155,20 +153,17 @@ def stream_customer_tiers(
         tiers.merge(public.public_customer_tiers(changed), batch)
 
     payments = staging.stg_payments(arriving(sources, "raw_payments", options))
-    drain(payments, warehouse, "live_customer_tiers", store)
-    return as_doubles(tiers.read())
+    return as_doubles(drain(payments, tiers, store))
 
 
 def stream_key_checks(
     spark: SparkSession, data_dir: str, target: str | None = None, options: Options = None
 ) -> DataFrame:
     """Watch arriving payments for repeated and missing keys, however far apart repeats arrive."""
-    warehouse = Warehouse(spark, target)
-    table = warehouse.table("payment_findings", keys=checks.FINDING)
+    table = Warehouse(spark, target).table("payment_findings", keys=checks.FINDING)
     payments = staging.stg_payments(arriving(Sources(spark, data_dir), "raw_payments", options))
     declared = [check for check in project.CHECKS if check.model == "stg_payments"]
-    drain(checks.findings(payments, declared), warehouse, "payment_findings", merge_into(table))
-    return table.read()
+    return drain(checks.findings(payments, declared), table)
 
 
 JOBS = (

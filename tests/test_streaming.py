@@ -74,7 +74,9 @@ def test_a_stream_survives_shuffled_batches_stops_and_late_files(
         with stop_at_write(interrupted_table, nth=2, finished=finished):
             job(spark, str(source), target, FILE_BY_FILE)
     deliver(3)
-    assert_rows(job(spark, str(source), target, FILE_BY_FILE), _final(expected, made_up_dir))
+    # The second run finds no new file.
+    for _ in range(2):
+        assert_rows(job(spark, str(source), target, FILE_BY_FILE), _final(expected, made_up_dir))
     table = Warehouse(spark, target).table(interrupted_table)
     assert table.last_batch() == table.version() + 1 == 4
 
@@ -95,17 +97,14 @@ def test_a_file_delivered_again_under_its_id_is_loaded_once(spark, made_up_dir,
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_a_stream_may_start_before_its_first_file_and_run_again_without_news(
-    spark, made_up_dir, tmp_path, job
-):
+def test_a_stream_may_start_before_its_first_file(spark, made_up_dir, tmp_path, job):
     streamed, _, expected = STREAMS[job]
     source = _without(made_up_dir, streamed, tmp_path)
     starts_with_all_customers = job is shop.stream_customer_tiers
     assert job(spark, str(source), tmp_path / "target").isEmpty() != starts_with_all_customers
     for name in streamed:
         write_file(source / f"{name}.parquet" / "all.parquet", name, read_table(made_up_dir, name))
-    for _ in range(2):
-        assert_rows(job(spark, str(source), tmp_path / "target"), _final(expected, made_up_dir))
+    assert_rows(job(spark, str(source), tmp_path / "target"), _final(expected, made_up_dir))
 
 
 def test_a_stream_adds_to_tables_that_were_loaded_in_full_before(spark, made_up_dir, tmp_path):
@@ -114,3 +113,9 @@ def test_a_stream_adds_to_tables_that_were_loaded_in_full_before(spark, made_up_
     loaded = Warehouse(spark, tmp_path).read("raw_orders").collect()
     shop.stream_csv_ingest(spark, made_up_dir, tmp_path)
     assert_rows(Warehouse(spark, tmp_path).read("raw_orders"), loaded * 2)
+
+
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, made_up_dir, tmp_path):
+    shop.stream_key_checks(spark, made_up_dir, tmp_path)
+    assert "RocksDB" in (tmp_path / "payment_findings/checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
