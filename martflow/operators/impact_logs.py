@@ -72,8 +72,9 @@ def affected_items(reports: DataFrame, *keys: str) -> DataFrame:
     # Sorting brings a model's entries together, and each run of them becomes one item.
     starts = """filter(transform(entries, (entry, at) -> at),
                        at -> entries[at].model IS DISTINCT FROM get(entries, at - 1).model)"""
-    runs = """transform(starts, (at, n) ->
-                  slice(entries, at + 1, coalesce(get(starts, n + 1), size(entries)) - at))"""
+    # Picked by position, because a slice inside a lambda copies the whole array each time.
+    runs = """transform(starts, (at, n) -> transform(
+        sequence(at, coalesce(get(starts, n + 1), size(entries)) - 1), i -> entries[i]))"""
     item = """struct(array_min(run.depth) IS NULL AS unknown, array_min(run.depth) AS depth,
                      run[0].model, sort_array(array_distinct(flatten(run.columns))) AS columns)"""
     return (
