@@ -1,4 +1,4 @@
-"""Money is a decimal with two places in every calculation, and a double only in job results."""
+"""Money is exact in every calculation, as cents or decimals, and a double only in job results."""
 
 from __future__ import annotations
 

@@ -83,12 +83,13 @@ def check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unused_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns of internal models that feed no public model and could be removed."""
-    current = checkpoint(current_artifacts(spark, data_dir, *_DOCUMENTS))
-    return lineage.unused_columns(
-        artifacts.master_catalog(current),
-        checkpoint(artifacts.master_manifest(current, ["access"])),
-        lineage.column_graph(Sources(spark, data_dir).read("column_edges")),
+    current, columns = side_by_side(
+        spark,
+        lambda: checkpoint(current_artifacts(spark, data_dir, *_DOCUMENTS)),
+        lambda: lineage.column_graph(Sources(spark, data_dir).read("column_edges")),
     )
+    manifest = checkpoint(artifacts.master_manifest(current, ["access"]))
+    return lineage.unused_columns(artifacts.master_catalog(current), manifest, columns)
 
 
 JOBS = (

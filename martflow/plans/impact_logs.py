@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martflow.operators import impact_logs, lineage
 from martflow.plans.changes import model_lookup
 from martflow.plans.lineage import model_graph
-from martflow.session import checkpoint
+from martflow.session import checkpoint, side_by_side
 from martflow.sources.tables import Sources
 
 
@@ -63,9 +63,12 @@ def logged_impact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Sources(spark, data_dir).read("tool_outputs")
     calls = impact_logs.distinct_calls(outputs.where("request_columns IS NULL AND exit_code = 0"))
     parsed = impact_logs.read_reports(calls).where("entries IS NOT NULL")
-    reports = checkpoint(parsed.select("output_id", "unique_id", "entries"))
-    today = lineage.downstream_models(reports, model_graph(spark, data_dir))
-    return impact_logs.impact_drift(reports, today)
+    reports, models = side_by_side(
+        spark,
+        lambda: checkpoint(parsed.select("output_id", "unique_id", "entries")),
+        lambda: model_graph(spark, data_dir),
+    )
+    return impact_logs.impact_drift(reports, lineage.downstream_models(reports, models))
 
 
 JOBS = (

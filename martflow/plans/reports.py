@@ -105,14 +105,23 @@ def breaking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each removed column how many columns, models and projects still depend on it."""
     files = change_plans.changed_model_files(spark, data_dir)
     resolved = changes.model_lookup(files, change_plans.manifest_nodes(spark, data_dir))
-    removed = checkpoint(change_impact.removed_columns(changes.column_diff(resolved)))
-    return change_impact.breaking_changes(removed, column_graph(spark, data_dir))
+    removed, columns = side_by_side(
+        spark,
+        lambda: checkpoint(change_impact.removed_columns(changes.column_diff(resolved))),
+        lambda: column_graph(spark, data_dir),
+    )
+    return change_impact.breaking_changes(removed, columns)
 
 
 def change_rebuild_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each run has to rebuild: the models it changes and everything below them."""
-    changed = checkpoint(change_impact.changed_models(change_plans.model_lookup(spark, data_dir)))
-    return change_impact.rebuild_plan(changed, model_graph(spark, data_dir))
+    resolved = change_plans.model_lookup(spark, data_dir)
+    changed, models = side_by_side(
+        spark,
+        lambda: checkpoint(change_impact.changed_models(resolved)),
+        lambda: model_graph(spark, data_dir),
+    )
+    return change_impact.rebuild_plan(changed, models)
 
 
 def report_comment_render(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ class StoredTable:
         return max((folder.batch for folder in self._folders()), default=_NO_BATCH)
 
     def locations(self) -> list[str]:
-        """The folders in use. All others under ``path`` may be expired once nobody reads them."""
+        """The folders in use. Other numbered ones may be expired once nobody reads them."""
         return [folder.path for folder in self._folders()]
 
     def read(self) -> DataFrame:
