@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import itertools
-import os
+import re
 from array import array
 from dataclasses import dataclass
 
@@ -14,16 +13,63 @@ from tokenizers import Tokenizer
 from martflow.llm.texts import per_text
 
 # Each Python worker remembers the ids of this many words, of at most this length, during a job.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_000_000
 _CACHED_WORD_BYTES = 48
 
+# A plain word is Latin-1 letters and then punctuation. An apostrophe might start a contraction.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = '!"#$%&()*+,-./:;=?'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
+_PROBE = f"One two,  3\tFOUR.\n\n(five) {_LETTERS}{_MARKS} ".encode()
+
+
+def _encoded(tokenizer: Tokenizer, text: bytes, type_code: str) -> bytes:
+    encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+    return array(type_code, encoding.ids).tobytes()
+
+
+class WordIds(dict):
+    """The packed ids of words, each worked out by the tokenizer when it is first asked for.
+
+    A plain word goes straight to the tokenizer's model, spelt as the earlier steps would spell each
+    of its letters. Frequent words turn up early, so a full cache simply stops taking new ones.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, type_code: str):
+        self._tokenizer, self._model, self._type_code = tokenizer, tokenizer.model, type_code
+        self._spellings = {ord(letter): self._spelt(letter) for letter in _LETTERS}
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of all words of ``text``."""
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def _spelt(self, letter: str) -> str:
+        if normalizer := self._tokenizer.normalizer:
+            letter = normalizer.normalize_str(letter)
+        if splitter := self._tokenizer.pre_tokenizer:
+            letter = "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+        return letter
+
+    def __missing__(self, word: bytes) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            ids = _encoded(self._tokenizer, word, self._type_code)
+        elif plain[2]:
+            ids = self[plain[1].encode()] + self[plain[2].encode()]
+        else:
+            tokens = self._model.tokenize(plain[1].translate(self._spellings))
+            ids = array(self._type_code, [token.id for token in tokens]).tobytes()
+        if len(self) < CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
+            self[word] = ids
+        return ids
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's JSON ``definition``, its number of ids, and the id that ends a document.
 
     With ``by_word``, each distinct word is encoded once and then looked up, which is many times
-    faster. It is only right for tokenizers that split at white space and drop it.
+    faster. It suits tokenizers that drop white space and keep letters apart from punctuation.
     """
 
     definition: str
@@ -37,11 +83,8 @@ class Vocabulary:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if by_word:
-            probe = "One two,  3\tfour.\n\n(five) "
-            whole, *words = _encoded(tokenizer, [probe.encode(), *probe.encode().split()], "I")
-            if whole != b"".join(words):
-                raise ValueError(f"{path} encodes white space, so it cannot go word by word")
+        if by_word and WordIds(tokenizer, "I").encode(_PROBE) != _encoded(tokenizer, _PROBE, "I"):
+            raise ValueError(f"{path} gives other ids when it goes word by word")
         size = max(end_id, *tokenizer.get_vocab().values()) + 1
         return cls(tokenizer.to_str(), size, end_id, by_word)
 
@@ -53,39 +96,17 @@ class Vocabulary:
     def ids(self, spark: SparkSession) -> Column:
         """The ids of ``text`` and then the end id, packed as ``id_type``. Null counts as empty."""
         # A worker keeps a broadcast's value between the tasks of a job, and so its word cache too.
-        shared = spark.sparkContext.broadcast({"definition": self.definition, "words": {}})
+        shared = spark.sparkContext.broadcast({"definition": self.definition})
         type_code, by_word = self.id_type.char, self.by_word
         end = array(type_code, [self.end_id]).tobytes()
 
         def token_ids(texts: list[bytes]) -> list[bytes]:
             state = shared.value
-            if "tokenizer" not in state:
-                os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            if "words" not in state:
                 state["tokenizer"] = Tokenizer.from_str(state["definition"])
+                state["words"] = WordIds(state["tokenizer"], type_code)
             if by_word:
-                encoded = _encoded_by_word(state["tokenizer"], texts, type_code, state["words"])
-            else:
-                encoded = _encoded(state["tokenizer"], texts, type_code)
-            return [ids + end for ids in encoded]
+                return [state["words"].encode(text) + end for text in texts]
+            return [_encoded(state["tokenizer"], text, type_code) + end for text in texts]
 
         return per_text(token_ids, "binary")
-
-
-def _encoded(tokenizer: Tokenizer, texts: list[bytes], type_code: str) -> list[bytes]:
-    decoded = [text.decode(errors="replace") for text in texts]
-    encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-    return [array(type_code, encoding.ids).tobytes() for encoding in encodings]
-
-
-def _encoded_by_word(
-    tokenizer: Tokenizer, texts: list[bytes], type_code: str, known: dict[bytes, bytes]
-) -> list[bytes]:
-    split = [text.split() for text in texts]
-    new = list(set(itertools.filterfalse(known.__contains__, itertools.chain(*split))))
-    known.update(zip(new, _encoded(tokenizer, new, type_code)))
-    encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-    # Frequent words turn up early, so a full cache simply stops taking new ones.
-    for word in new:
-        if len(known) > CACHED_WORDS or len(word) > _CACHED_WORD_BYTES:
-            del known[word]
-    return encoded
