@@ -17,6 +17,8 @@ from martflow.functions.per_value import per_value
 
 # An escaped backslash, an escaped surrogate pair, or (captured) half a pair, which UTF-8 lacks.
 _ESCAPES = re.compile(r"\\(?:\\|u(?i:d[89ab]..\\ud[c-f]..|(d[89a-f][0-9a-f]{2})))")
+# A string, which is skipped, or a bracket.
+_BRACKETS = re.compile(r'"(?:[^"\\]++|\\.)*+"?|(?P<opening>[\[{])|(?P<closing>[\]}])', re.DOTALL)
 
 
 def _refuse(constant: str):
@@ -27,12 +29,41 @@ def _number(digits: str) -> int | float:
     return int(digits) if len(digits) <= 20 else float(digits)
 
 
+def _decode_flat(pieces: list[str], children: list):
+    """Decode a text in which each of the ``children`` has been replaced by ``NaN``."""
+    children.reverse()
+    return json.loads(
+        "".join(pieces),
+        parse_constant=lambda constant: children.pop() if children else _refuse(constant),
+        parse_int=_number,
+    )
+
+
+def _decode_inside_out(text: str):
+    """Decode one array or object at a time, innermost first, which needs no recursion."""
+    levels, done = [([], [])], 0
+    for found in _BRACKETS.finditer(text):
+        if found["opening"]:
+            levels[-1][0].extend([text[done : found.start()], " NaN "])
+            levels.append(([], []))
+            done = found.start()
+        elif found["closing"] and len(levels) > 1:
+            pieces, children = levels.pop()
+            levels[-1][1].append(_decode_flat([*pieces, text[done : found.end()]], children))
+            done = found.end()
+    pieces, children = levels[-1]
+    return _decode_flat([*pieces, text[done:]], children)
+
+
 def decode(text: str):
-    """The value of exactly one standard JSON text, else ``None``."""
-    text = _ESCAPES.sub(lambda found: r"�" if found[1] else found[0], text)
+    """The value of exactly one standard JSON text, however deeply nested, else ``None``."""
+    text = _ESCAPES.sub(lambda found: r"\ufffd" if found[1] else found[0], text)
     try:
-        return json.loads(text, parse_constant=_refuse, parse_int=_number)
-    except (ValueError, RecursionError):
+        try:
+            return _decode_flat([text], [])
+        except RecursionError:
+            return _decode_inside_out(text)
+    except ValueError:
         return None
 
 
