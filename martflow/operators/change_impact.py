@@ -16,7 +16,7 @@ from martflow.operators import lineage
 from martflow.operators.changes import FILE_KEY, is_model_file
 from martflow.operators.graph import Graph
 from martflow.operators.impact_logs import IMPACT_COUNTS, MODEL_OF_RUN
-from martflow.operators.joins import fan_out_join, skew_join
+from martflow.operators.joins import fan_out_join, skew_join, union_all
 from martflow.session import checkpoint
 
 # What a request asks for, whichever run makes it.
@@ -78,7 +78,7 @@ def summarize_files(analyses: DataFrame, requests: DataFrame, traces: DataFrame)
     )
     bundles = skew_join(requests, per_model, MODEL_OF_RUN).select("bundle", *TRACE).distinct()
     reached = (
-        skew_join(traces, bundles, TRACE)
+        fan_out_join(traces, checkpoint(bundles), TRACE)
         .groupBy("bundle")
         .agg(
             F.count_distinct("model_id").alias("impacted_models"),
@@ -96,6 +96,22 @@ def summarize_files(analyses: DataFrame, requests: DataFrame, traces: DataFrame)
     )
 
 
+def reached_models(runs: DataFrame, review: Review, manifest: DataFrame) -> DataFrame:
+    """Each of the ``runs`` with every model that any of its requests reaches, else with nulls."""
+    # The columns collected here are those of a single model.
+    columns = F.expr("array_join(sort_array(collect_set(column_name)), ',') AS column_names")
+    reached = (
+        fan_out_join(review.requests.select("change_id", *TRACE), review.traces, TRACE)
+        .groupBy("change_id", "model_id")
+        .agg(F.min("depth").alias("depth"), columns)
+    )
+    access = manifest.selectExpr("unique_id AS model_id", "access")
+    described = skew_join(runs, skew_join(reached, access, "model_id", "left"), "change_id")
+    fruitless = runs.join(reached.select("change_id").distinct(), "change_id", "left_anti")
+    crossing = project_of("model_id") != F.col("project")
+    return union_all([described.withColumn("cross_project", crossing), fruitless])
+
+
 def summarize_runs(runs: DataFrame, files: DataFrame, requests: DataFrame) -> DataFrame:
     """Each run's closing totals, from its changed ``files`` and its marked ``requests``."""
     # Unreadable SQL is classified too, so every changed model file counts as analysed.

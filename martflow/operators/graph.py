@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.operators import walks
-from martflow.operators.joins import broadcast_if_small, skew_join
+from martflow.operators.joins import broadcast_if_small, skew_join, union_all
 from martflow.session import checkpoint
 
 
@@ -41,6 +41,12 @@ class Graph:
         edges = broadcast_if_small(checkpoint(edges.select("node", "next").distinct()))
         return cls(tuple(key), nodes, edges, lookup)
 
+    @classmethod
+    def from_stored(cls, nodes: DataFrame, edges: DataFrame) -> Graph:
+        """The graph whose ``nodes`` and ``edges`` were stored earlier."""
+        key, lookup = tuple(nodes.drop("node").columns), broadcast_if_small(nodes, "merge")
+        return cls(key, nodes, broadcast_if_small(edges), lookup)
+
     def reversed(self) -> Graph:
         """The same nodes with every edge turned around."""
         return replace(self, edges=walks.turned(self.edges))
@@ -70,6 +76,27 @@ class Graph:
         numbered = self._numbered(starts, *origin).select(*origin, "node")
         return self._named(walks.search(numbered, self.edges))
 
+    def reach_counts(self, family: Column) -> DataFrame:
+        """Per node: how many it ``reaches``, in how many ``other_families``, and ``max_depth``.
+
+        ``family`` is an expression of the key columns. Pairs are counted as numbers and dropped as
+        soon as their origin's search ends.
+        """
+        members = self.nodes.select("node", family.alias("name"))
+        numbers = members.groupBy("name").agg(F.min("node").alias("family"))
+        families = broadcast_if_small(checkpoint(skew_join(members, numbers, "name").drop("name")))
+        starts = self.nodes.selectExpr("node AS origin", "node")
+        measures = (
+            (F.count("*") - 1).alias("reaches"),
+            (F.count_distinct("family") - 1).alias("other_families"),
+            F.max("depth").alias("max_depth"),
+        )
+        counts = union_all(
+            checkpoint(skew_join(pairs, families, "node").groupBy("origin").agg(*measures))
+            for pairs in walks.finished_searches(starts, walks.without_loops(self.edges))
+        )
+        return self._named(counts.withColumnRenamed("origin", "node"))
+
     def degrees(self) -> DataFrame:
         """Each node with its numbers of other nodes as ``parents`` and as ``children``."""
         counts = (

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.session import checkpoint
@@ -20,6 +20,9 @@ _MAX_HOT_KEYS = 1_000
 # In a many-to-many join, about this many rows of one key meet as many of the other side at a time.
 BLOCK_ROWS = 1_000
 
+# A scan is told up to this many wanted keys one by one, and of more only their range.
+_LISTED_KEYS = 1_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -40,6 +43,22 @@ def broadcast_if_small(rows: DataFrame, otherwise: str | None = None) -> DataFra
     return rows.hint(strategy) if strategy else rows
 
 
+def key_filter(wanted: DataFrame, key: str) -> Column:
+    """A condition that all values of ``key`` in ``wanted`` meet, and that a scan can skip by."""
+    column = F.col(key)
+    values = [row[0] for row in wanted.select(key).take(_LISTED_KEYS + 1)]
+    if len(values) > _LISTED_KEYS:
+        return column.between(*wanted.agg(F.min(key), F.max(key)).first()) | column.isNull()
+    listed = column.isin([value for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed
+
+
+def only_keys(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A semi-join with the keys of the stored rows ``wanted`` that also narrows a table's scan."""
+    near, keys = key_filter(wanted, key), broadcast_if_small(wanted.select(key))
+    return lambda rows: skew_join(rows.where(near), keys, key, "left_semi")
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
@@ -110,13 +129,15 @@ def attach_totals(
 
     The join reuses the grouping's shuffle, where ``skew_join`` would shuffle the totals again.
     A scan of the key column finds the hot keys. Their rows skip the shuffle and get their totals,
-    at most 1,000 rows, by broadcast. Which keys count as hot never changes the result.
+    under 1,000 rows, by broadcast; more are left to ``skew_join``. The result is always the same.
     """
     hot = hot_keys(rows, key, hot_key_rows)
     # Judging by their compressed source, Spark would often broadcast all the totals.
     shuffled = totals.hint("merge")
     if not hot:
         return rows.join(shuffled, key, "left")
+    if len(hot) == _MAX_HOT_KEYS:
+        return skew_join(rows.select(key, *rows.drop(key).columns), shuffled, key, "left")
     listed = F.col(key).isin([value for value in hot if value is not None])
     is_hot = F.col(key).isNull() | listed
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.node_ids import project_of
 from martflow.operators.graph import Graph
-from martflow.operators.joins import skew_join, union_all
+from martflow.operators.joins import fan_out_join, skew_join, union_all
 from martflow.operators.ranking import rank_by_count
 from martflow.session import side_by_side
 
@@ -88,7 +88,7 @@ def downstream_columns(requests: DataFrame, columns: Graph) -> DataFrame:
     origin = [f"origin_{name}" for name in COLUMN]
     askers = starts.toDF(*origin, "request_columns")
     return (
-        skew_join(readers_elsewhere(starts, columns), askers, origin)
+        fan_out_join(readers_elsewhere(starts, columns), askers, origin)
         .groupBy(F.col("origin_model_id").alias("origin_id"), "request_columns", *COLUMN)
         .agg(F.min("depth").alias("depth"))
     )
@@ -104,20 +104,13 @@ def column_provenance(columns: Graph) -> DataFrame:
 
 def blast_radius_ranking(models: Graph) -> DataFrame:
     """Each node's exact reach in nodes, other projects and depth, ranked within its project."""
-    elsewhere = F.nullif(project_of("model_id"), project_of("origin_id"))
-    reach = (
-        downstream_models(None, models)
-        .groupBy(F.col("origin_id").alias("unique_id"))
-        .agg(
-            F.count("*").alias("downstream_nodes"),
-            F.count_distinct(elsewhere).alias("other_projects"),
-            F.max("depth").alias("max_depth"),
-        )
-    )
-    nodes = models.nodes.select(
-        F.col("model_id").alias("unique_id"), project_of("model_id").alias("project")
+    measured = models.reach_counts(project_of("model_id")).select(
+        F.col("model_id").alias("unique_id"),
+        project_of("model_id").alias("project"),
+        F.col("reaches").alias("downstream_nodes"),
+        F.col("other_families").alias("other_projects"),
+        "max_depth",
     )
-    measured = nodes.join(reach, "unique_id", "left").fillna(0)
     return rank_by_count(measured, "project", "downstream_nodes", "impact_rank")
 
 

@@ -8,7 +8,7 @@ folder. No loop has a depth limit: each runs until its own result stops changing
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,14 +42,21 @@ def search(starts: DataFrame, edges: DataFrame) -> DataFrame:
     Starts with an ``origin`` are searched apart from each other. Starts with a ``path`` extend it
     by the ``label`` of each edge that they take.
     """
+    longer = f"min(concat(path, '{PATH_SEPARATOR}', label))"
+    carried = {"path": longer} if "path" in starts.columns else {}
+    return search_by(starts, lambda frontier: _hop(frontier, edges, carried))
+
+
+def search_by(starts: DataFrame, hop: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Like ``search``, with a ``hop`` of one's own that gives each next frontier."""
     keys = [name for name in starts.columns if name != "path"]
-    carried, nearest = {}, [F.expr("min(depth) AS depth")]
+    nearest = [F.expr("min(depth) AS depth")]
     if "path" in starts.columns:
-        carried = {"path": f"min(concat(path, '{PATH_SEPARATOR}', label))"}
         nearest.append(F.expr("min_by(path, depth) AS path"))
     frontier, found = starts, []
     for start in itertools.count(0, HOPS_PER_PASS):
-        walked = _stacked([frontier, *_walk(frontier, edges, **carried)], "depth", start)
+        hops = [frontier, *[frontier := hop(frontier) for _ in range(HOPS_PER_PASS)]]
+        walked = _stacked(hops, "depth", start)
         closest = union_all([walked, *found]).groupBy(*keys).agg(*nearest)
         if 0 < len(found) < _MAX_PIECES:
             found.append(checkpoint(closest.where(f"depth > {start}")))
@@ -60,6 +67,25 @@ def search(starts: DataFrame, edges: DataFrame) -> DataFrame:
             return union_all(found)
 
 
+def finished_searches(starts: DataFrame, edges: DataFrame) -> Iterator[DataFrame]:
+    """The result of ``search``, handed over after each pass for the origins that are finished.
+
+    They then leave the loop, so a caller that only sums them up never holds all reachable pairs.
+    """
+    frontier, unfinished = starts, []
+    for start in itertools.count(0, HOPS_PER_PASS):
+        walked = _stacked([frontier, *_walk(frontier, edges)], "depth", start)
+        closest = union_all([walked, *unfinished]).groupBy("origin", "node")
+        closest = checkpoint(closest.agg(F.min("depth").alias("depth")))
+        frontier = closest.where(f"depth = {start + HOPS_PER_PASS}").drop("depth")
+        if frontier.isEmpty():
+            yield closest
+            return
+        going_on = frontier.select("origin").distinct()
+        yield skew_join(closest, going_on, "origin", "left_anti")
+        unfinished = [skew_join(closest, going_on, "origin", "left_semi")]
+
+
 def layers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each node's ``layer``, the longest path that ends at it; null on or below a cycle.
 
