@@ -6,13 +6,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.csv_fields import VALUE_PATTERNS, parse_value, split_fields
-from martflow.operators.joins import union_all
 from martflow.sources.schemas import RAW_TABLES
 
 _PLACE = ("file_id", "line_number", "table_name")
@@ -42,29 +42,31 @@ def parse_records(lines: DataFrame) -> DataFrame:
     ``reason`` is null for an accepted record, else the first fault among ``header`` (not the
     table's column list), ``shape`` (quoting or field count) and ``value`` (a number or date).
     """
-    return union_all(
-        _parse(lines.where(F.col("table_name") == table), columns)
-        for table, columns in RAW_TABLES.items()
+    values, faults = defaultdict(list), []
+    for table, columns in RAW_TABLES.items():
+        feeds_it = F.col("table_name") == table
+        faults.append(F.when(feeds_it, _fault(list(columns))))
+        for place, (name, kind) in enumerate(columns.items()):
+            values[name].append(F.when(feeds_it, parse_value(F.get("fields", place), kind)))
+    return (
+        lines.where(F.col("table_name").isin(*RAW_TABLES))
+        .where("line_number > 1 AND line != ''")
+        # Through a generator, so that later filters do not each get a copy of the splitting.
+        .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
+        .withColumns({name: F.coalesce(*by_table) for name, by_table in values.items()})
+        .select(*_PLACE, "line", F.coalesce(*faults).alias("reason"), *values)
     )
 
 
-def _parse(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    fields = {name: F.get("fields", place) for place, name in enumerate(columns)}
+def _fault(columns: Sequence[str]) -> Column:
     value_lost = " OR ".join(
         f"{name} IS NULL AND fields[{place}] != ''" for place, name in enumerate(columns)
     )
-    reason = (
+    return (
         F.when(~F.col("header").rlike(rf"(?i)\A{','.join(columns)}\z"), "header")
         .when(F.expr(f"array_size(fields) IS DISTINCT FROM {len(columns)}"), "shape")
         .when(F.expr(value_lost), "value")
     )
-    return (
-        lines.where("line_number > 1 AND line != ''")
-        # Through a generator, so that later filters do not each get a copy of the splitting.
-        .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
-        .withColumns({name: parse_value(fields[name], kind) for name, kind in columns.items()})
-        .select(*_PLACE, "line", reason.alias("reason"), *columns)
-    )
 
 
 def accepted(records: DataFrame, table: str) -> DataFrame:

@@ -111,6 +111,7 @@ def test_the_matches_of_a_many_to_many_key_spread_over_tasks(spark, monkeypatch)
     [
         (changes.concurrent_changes, plain_changes.concurrent_changes),
         (reports.change_rebuild_plan, plain_changes.change_rebuild_plan),
+        (reports.change_impact_report, plain_changes.change_impact_report),
     ],
 )
 def test_cutting_keys_into_blocks_loses_no_row(spark, made_up_dir, monkeypatch, job, plain_version):
@@ -164,3 +165,15 @@ def test_filters_and_columns_reach_the_scans(spark, made_up_dir):
     lookup = final_plan(changes.model_lookup(spark, made_up_dir))
     assert "StringStartsWith(file_path,models/)" in lookup
     assert "ReadSchema: struct<change_id:bigint,manifest_json:string>" in lookup
+
+
+def test_deliveries_are_scanned_once(spark, made_up_dir):
+    assert final_plan(deployment.csv_rejects(spark, made_up_dir)).count("FileScan") == 1
+
+
+def test_more_hot_keys_than_can_be_listed_are_still_split(lopsided, monkeypatch):
+    monkeypatch.setattr(joins, "_MAX_HOT_KEYS", 1)
+    totals = lopsided.groupBy("key").count()
+    attached = joins.attach_totals(lopsided, totals, "key", hot_key_rows=2_000)
+    assert "skew=true" in final_plan(attached)
+    assert_rows(attached, lopsided.join(totals, "key", "left"))
