@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.money import as_doubles
 from martflow.operators import marts, staging
-from martflow.operators.joins import broadcast_if_small, skew_join
+from martflow.operators.joins import broadcast_if_small, key_filter, skew_join
 from martflow.session import checkpoint
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import Warehouse
@@ -25,13 +25,13 @@ class OrdersMart:
     """An order mart that takes orders and payments in numbered batches, in any order.
 
     Each batch's payments are kept as sums per order id, so that an order finds those that came
-    before it. A batch rewrites only its new orders and the stored orders that it pays. Rows are
-    keyed by order id and the batch that brought them, so repeated and null ids stay apart.
+    before it. A batch reads and rewrites only its new orders and the stored ones that it pays. Rows
+    are keyed by order id and the batch that brought them, so repeated and null ids stay apart.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._paid = warehouse.table("payment_totals")
-        self.table = warehouse.table("live_orders", keys=["order_id", "first_batch"])
+        self._paid = warehouse.table("payment_totals", order="order_id")
+        self.table = warehouse.table("live_orders", ["order_id", "first_batch"], order="order_id")
 
     def last_batch(self) -> int:
         """The last batch that is fully applied, or -1."""
@@ -50,11 +50,11 @@ class OrdersMart:
         changed = orders.withColumn("first_batch", number)
         if self.table.exists():
             paid = broadcast_if_small(totals.select("order_id"))
-            revised = skew_join(self.table.read(), paid, "order_id").select(*changed.columns)
-            changed = checkpoint(changed.unionByName(revised))
+            revised = skew_join(self.table.read(key_filter(totals, "order_id")), paid, "order_id")
+            changed = checkpoint(changed.unionByName(revised.select(*changed.columns)))
             touched = broadcast_if_small(changed.select("order_id")).distinct()
             totals = (
-                self._paid.read()
+                self._paid.read(key_filter(changed, "order_id"))
                 .join(touched, "order_id")
                 .groupBy("order_id")
                 .agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
@@ -73,7 +73,8 @@ def orders_mart_upsert(
 
     Orders fall into batches by their date and payments by their booking day.
     """
-    sources, mart = Sources(spark, data_dir), OrdersMart(Warehouse(spark, target))
+    sources = Sources(spark, data_dir)
+    mart = OrdersMart(Warehouse(spark, target, writer="orders_mart_upsert"))
 
     def batch_of(table: str, day: str, start: date | None, end: date | None) -> DataFrame:
         rows = sources.read(table)

@@ -23,6 +23,13 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def state_of(spark: SparkSession, path: str) -> str:
+    """A label that changes when a file or folder is rewritten, or gains or loses a file."""
+    file_system, location = _locate(spark, path)
+    summary, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
+    return f"{status.getModificationTime()}-{summary.getFileCount()}-{summary.getLength()}"
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 document."""
     file_system, location = _locate(spark, path)

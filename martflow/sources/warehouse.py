@@ -11,21 +11,27 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martflow.operators.joins import skew_join
 from martflow.session import scratch_folder
-from martflow.sources.files import finished_folders
+from martflow.sources.files import finished_folders, state_of
 
 # After this many merges a table is written in full again, which keeps reading it cheap.
 MAX_INCREMENTS = 16
 
 _NO_BATCH = -1
-_FOLDER_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>full|increment)(?:-batch(?P<batch>\d+))?-\w+")
+_FOLDER_NAME = re.compile(
+    r"(?P<version>\d+)-(?P<kind>full|increment)(?:-batch(?P<batch>\d+)(?:-by-(?P<writer>\w+))?)?-"
+)
+
+# A lookup in an ordered table reads whole pages, so they are kept short.
+_ORDERED_OPTIONS = {"parquet.page.row.count.limit": "1000"}
 
 
 class _Folder(NamedTuple):
@@ -33,18 +39,26 @@ class _Folder(NamedTuple):
     version: int
     is_full: bool
     batch: int
+    writer: str | None
 
 
+@dataclass(eq=False)
 class StoredTable:
     """One table of a warehouse. It needs ``keys`` to be merged into.
 
     ``append`` and ``merge`` may be given the number of a ``batch``, rising from call to call. It
-    is recorded with the rows, and a batch that is recorded already is not written again.
+    is recorded with the rows, and a batch that is recorded already is not written again. Each
+    ``writer`` counts for itself, so a table that holds another writer's batches is refused. Rows
+    are written in the ``order`` of a column, if one is given, so that reads by it skip the rest.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], file_format: str):
-        self.spark, self.path, self.keys, self.file_format = spark, path, list(keys), file_format
-        self._schema: StructType | None = None
+    spark: SparkSession
+    path: str
+    keys: list[str]
+    file_format: str
+    order: str | None = None
+    writer: str | None = None
+    _schema: StructType | None = field(default=None, init=False)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -56,23 +70,27 @@ class StoredTable:
 
     def last_batch(self) -> int:
         """The last batch that was applied since the table was last replaced, or -1."""
-        return max((folder.batch for folder in self._folders()), default=_NO_BATCH)
+        folders = self._folders()
+        if self.writer and (others := {f.writer for f in folders} - {None, self.writer}):
+            raise ValueError(f"{self.path} is kept by {others.pop()}; {self.writer} needs its own")
+        return max((folder.batch for folder in folders), default=_NO_BATCH)
 
     def locations(self) -> list[str]:
         """The folders in use. Other numbered ones may be expired once nobody reads them."""
         return [folder.path for folder in self._folders()]
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
+    def read(self, where: Column | str = "true") -> DataFrame:
+        """The table's current rows that meet ``where``, which may only use keys if it has any."""
         folders = self._folders()
         if not folders:
             raise FileNotFoundError(f"no finished write under {self.path}")
-        rows = self._scan(folders)
+        rows = self._scan(folders).where(where)
         if "_version" not in rows.columns:
             return rows
         if len(folders) > 1:
             keys = rows.schema["_version"].metadata["keys"]
-            newest = self._scan(folders[1:]).groupBy(*keys).agg(F.max("_version").alias("_newest"))
+            later = self._scan(folders[1:]).where(where)
+            newest = later.groupBy(*keys).agg(F.max("_version").alias("_newest"))
             rows = skew_join(rows, newest, keys, "left", null_safe=True).where(
                 "_newest IS NULL OR _version = _newest"
             )
@@ -84,8 +102,13 @@ class StoredTable:
         return self.read()
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Add ``rows`` to a table without keys and return that batch's rows as stored."""
-        if batch > self.last_batch():
+        """Add ``rows`` to a table without keys and return that batch's rows as stored.
+
+        An ordered table is there to be looked up in, so its increments are united now and then.
+        """
+        if batch > (last := self.last_batch()):
+            if self.order and len(self._folders()) > MAX_INCREMENTS:
+                self._write(self.read(), "full", last)
             self._write(self._conformed(rows), "increment", batch)
         return self._scan([folder for folder in self._folders() if folder.batch == batch])
 
@@ -124,6 +147,7 @@ class StoredTable:
                 int(name["version"]),
                 name["kind"] == "full",
                 int(name["batch"] or _NO_BATCH),
+                name["writer"],
             )
             # A stopped attempt may finish after all, next to its retry; one of them is enough.
             if current and folder.version == current[-1].version:
@@ -149,24 +173,44 @@ class StoredTable:
         if self.keys:
             # The keys are kept in the files' schema, so that a reader does not have to know them.
             rows = rows.select("*", F.lit(version).alias("_version", metadata={"keys": self.keys}))
-        label = kind if batch is None else f"{kind}-batch{batch}"
+        if self.order:
+            # The first write is the bulk of the table; its files get key ranges of their own.
+            if kind == "full" or version == 0:
+                rows = rows.repartitionByRange(self.order, F.xxhash64(*rows.columns))
+            rows = rows.sortWithinPartitions(self.order)
+        author = f"-by-{self.writer}" if self.writer else ""
+        label = kind if batch is None else f"{kind}-batch{batch}{author}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = writer.options(**_ORDERED_OPTIONS) if self.order else writer
         writer.save(f"{self.path}/{version:09d}-{label}-{uuid.uuid4().hex}", self.file_format)
         self._schema = rows.schema
 
 
 class Warehouse:
-    """A folder of stored tables. Without a ``root`` it is a new folder in the shared one."""
+    """A folder of stored tables. Without a ``root`` it is a new folder in the shared one.
+
+    A job that writes numbered batches gives its name as ``writer``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str | None = None, writer: str | None = None):
+        self.spark, self.writer = spark, writer
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
 
     def table(
-        self, name: str, keys: Sequence[str] = (), file_format: str = "parquet"
+        self,
+        name: str,
+        keys: Sequence[str] = (),
+        file_format: str = "parquet",
+        order: str | None = None,
     ) -> StoredTable:
         """The table ``name``, whether or not it has been written yet."""
-        return StoredTable(self.spark, f"{self.root}/{name}", keys, file_format)
+        path = f"{self.root}/{name}"
+        return StoredTable(self.spark, path, list(keys), file_format, order, self.writer)
+
+    def lookup_table(self, name: str, source: str, rows: DataFrame, order: str) -> DataFrame:
+        """``rows`` stored in ``order``, and computed again only if the files at ``source`` differ."""
+        table = self.table(f"{name}/{state_of(self.spark, source)}", order=order)
+        return table.read() if table.exists() else table.replace(rows)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a Parquet table."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators import artifacts, changes, impact_logs, runs
-from martflow.operators.joins import broadcast_if_small, skew_join
+from martflow.operators.joins import broadcast_if_small, key_filter, only_keys, skew_join
 from martflow.session import checkpoint, scratch_table
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import Warehouse
@@ -38,9 +38,9 @@ def stream_change_classification(
 
     def store(changed: DataFrame, batch: int) -> None:
         latest = scratch_table(changed.select(*runs.PULL_REQUEST, "runs", "change_id"), spark)
-        wanted = broadcast_if_small(latest.select("change_id"))
+        of_latest = only_keys(latest, "change_id")
         snapshots, diffs = (
-            skew_join(sources.read(name).where(changes.is_model_file()), wanted, "change_id")
+            of_latest(sources.read(name).where(changes.is_model_file()))
             for name in ("file_snapshots", "file_diffs")
         )
         counts = (
@@ -86,7 +86,7 @@ def stream_manifest_merge(
     They are updated after the master, which still needs the old ones if a stop interrupts it.
     """
     warehouse = Warehouse(spark, target)
-    stored_copies = warehouse.table("manifest_copies", keys=["project"])
+    stored_copies = warehouse.table("manifest_copies", keys=["project"], order="unique_id")
     master = warehouse.table("live_master_manifest", keys=["unique_id"])
 
     def store(changed: DataFrame, batch: int) -> None:
@@ -94,10 +94,11 @@ def stream_manifest_merge(
         copies = checkpoint(artifacts.manifest_copies(current))
         candidates, touched = copies, None
         if stored_copies.exists():
-            old, projects = stored_copies.read(), broadcast_if_small(current.select("project"))
-            ids = skew_join(old, projects, "project").unionByName(copies).select("unique_id")
-            touched = broadcast_if_small(checkpoint(ids.distinct()))
-            rivals = skew_join(skew_join(old, touched, "unique_id"), projects, "project", "anti")
+            projects = broadcast_if_small(current.select("project"))
+            old = skew_join(stored_copies.read(key_filter(current, "project")), projects, "project")
+            touched = checkpoint(old.unionByName(copies).select("unique_id").distinct())
+            rivals = only_keys(touched, "unique_id")(stored_copies.read())
+            rivals = skew_join(rivals, projects, "project", "anti")
             candidates = copies.unionByName(rivals)
         master.merge(artifacts.choose_copies(candidates), batch, retired=touched)
         stored_copies.merge(copies, batch, retired=current)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martflow import project
 from martflow.functions.money import as_doubles, total
 from martflow.operators import checks, csv_records, marts, public, staging
-from martflow.operators.joins import skew_join, union_all
+from martflow.operators.joins import broadcast_if_small, key_filter, only_keys, skew_join, union_all
 from martflow.plans.deployment import destinations
 from martflow.plans.incremental import OrdersMart
 from martflow.session import checkpoint, side_by_side
@@ -47,7 +47,7 @@ def stream_csv_ingest(
     A file whose id is in the ledger is skipped. The ledger is written last, so a batch that a stop
     interrupts is still unknown to it and gets completed.
     """
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, writer="stream_csv_ingest")
     ledger = warehouse.table("file_ledger")
 
     def store(arrived: DataFrame, batch: int) -> None:
@@ -67,8 +67,8 @@ def stream_orders_mart(
     spark: SparkSession, data_dir: str, target: str | None = None, options: Options = None
 ) -> DataFrame:
     """Keep the order mart current from streams of orders and payments, whichever comes first."""
-    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, target)
-    mart = OrdersMart(warehouse)
+    sources = Sources(spark, data_dir)
+    mart = OrdersMart(Warehouse(spark, target, writer="stream_orders_mart"))
     orders = staging.stg_orders(arriving(sources, "raw_orders", options))
     payments = staging.stg_payments(arriving(sources, "raw_payments", options))
 
@@ -90,7 +90,10 @@ def _buyer_days(orders: DataFrame, log: StoredTable) -> DataFrame:
     buyers = orders.groupBy(*pair).agg(*(F.expr(f"{v} AS {k}") for k, v in _DAILY_SUMS.items()))
     if not log.exists():
         return buyers
-    counted = log.read().where("customers_count = 1").selectExpr(*pair, "true AS counted")
+    buyers = checkpoint(buyers)
+    logged = log.read(key_filter(buyers, "order_date")).where("customers_count = 1")
+    counted = skew_join(logged, broadcast_if_small(buyers.select(*pair)), pair, null_safe=True)
+    counted = counted.selectExpr(*pair, "true AS counted")
     return (
         skew_join(buyers, counted, pair, "left", null_safe=True)
         .withColumn("customers_count", F.expr("IF(counted, 0, customers_count)"))
@@ -104,19 +107,23 @@ def stream_daily_revenue(
     """Keep daily revenue current as orders arrive, correcting past days for late ones.
 
     A log of each batch's buyers per day tells which of them are new to their day. Every measure
-    is then a sum, and a batch is added to the stored rows of just the days that it touches.
+    is then a sum, and a batch is added to the stored rows of just the days that it touches. The
+    payments are summed per order once, and again only after their files have changed.
     """
-    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, target)
-    log = warehouse.table("buyer_days")
+    sources = Sources(spark, data_dir)
+    warehouse = Warehouse(spark, target, writer="stream_daily_revenue")
+    log = warehouse.table("buyer_days", order="order_date")
     days = warehouse.table("live_daily_revenue", keys=["order_date"])
-    payments = staging.stg_payments(sources.read("raw_payments"))
-    totals = checkpoint(marts.payments_by_method(payments, methods=()))
+    paid = marts.payments_by_method(staging.stg_payments(sources.read("raw_payments")), methods=())
+    paid = warehouse.lookup_table("order_totals", sources.location("raw_payments"), paid, "order_id")
 
     def store(orders: DataFrame, batch: int) -> None:
+        totals = only_keys(orders, "order_id")(paid) if log.exists() else paid
         parts = [log.append(_buyer_days(marts.orders_with_totals(orders, totals), log), batch)]
         if days.exists():
             touched = parts[0].select("order_date").distinct()
-            parts.append(skew_join(days.read(), touched, "order_date", null_safe=True))
+            stored = days.read(key_filter(touched, "order_date"))
+            parts.append(skew_join(stored, touched, "order_date", null_safe=True))
         sums = [F.sum(name).alias(name) for name in _DAILY_SUMS]
         changed = union_all(parts).groupBy("order_date").agg(*sums)
         mean = F.col("gross_revenue").cast("double") / F.col("order_rows")
@@ -133,20 +140,27 @@ def stream_customer_tiers(
 
     The first batch stores every customer, and later ones only the customers that they pay for.
     """
-    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, target)
-    tiers = warehouse.table("live_customer_tiers", keys=["customer_id"])
+    sources = Sources(spark, data_dir)
+    warehouse = Warehouse(spark, target, writer="stream_customer_tiers")
+    tiers = warehouse.table("live_customer_tiers", keys=["customer_id"], order="customer_id")
     customers = staging.stg_customers(sources.read("raw_customers"))
     orders = staging.stg_orders(sources.read("raw_orders"))
+    owners = warehouse.lookup_table(
+        "order_owners", sources.location("raw_orders"), orders["order_id", "customer_id"], "order_id"
+    )
 
     def store(payments: DataFrame, batch: int) -> None:
         paid = marts.payments_by_method(payments, methods=())
         if tiers.exists():
-            gains = (
-                skew_join(orders, paid, "order_id")
+            paid = checkpoint(paid)
+            near = owners.where(key_filter(paid, "order_id"))
+            gains = checkpoint(
+                skew_join(near, broadcast_if_small(paid), "order_id")
                 .groupBy("customer_id")
                 .agg(total("amount").alias("gain"))
             )
-            changed = skew_join(tiers.read(), gains, "customer_id")
+            stored = tiers.read(key_filter(gains, "customer_id"))
+            changed = skew_join(stored, broadcast_if_small(gains), "customer_id")
             changed = changed.withColumn("lifetime_value", F.expr("lifetime_value + gain"))
         else:
             changed = marts.customers_mart(customers, marts.orders_with_totals(orders, paid))

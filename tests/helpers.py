@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import json
 import math
 from collections import namedtuple
 from contextlib import contextmanager
@@ -119,3 +120,27 @@ def settings(spark, **values):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def task_metrics(spark, folder: Path):
+    """A list that, after the block, holds the metrics of its tasks, from an event log of its own."""
+    folder.mkdir()
+    jvm, context, tasks = spark._jvm, spark.sparkContext._jsc.sc(), []
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        conf.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "tasks").read_text().splitlines())
+    tasks += [event["Task Metrics"] for event in events if "Task Metrics" in event]

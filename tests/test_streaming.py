@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 import shutil
+from datetime import date, timedelta
 from random import Random
 
 import pytest
 
-from martflow.plans import deployment, deployment_sql, shop_sql
+from martflow.plans import deployment, deployment_sql, incremental, shop_sql
 from martflow.sources import warehouse as warehouse_module
 from martflow.sources.schemas import RAW_TABLES
 from martflow.sources.warehouse import Warehouse
 from martflow.streaming import reviews, shop
 from martflow.streaming import shop_sql as stream_sql
 from tests.brute_force import artifacts, changes, impact_logs
-from tests.helpers import assert_rows, read_table, run_sql, settings, stop_at_write, write_file
+from tests.helpers import (
+    assert_rows,
+    read_table,
+    run_sql,
+    settings,
+    stop_at_write,
+    task_metrics,
+    write_file,
+)
 
 FILE_BY_FILE = {"maxFilesPerTrigger": "1"}
 
@@ -119,3 +128,35 @@ def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, made_up_di
     shop.stream_key_checks(spark, made_up_dir, tmp_path)
     assert "RocksDB" in (tmp_path / "payment_findings/checkpoint/offsets/0").read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("stream_first", [True, False])
+def test_two_jobs_cannot_number_the_batches_of_one_mart(spark, made_up_dir, tmp_path, stream_first):
+    def upsert(*arguments):
+        return incremental.orders_mart_upsert(*arguments, batch_starts=())
+
+    first, second = (shop.stream_orders_mart, upsert)[:: 1 if stream_first else -1]
+    first(spark, made_up_dir, tmp_path)
+    with pytest.raises(Exception, match="needs its own"):
+        second(spark, made_up_dir, tmp_path)
+
+
+@pytest.mark.parametrize(
+    "job", [shop.stream_orders_mart, shop.stream_daily_revenue, shop.stream_customer_tiers]
+)
+def test_a_small_batch_reads_little_of_the_stored_state(spark, tmp_path, job):
+    size, days = 100_000, [date(2024, 1, 1) + timedelta(n) for n in range(500)]
+    tables = {
+        "raw_customers": [(n, "a", "b") for n in range(size)],
+        "raw_orders": [(n, n * 7 % size, days[n % 500], "placed") for n in range(size)],
+        "raw_payments": [(n, n * 3 % size, "cash", "success", n, days[0]) for n in range(size)],
+    }
+    for name, rows in tables.items():
+        write_file(tmp_path / f"{name}.parquet" / "bulk.parquet", name, rows)
+    job(spark, str(tmp_path), tmp_path / "target")
+    for name in STREAMS[job][0]:
+        write_file(tmp_path / f"{name}.parquet" / "late.parquet", name, [tables[name][54_321]])
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        job(spark, str(tmp_path), tmp_path / "target")
+    assert 0 < sum(task["Input Metrics"]["Records Read"] for task in tasks) < size / 10
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 100
