@@ -16,13 +16,13 @@ from martflow.functions.node_ids import LINEAGE_URL, lineage_url
 from martflow.operators import impact_logs
 from martflow.operators.change_impact import TRACE, Review
 from martflow.operators.changes import COLUMN_CHANGES, FILE_KEY
-from martflow.operators.comments import REPORT_MARKER
+from martflow.operators.comments import COMMENT_LIMIT, REPORT_MARKER
 from martflow.operators.impact_logs import IMPACT_COUNTS, MODEL_OF_RUN, PREVIEW_SIZE
 from martflow.operators.joins import fan_out_join, skew_join, union_all
 from martflow.operators.ranking import running_total
 from martflow.session import checkpoint
 
-# A report goes on in a further row after about this many characters.
+# A report goes on in a further row with the first section that starts past this many characters.
 PAGE_SIZE = 4_000_000
 
 _TOTALS = f"""{REPORT_MARKER}
@@ -203,18 +203,29 @@ def render(
     """Add each run's report: totals, a summary table and an expandable section per changed model.
 
     ``changed`` are the runs' changed files of any path. The ``body`` is one row, unless it is so
-    long that it goes on in a further ``page``.
+    long that it goes on in a further ``page``. Every page starts with the report's marker. Pages
+    end between sections; only one that exceeds both a page and a comment is cut between its lines.
     """
-    totals = _totals(runs, changed_files=changed, model_files=findings.files, calls=findings.calls)
+    shown = skew_join(findings.calls, findings.files.select(*MODEL_OF_RUN), MODEL_OF_RUN, "semi")
+    totals = _totals(runs, changed_files=changed, model_files=findings.files, calls=shown)
     parts = totals, _file_texts(findings.files, base_url), _call_texts(findings, base_url)
     texts = checkpoint(skew_join(union_all(parts), runs.select("change_id"), "change_id"))
     size = F.length("text") + 1
-    placed = running_total(texts, ["change_id"], _POSITION, size, "end")
-    pages = placed.groupBy("change_id", F.floor((F.col("end") - size) / page_size).alias("at")).agg(
-        F.sort_array(F.collect_list(F.struct("end", "text"))).alias("texts")
+    placed = running_total(texts, ["change_id"], _POSITION, size, "end").select(
+        "change_id",
+        F.expr(f"IF(part = {_PART_SECTIONS}, file_path, '') AS section"),
+        (F.col("end") - size).alias("start"),
+        "text",
+    )
+    whole = F.when(F.sum(size) <= max(page_size, COMMENT_LIMIT) + 2, F.min("start"))
+    sections = placed.groupBy("change_id", "section").agg(whole.alias("section_start"))
+    pages = (
+        skew_join(placed, sections, ["change_id", "section"])
+        .groupBy("change_id", F.expr(f"coalesce(section_start, start) DIV {page_size} AS at"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "text"))).alias("texts"))
     )
     return skew_join(runs, pages, "change_id").select(
         *runs.columns,
         F.expr("int(at + 1) AS page"),
-        F.array_join("texts.text", "\n").alias("body"),
+        F.concat_ws("\n", F.when(F.col("at") > 0, REPORT_MARKER), "texts.text").alias("body"),
     )
