@@ -19,6 +19,7 @@ from martflow.plans import (
     incremental,
     learning,
     lineage,
+    master,
     reports,
     shop,
 )
@@ -40,6 +41,7 @@ _JOB_MODULES = (
     impact_logs,
     artifacts,
     lineage,
+    master,
     reports,
     shop_streams,
     review_streams,
@@ -55,9 +57,26 @@ _OPTIONS = {
     "artifacts": "folder in which projects exchange manifests and catalogs",
     "database": "catalog database in which to name the tables and views",
     "output": "new folder for the whole result as Parquet",
+    "runs": "only these review runs, as comma-separated ids",
+    "pull-requests": "only these pull requests, as comma-separated PROJECT#NUMBER",
 }
 
 
+def _pull_request(text: str) -> tuple[str, int]:
+    name, _, number = text.rpartition("#")
+    return name, int(number)
+
+
+_TYPES = {
+    "runs": lambda text: [int(number) for number in text.split(",")],
+    "pull-requests": lambda text: [_pull_request(name) for name in text.split(",")],
+}
+
+
+def _stores(job: Callable) -> bool:
+    return "target" in inspect.signature(job).parameters
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(50, truncate=60)
 
@@ -70,8 +89,7 @@ def _list_jobs() -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run one job; a streaming job works off the files that have arrived."""
     job = JOBS[args.job]
-    stores = "target" in inspect.signature(job).parameters
-    result = job(spark, args.data, args.target) if stores else job(spark, args.data)
+    result = job(spark, args.data, args.target) if _stores(job) else job(spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -118,22 +136,31 @@ def _deploy(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Take in the projects' artifact folder and rebuild the master manifest, catalog and edges."""
+    """Refresh the master from the artifact folder, and from the exported edges in --data."""
     warehouse = Warehouse(spark, args.target)
     _show(artifacts.publish(read_artifacts(spark, args.artifacts), warehouse))
-    artifacts.merge_published(warehouse)
+    published = artifacts.artifact_store(warehouse).read()
+    master.merge_artifacts(published, warehouse, Sources(spark, args.data) if args.data else None)
     return True
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Store the impact report of every review run."""
-    _show(reports.change_impact_report(spark, args.data, args.target))
+    """Store the impact report of every review run, or of the named ones."""
+    _show(reports.change_impact_report(spark, args.data, args.target, args.runs, args.pull_requests))
     return True
 
 
 def _comment(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Store the impact reports and post each pull request's latest one as comments."""
-    _show(reports.change_impact_comment(spark, args.data, args.target).groupBy("action").count())
+    chosen = args.runs, args.pull_requests
+    actions = reports.change_impact_comment(spark, args.data, args.target, *chosen)
+    _show(actions.groupBy("action").count())
+    return True
+
+
+def _review(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Report and comment on just those pull requests whose newest push has no report yet."""
+    _show(reports.pull_request_review(spark, args.data, args.target))
     return True
 
 
@@ -144,9 +171,10 @@ _COMMANDS = {
     "build": (_build, ["target"], ["data", "database"]),
     "check": (_check, ["target"], ["data"]),
     "deploy": (_deploy, ["csv", "target"], ["artifacts", "database"]),
-    "merge": (_merge, ["artifacts", "target"], []),
-    "report": (_report, ["data", "target"], []),
-    "comment": (_comment, ["data", "target"], []),
+    "merge": (_merge, ["artifacts", "target"], ["data"]),
+    "report": (_report, ["data", "target"], ["runs", "pull-requests"]),
+    "comment": (_comment, ["data", "target"], ["runs", "pull-requests"]),
+    "review": (_review, ["data", "target"], []),
 }
 
 
@@ -163,13 +191,17 @@ def _parser() -> argparse.ArgumentParser:
         if handler is _run:
             command.add_argument("job", choices=JOBS, metavar="JOB")
         for option in (*required, *optional):
-            command.add_argument(f"--{option}", required=option in required, help=_OPTIONS[option])
+            settings = {"type": _TYPES.get(option), "help": _OPTIONS[option]}
+            command.add_argument(f"--{option}", required=option in required, **settings)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "run" and _stores(JOBS[args.job]) and not args.target:
+        parser.error(f"{args.job} stores tables, so it needs --target")
     if args.command == "jobs":
         _list_jobs()
         return 0

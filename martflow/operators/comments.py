@@ -17,6 +17,7 @@ REPORT_MARKER = "<!-- model-change-report -->"
 PART_MARKER = "<!-- model-change-report-part:%s/%s -->"
 
 _SLOT = [*PULL_REQUEST, "slot"]
+_REPORT_ORDER = ["digits", "number", "comment_id"]
 
 
 def queued_reports(comments: DataFrame) -> DataFrame:
@@ -68,6 +69,24 @@ def newest_reports(queued: DataFrame) -> DataFrame:
     )
 
 
+def _report_comments(posted: DataFrame) -> DataFrame:
+    # Part numbers may have any length, so they are ordered as digits and never cast.
+    number = F.regexp_extract("body", PART_MARKER % ("([0-9]+)", "[0-9]+"), 1)
+    return (
+        posted.where("is_report")
+        .select(*PULL_REQUEST, "comment_id", "created_at", number.alias("number"))
+        .withColumn("number", F.expr("IF(number = '', '1', trim(LEADING '0' FROM number))"))
+        .withColumn("digits", F.length("number"))
+    )
+
+
+def posted_reports(posted: DataFrame) -> DataFrame:
+    """Per pull request with a report, its first ``comment_id`` and when it was last reported."""
+    first = F.min_by("comment_id", F.struct(*_REPORT_ORDER)).alias("comment_id")
+    reports = _report_comments(posted).groupBy(*PULL_REQUEST)
+    return reports.agg(first, F.max("created_at").alias("reported_at"))
+
+
 def upsert_actions(parts: DataFrame, posted: DataFrame) -> DataFrame:
     """What to update, create and delete so that each pull request shows just these ``parts``.
 
@@ -75,18 +94,9 @@ def upsert_actions(parts: DataFrame, posted: DataFrame) -> DataFrame:
     they carry and then by id. ``queued_at`` is the new report's time.
     """
     parts = checkpoint(parts.withColumnsRenamed({"part_index": "slot", "created_at": "queued_at"}))
-    # Part numbers may have any length, so they are ordered as digits and never cast.
-    number = F.regexp_extract("body", PART_MARKER % ("([0-9]+)", "[0-9]+"), 1)
-    earlier = (
-        posted.where("is_report")
-        .select(*PULL_REQUEST, "comment_id", number.alias("number"))
-        .withColumn("number", F.expr("IF(number = '', '1', trim(LEADING '0' FROM number))"))
-        .withColumn("digits", F.length("number"))
-    )
+    earlier = _report_comments(posted).drop("created_at")
     earlier = skew_join(earlier, parts.where("slot = 1").select(*PULL_REQUEST), PULL_REQUEST)
-    slots = running_total(
-        earlier, PULL_REQUEST, ["digits", "number", "comment_id"], F.lit(1), "slot"
-    )
+    slots = running_total(earlier, PULL_REQUEST, _REPORT_ORDER, F.lit(1), "slot")
     return slots.join(parts, _SLOT, "full").selectExpr(
         *PULL_REQUEST,
         "int(slot) AS slot",

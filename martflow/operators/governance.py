@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martflow.functions.json_documents import catalog_entries, manifest_entries
 from martflow.functions.node_ids import project_of
 from martflow.operators.artifacts import inspect
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import skew_join, union_all
 from martflow.operators.ranking import running_total
 from martflow.session import checkpoint
 
@@ -94,6 +94,37 @@ def catalog_drift(artifacts: DataFrame) -> DataFrame:
     )
 
 
+def disagreements(
+    manifest: DataFrame, catalog: DataFrame, models: DataFrame, columns: DataFrame
+) -> DataFrame:
+    """Per node, whether the manifest, the catalog and the lineage all know it and its columns.
+
+    ``models`` and ``columns`` are the distinct nodes of the lineage's two graphs.
+    """
+    listed = catalog.selectExpr("unique_id", "column_name", "true AS listed")
+    traced = columns.selectExpr("model_id AS unique_id", "column_name", "true AS traced")
+    facts = [
+        listed.join(traced, ["unique_id", "column_name"], "full"),
+        manifest.selectExpr("unique_id", "resource_type <=> 'model' AS is_model"),
+        models.selectExpr("model_id AS unique_id", "true AS has_lineage"),
+    ]
+    return (
+        union_all(facts)
+        .groupBy("unique_id")
+        .agg(
+            F.expr("count(is_model) > 0 AS in_manifest"),
+            F.expr("count(has_lineage) > 0 AS traceable"),
+            F.expr("count(listed) AS catalog_columns"),
+            F.expr("count(traced) AS lineage_columns"),
+            F.expr("count_if(traced AND listed IS NULL) AS unknown_columns"),
+            F.expr("count_if(listed AND traced IS NULL) AS untraced_columns"),
+            F.expr("any(is_model IS NOT FALSE) AS holds_data"),
+        )
+        .where("holds_data")
+        .drop("holds_data")
+    )
+
+
 def access_violations(edges: DataFrame, manifest: DataFrame) -> DataFrame:
     """The edges that read another project's node although it is not declared public."""
     crossing = edges.withColumns(

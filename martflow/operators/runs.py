@@ -19,16 +19,26 @@ _PROBLEM = """
 _EXIT_CODE = "IF(problem IS NULL, 0, IF(problem = 'manifest_unreadable', 1, 2))"
 
 
-def validate(runs: DataFrame) -> DataFrame:
-    """Add each run's first ``problem``, null if it is accepted, and the matching ``exit_code``."""
+def _judged(runs: DataFrame, readable: Column) -> DataFrame:
     return (
-        runs.withColumn("readable", is_json_object("manifest_json"))
+        runs.withColumn("readable", readable)
         .withColumn("problem", F.expr(_PROBLEM))
         .withColumn("exit_code", F.expr(_EXIT_CODE))
         .drop("readable")
     )
 
 
+def validate(runs: DataFrame) -> DataFrame:
+    """Add each run's first ``problem``, null if it is accepted, and the matching ``exit_code``."""
+    return _judged(runs, is_json_object("manifest_json"))
+
+
+def decoded(runs: DataFrame) -> DataFrame:
+    """Like ``validate``, with each manifest replaced by its ``nodes`` in the same decoding."""
+    runs = runs.withColumn("nodes", manifest_entries("manifest_json", NODE_FIELDS))
+    return _judged(runs, F.isnotnull("nodes")).drop("manifest_json")
+
+
 def accepted(runs: DataFrame) -> DataFrame:
     """The runs without a problem."""
     return validate(runs).where("problem IS NULL").select(*runs.columns)
@@ -46,10 +56,11 @@ def latest_runs(runs: DataFrame, *measures: Column) -> DataFrame:
 
 
 def manifest_nodes(runs: DataFrame) -> DataFrame:
-    """One row per node of each run's manifest, with its ``ordinal`` in the document."""
+    """One row per node of each run's manifest, ``decoded`` or not, with its ``ordinal`` in it."""
+    if "nodes" not in runs.columns:
+        runs = runs.withColumn("nodes", manifest_entries("manifest_json", NODE_FIELDS))
     return (
-        runs.select("change_id", manifest_entries("manifest_json", NODE_FIELDS).alias("nodes"))
-        .selectExpr("change_id", "posexplode(nodes) AS (place, node)")
+        runs.selectExpr("change_id", "posexplode(nodes) AS (place, node)")
         .selectExpr("change_id", "place + 1 AS ordinal", "node.*")
         .select("change_id", "unique_id", "ordinal", *NODE_FIELDS)
     )

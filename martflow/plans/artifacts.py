@@ -36,14 +36,6 @@ def publish(deployed: DataFrame, warehouse: Warehouse) -> DataFrame:
     return current.select("project", "artifact_id", *_NODE_COUNTS, "superseded", "rejected")
 
 
-def merge_published(warehouse: Warehouse) -> None:
-    """Replace the master manifest, catalog and model edges from the artifact store."""
-    current = artifact_store(warehouse).read()
-    warehouse.table(MASTER_MANIFEST).replace(artifacts.master_manifest(current))
-    warehouse.table(MASTER_CATALOG).replace(artifacts.master_catalog(current))
-    warehouse.table("model_edges").replace(artifacts.declared_edges(current))
-
-
 def artifact_publish(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish each project's newest sound documents; a broken deployment displaces nothing."""
     return publish(Sources(spark, data_dir).read("artifacts"), Warehouse(spark, target))

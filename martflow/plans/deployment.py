@@ -90,12 +90,13 @@ def deploy(
 
     Each stage replaces what it wrote before, so a stopped deployment is simply run again.
     """
-    models = project.Build(load_lines(lines, warehouse).get, warehouse).all_models()
+    raw_tables = load_lines(lines, warehouse)
+    models = project.Build(raw_tables.get, warehouse).all_models()
     verdicts = store_verdicts(models, warehouse)
     passed = checks.all_passed(verdicts)
     if passed:
         folder = artifact_folder or f"{warehouse.root}/artifacts"
-        documents = project.manifest(name), project.catalog(models, name)
+        documents = project.manifest(name), project.catalog(raw_tables | models, name)
         write_artifacts(warehouse.spark, folder, name, *documents)
     per_model = verdicts.groupBy("model").agg(
         F.expr("int(count(*)) AS checks"),
@@ -111,12 +112,13 @@ def shop_deploy(spark: SparkSession, data_dir: str, target: str | None = None) -
     return deploy(_delivered_lines(spark, data_dir), Warehouse(spark, target))
 
 
-def quarantined_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Quarantine the raw rows that would fail a check, build from the rest, and account for all."""
-    warehouse = Warehouse(spark, target)
+def clean_build(
+    sources: Sources, warehouse: Warehouse
+) -> tuple[dict[str, tuple[DataFrame, DataFrame]], dict[str, DataFrame]]:
+    """Each raw table's kept and removed rows, and the checked models built from those kept."""
 
     def clean(name: str) -> tuple[DataFrame, DataFrame]:
-        rows = Sources(spark, data_dir).read(name)
+        rows = sources.read(name)
         kept, removed = cleaning.triage(rows, cleaning.REQUIRED_COLUMNS[name])
         return (
             warehouse.table(f"{name}_kept").replace(kept),
@@ -124,10 +126,16 @@ def quarantined_build(spark: SparkSession, data_dir: str, target: str | None = N
         )
 
     steps = [partial(clean, name) for name in RAW_TABLES]
-    cleaned = dict(zip(RAW_TABLES, side_by_side(spark, *steps)))
+    cleaned = dict(zip(RAW_TABLES, side_by_side(sources.spark, *steps)))
     models = project.Build(lambda name: cleaned[name][0], warehouse).all_models()
     if not checks.all_passed(store_verdicts(models, warehouse)):
         raise RuntimeError(f"checks fail on the cleaned tables; see {warehouse.root}/{VERDICTS}")
+    return cleaned, models
+
+
+def quarantined_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Quarantine the raw rows that would fail a check, build from the rest, and account for all."""
+    cleaned, models = clean_build(Sources(spark, data_dir), Warehouse(spark, target))
     tallies = union_all(
         cleaning.tally(*cleaned[name]).selectExpr(f"'{name}' table_name", f"'{model}' model", "*")
         for name, model in _MONEY_MODELS.items()

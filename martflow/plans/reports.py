@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.operators import change_impact, changes, comments, rendering, runs
+from martflow.operators import change_impact, changes, comments, rendering, runs, sql_lineage
 from martflow.operators.change_impact import Review
 from martflow.operators.changes import FILE_KEY
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import fan_out_join, only_keys, skew_join
 from martflow.plans import changes as change_plans
 from martflow.plans.impact_logs import logged_reports
 from martflow.plans.lineage import column_graph, model_graph
+from martflow.plans.master import Master
 from martflow.session import checkpoint, side_by_side
 from martflow.sources.tables import Sources
 from martflow.sources.warehouse import StoredTable, Warehouse
 
+# Pull requests named by project and number.
+PullRequests = Sequence[tuple[str, int]] | None
+
+_FILE_TABLES = ("file_snapshots", "file_diffs")
+
 
 class ReportStore:
     """The stored impact reports. Processing a run again replaces all its rows in every table.
@@ -49,22 +56,50 @@ class ReportStore:
     def affected(self) -> DataFrame:
         """Per run and request, each model or column that it reaches, with its depth."""
         requests = self.requests.read().drop("file_path", "model_name", "success")
-        return skew_join(requests, self.traces.read(), [*change_impact.TRACE, "traced_in"])
+        return fan_out_join(requests, self.traces.read(), [*change_impact.TRACE, "traced_in"])
+
+
+def _chosen_runs(
+    sources: Sources, change_ids: Sequence[int] | None, pull_requests: PullRequests = None
+) -> DataFrame:
+    """The named runs and all runs of the named pull requests, decoded; every run by default."""
+    rows = sources.read("change_runs")
+    if change_ids is not None or pull_requests is not None:
+        named = F.col("change_id").isin(list(change_ids or ()))
+        for project, number in pull_requests or ():
+            named |= (F.col("project") == project) & (F.col("pr_number") == number)
+        rows = rows.where(named)
+    return checkpoint(runs.decoded(rows))
 
 
-def _analyse(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Every run's verdict, and the accepted runs' changed models and trace requests."""
-    verdicts = checkpoint(change_plans.run_validation(spark, data_dir))
-    accepted = verdicts.where("problem IS NULL").select("change_id")
-    analyses = checkpoint(skew_join(change_plans.analyses(spark, data_dir), accepted, "change_id"))
-    model_edges = Sources(spark, data_dir).read("model_edges")
-    requests = change_impact.mark_traceable(changes.impact_requests(analyses), model_edges)
-    return verdicts, analyses, checkpoint(requests)
+def _last_pushes(decoded: DataFrame) -> DataFrame:
+    """Of decoded runs, each pull request's latest accepted one."""
+    latest = runs.latest_runs(decoded.where("problem IS NULL")).select("change_id")
+    return checkpoint(decoded.join(latest, "change_id", "left_semi"))
+
+
+def _review(
+    sources: Sources, decoded: DataFrame, master: Master | None, warehouse: Warehouse
+) -> Review:
+    """Analyse, trace and store the ``decoded`` runs. Only their files are read.
+
+    Traces follow the ``master``, or without one the edges among the sources.
+    """
+    spark = sources.spark
 
+    def analyse() -> tuple[DataFrame, DataFrame]:
+        accepted = decoded.where("problem IS NULL")
+        files = map(only_keys(accepted, "change_id"), map(sources.read, _FILE_TABLES))
+        analyses = checkpoint(changes.analyse(*files, runs.manifest_nodes(accepted)))
+        edges = master.model_edges if master else sources.read("model_edges")
+        requests = change_impact.mark_traceable(changes.impact_requests(analyses), edges)
+        return analyses, checkpoint(requests)
 
-def _review(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Review:
-    (verdicts, analyses, requests), models, columns = side_by_side(
-        spark, *(partial(step, spark, data_dir) for step in (_analyse, model_graph, column_graph))
+    (analyses, requests), models, columns = side_by_side(
+        spark,
+        analyse,
+        master.models if master else partial(model_graph, spark, sources.folder),
+        master.columns if master else partial(column_graph, spark, sources.folder),
     )
     by_model, by_column = side_by_side(
         spark,
@@ -73,19 +108,53 @@ def _review(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Review:
     )
     traces = checkpoint(by_model.unionByName(by_column))
     summaries = checkpoint(change_impact.summarize_files(analyses, requests, traces))
+    verdicts = decoded.select("change_id", "problem", "exit_code")
     review = Review(verdicts, analyses, requests, traces, summaries)
     ReportStore(warehouse).save(review)
     return review
 
 
 def change_impact_report(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    change_ids: Sequence[int] | None = None,
+    pull_requests: PullRequests = None,
 ) -> DataFrame:
-    """Validate, classify and trace every run, store the reports, and summarise each changed model.
+    """Validate, classify and trace runs, store the reports, and summarise each changed model.
 
-    Refused runs and requests for models that the lineage lacks are recorded and stop nothing.
+    It takes all runs unless some, or some pull requests, are named, and follows the master in
+    ``target`` if there is one. Refused runs and requests for models that the lineage lacks are
+    recorded and stop nothing.
     """
-    return _review(spark, data_dir, Warehouse(spark, target)).summaries
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, target)
+    chosen = _chosen_runs(sources, change_ids, pull_requests)
+    return _review(sources, chosen, Master.stored(warehouse), warehouse).summaries
+
+
+def proposed_column_impact(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    change_ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """Trace changed columns over the deployed lineage and over that of each run's proposed SQL.
+
+    A column with only a ``proposed_depth`` gains the dependency, and one with only a
+    ``deployed_depth`` loses it. The master in ``target`` is read, and built if there is none.
+    """
+    sources = Sources(spark, data_dir)
+    accepted = _chosen_runs(sources, change_ids).where("problem IS NULL")
+    snapshots, diffs = map(only_keys(accepted, "change_id"), map(sources.read, _FILE_TABLES))
+    nodes, warehouse = runs.manifest_nodes(accepted), Warehouse(spark, target)
+    asked = changes.impact_requests(changes.analyse(snapshots, diffs, nodes))
+    requests, master = side_by_side(
+        spark,
+        lambda: checkpoint(asked.where("mode = 'columns'")),
+        lambda: Master.stored(warehouse) or Master.refresh_from(sources, warehouse),
+    )
+    derived = sql_lineage.column_lineage(snapshots, accepted, nodes, master.catalog)
+    return sql_lineage.proposed_impact(requests, master.column_edges, derived)
 
 
 def run_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -149,17 +218,33 @@ def comment_store(warehouse: Warehouse) -> StoredTable:
 def _post(parts: DataFrame, source: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Put the parts of new reports in place of their pull requests' earlier report comments.
 
-    The stored table starts from the ``source``'s posted comments. From then on it is the record
-    that actions are worked out from, so posting again only rewrites the same bodies.
+    The stored table is the record that actions are worked out from, so posting again only rewrites
+    the same bodies. It first takes in the ``source``'s posted comments that it has not seen. The
+    ids of deleted comments are remembered, so that an older export cannot bring them back.
     """
-    store = comment_store(warehouse)
-    posted = store.read() if store.exists() else store.replace(comments.posted_comments(source))
+    store, gone = comment_store(warehouse), warehouse.table("deleted_comments", keys=["comment_id"])
+    unseen = comments.posted_comments(source)
+    for table in filter(StoredTable.exists, (store, gone)):
+        unseen = unseen.join(table.read(), "comment_id", "left_anti")
+    store.merge(unseen)
+    posted = store.read()
     actions = checkpoint(comments.upsert_actions(parts, posted))
     deleted = actions.where("action = 'delete'")
+    gone.merge(deleted.select("comment_id"))
     store.merge(comments.written_comments(actions, posted), retired=deleted)
     return actions.drop("queued_at")
 
 
+def _comment(sources: Sources, pushes: DataFrame, review: Review, warehouse: Warehouse) -> DataFrame:
+    """Render the reviewed ``pushes``, one per pull request, post them and return the actions."""
+    pages = rendering.render(
+        pushes.selectExpr(*runs.PULL_REQUEST, "started_at AS created_at", "change_id"),
+        changes.changed_files(only_keys(pushes, "change_id")(sources.read("file_snapshots"))),
+        rendering.traced_findings(review, pushes),
+    )
+    return _post(comments.split_pages(pages), sources.read("review_comments"), warehouse)
+
+
 def report_comment_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -170,22 +255,50 @@ def report_comment_upsert(
 
 
 def change_impact_comment(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    change_ids: Sequence[int] | None = None,
+    pull_requests: PullRequests = None,
 ) -> DataFrame:
     """Go from snapshots to comments: trace, store, render and post each pull request's last push.
 
-    Returns the actions taken on the stored comments.
+    Runs are chosen and traced as in ``change_impact_report``, and other pull requests are left
+    alone. Returns the actions taken on the stored comments.
     """
     sources, warehouse = Sources(spark, data_dir), Warehouse(spark, target)
-    review = _review(spark, data_dir, warehouse)
-    judged = sources.read("change_runs").join(review.verdicts, "change_id")
-    latest = checkpoint(runs.latest_runs(judged.where("problem IS NULL")))
-    pages = rendering.render(
-        latest.withColumnRenamed("started_at", "created_at"),
-        change_plans.changed_files(spark, data_dir),
-        rendering.traced_findings(review, latest),
+    chosen = _chosen_runs(sources, change_ids, pull_requests)
+    review = _review(sources, chosen, Master.stored(warehouse), warehouse)
+    return _comment(sources, _last_pushes(chosen.drop("nodes")), review, warehouse)
+
+
+def pull_request_review(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Review and comment on each pull request whose newest push has no posted report yet.
+
+    Pushes are traced over the master in ``target``, which is built if there is none. The result has
+    each of them with the comment that it overwrites and with every model that it reaches.
+    """
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, target)
+
+    def due_pushes() -> DataFrame:
+        reported = comments.posted_reports(comments.posted_comments(sources.read("review_comments")))
+        pushes = sources.read("change_runs")
+        times = pushes.select("change_id", *runs.PULL_REQUEST, "started_at")
+        unreported = checkpoint(
+            skew_join(times, reported, runs.PULL_REQUEST, "left")
+            .where("reported_at IS NULL OR reported_at < started_at")
+            .select("change_id", "comment_id")
+        )
+        candidates = runs.decoded(only_keys(unreported, "change_id")(pushes))
+        return _last_pushes(checkpoint(candidates.join(unreported, "change_id")))
+
+    due, master = side_by_side(
+        spark, due_pushes, lambda: Master.stored(warehouse) or Master.refresh_from(sources, warehouse)
     )
-    return _post(comments.split_pages(pages), sources.read("review_comments"), warehouse)
+    review = _review(sources, due, master, warehouse)
+    _comment(sources, due, review, warehouse)
+    listed = due.select(*runs.PULL_REQUEST, "change_id", "comment_id")
+    return change_impact.reached_models(listed, review, master.manifest)
 
 
 JOBS = (
@@ -197,4 +310,6 @@ JOBS = (
     report_comment_split,
     report_comment_upsert,
     change_impact_comment,
+    pull_request_review,
+    proposed_column_impact,
 )

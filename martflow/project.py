@@ -12,6 +12,7 @@ from martflow.operators import marts, public, staging
 from martflow.operators.checks import NOT_NULL, UNIQUE, Check
 from martflow.operators.joins import union_all
 from martflow.session import side_by_side
+from martflow.sources.schemas import RAW_TABLES
 from martflow.sources.warehouse import Warehouse
 
 PROJECT_NAME = "shop"
@@ -162,12 +163,13 @@ def node_id(name: str, project: str = PROJECT_NAME) -> str:
 
 
 def manifest(project: str = PROJECT_NAME) -> dict:
-    """The models and checks as a manifest document, which other projects merge with theirs."""
+    """The sources, models and checks as a manifest, which other projects merge with theirs."""
+    sources = {node_id(n, project): {"resource_type": "source", "name": n} for n in RAW_TABLES}
     models = {
         node_id(model.name, project): {
             "resource_type": "model",
             "name": model.name,
-            "original_file_path": f"{model.transform.__module__.replace('.', '/')}.py",
+            "original_file_path": f"models/{model.layer}/{model.name}.sql",
             "access": "public" if model.layer == PUBLIC and model.name in _KEYS else "protected",
             "materialized": model.materialized,
             "depends_on": {"nodes": [node_id(parent, project) for parent in model.reads]},
@@ -184,11 +186,11 @@ def manifest(project: str = PROJECT_NAME) -> dict:
         }
         for model, column, kind in CHECKS
     }
-    return {"metadata": {"project_name": project}, "nodes": {**models, **tests}}
+    return {"metadata": {"project_name": project}, "nodes": {**sources, **models, **tests}}
 
 
 def catalog(models: Mapping[str, DataFrame], project: str = PROJECT_NAME) -> dict:
-    """The columns and types of built models as a catalog document."""
+    """The columns and types of built models and raw tables as a catalog document."""
     nodes = {
         node_id(name, project): {
             "columns": {

@@ -1,8 +1,14 @@
-"""The folder in which projects exchange artifacts: ``<project>/manifest.json`` and its catalog."""
+"""The folder in which projects exchange artifacts.
+
+Each deployment is a new folder ``<project>/release-<id>`` with ``manifest.json``, ``catalog.json``
+and, written last, ``complete.json``. A pair that another tool has put straight into ``<project>``
+is read as well.
+"""
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,22 +19,29 @@ from martflow.sources.files import write_text
 def write_artifacts(
     spark: SparkSession, folder: str, project: str, manifest: dict, catalog: dict
 ) -> None:
-    """Put one project's manifest and catalog into the folder."""
-    for name, document in (("manifest", manifest), ("catalog", catalog)):
-        write_text(spark, f"{folder}/{project}/{name}.json", json.dumps(document, indent=2))
+    """Publish one project's manifest and catalog together; a stop leaves the earlier pair."""
+    release = f"{folder}/{project}/release-{uuid.uuid4().hex}"
+    for name, document in (("manifest", manifest), ("catalog", catalog), ("complete", {})):
+        write_text(spark, f"{release}/{name}.json", json.dumps(document, indent=2))
 
 
 def read_artifacts(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder as an ``artifacts`` table with one row per project, dated by its newer file."""
-    files = spark.read.load(
-        folder, "binaryFile", pathGlobFilter="{manifest,catalog}.json", recursiveFileLookup=True
-    )
+    """The folder as an ``artifacts`` table: one row per complete pair, dated by its newest file."""
+    names = "{manifest,catalog,complete}.json"
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=names, recursiveFileLookup=True)
+    place = "([^/]+)(/release-[0-9a-f]{32})?/[^/]+$"
     return (
-        files.groupBy(F.expr("split_part(path, '/', -2) AS project"))
+        files.groupBy(
+            F.regexp_extract("path", place, 1).alias("project"),
+            F.regexp_extract("path", place, 2).alias("release"),
+        )
         .agg(
             F.expr("CAST(max(modificationTime) AS TIMESTAMP_NTZ) AS published_at"),
             F.expr("max(string(content)) FILTER (WHERE path LIKE '%/manifest.json') manifest_json"),
             F.expr("max(string(content)) FILTER (WHERE path LIKE '%/catalog.json') catalog_json"),
+            F.expr("any(path LIKE '%/complete.json') AS complete"),
         )
+        .where("complete OR release = ''")
+        .drop("complete", "release")
         .selectExpr("xxhash64(project, manifest_json, catalog_json) AS artifact_id", "*")
     )

@@ -52,14 +52,18 @@ def report_comment_split(folder):
         yield from ((report.comment_id, n, len(bodies), b) for n, b in enumerate(bodies, start=1))
 
 
-def report_comment_upsert(folder):
+def old_comments(folder) -> dict:
     def position(comment) -> tuple:
         numbers = re.findall(r"<!-- model-change-report-part:([0-9]+)/[0-9]+ -->", comment.body)
         return int([*numbers, 1][0]), comment.comment_id
 
     rows = read_table(folder, "review_comments")
     posted = [row for row in rows if row.status == "posted" and MARKER in (row.body or "")]
-    earlier = grouped(sorted(posted, key=position), lambda row: row[1:3])
+    return grouped(sorted(posted, key=position), lambda row: row[1:3])
+
+
+def report_comment_upsert(folder):
+    earlier = old_comments(folder)
     for key, reports in grouped(_queued(folder), lambda row: row[1:3]).items():
         newest = max(reports, key=lambda row: (row.created_at, row.comment_id))
         for slot, (old, body) in enumerate(zip_longest(earlier[key], parts(newest.body)), start=1):

@@ -190,7 +190,8 @@ def _tool_output(rng: Random) -> str | None:
 
     lists = ["impacted_models", "downstream_models", "models", "downstream_nodes", "columns"]
     members = [("affected_items", [entry() for _ in range(rng.randrange(8))]) for _ in range(3)]
-    members += [(key, [name(), record(0)]) for key in rng.sample([*lists, "impacted_columns"], 2)]
+    lists += ["impacted_columns", "downstream_columns"]
+    members += [(key, [name(), record(0)]) for key in rng.sample(lists, 2)]
     members += [("tree", [record(2)]), ("models", NODES), ("affected_items", {"model": "m"})]
     text = _object((key, json.dumps(value)) for key, value in rng.sample(members, rng.randrange(4)))
     array = json.dumps([record(1), record(0)])

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from martflow.plans import artifacts, changes, impact_logs, reports
+from martflow.plans import artifacts, changes, impact_logs, lineage, master, reports
 from martflow.streaming import reviews as review_streams
 from tests.brute_force import artifacts as plain_artifacts
 from tests.brute_force import changes as plain_changes
 from tests.brute_force import comments as plain_comments
 from tests.brute_force import impact_logs as plain_logs
+from tests.brute_force import reviews as plain_reviews
 from tests.helpers import assert_rows
 
 PLAIN_VERSIONS = {
@@ -38,6 +39,8 @@ PLAIN_VERSIONS = {
     artifacts.check_coverage: plain_artifacts.check_coverage,
     artifacts.unused_columns: plain_artifacts.unused_columns,
     reports.change_impact_report: plain_changes.change_impact_report,
+    master.master_refresh: plain_reviews.master_refresh,
+    reports.pull_request_review: plain_reviews.pull_request_review,
     reports.run_summary: plain_changes.run_summary,
     reports.breaking_changes: plain_changes.breaking_changes,
     reports.change_rebuild_plan: plain_changes.change_rebuild_plan,
@@ -52,3 +55,9 @@ PLAIN_VERSIONS = {
 @pytest.mark.parametrize("job", PLAIN_VERSIONS)
 def test_job_returns_the_rows_of_its_plain_version(spark, data_dir, job):
     assert_rows(job(spark, data_dir), PLAIN_VERSIONS[job](data_dir))
+
+
+def test_proposed_impact_equals_a_search_of_each_runs_own_graph(spark, data_dir):
+    derived = lineage.column_lineage_from_sql(spark, data_dir).collect()
+    wanted = plain_reviews.proposed_column_impact(data_dir, derived)
+    assert_rows(reports.proposed_column_impact(spark, data_dir), wanted)

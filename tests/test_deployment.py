@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martflow import cli
 from martflow.operators import csv_records, lineage
 from martflow.plans import deployment, deployment_sql
+from martflow.plans.master import Master
 from martflow.sources.csv_folder import folder_lines, read_seed
 from martflow.sources.schemas import SCHEMAS
 from martflow.sources.warehouse import Warehouse
@@ -88,26 +89,24 @@ def test_a_seed_is_read_with_declared_or_inferred_types(spark, csv_folder):
 def test_a_clean_deployment_is_published_and_can_be_merged(spark, command, csv_folder, tmp_path):
     exchange = tmp_path / "exchange"
     assert command("deploy", "--csv", csv_folder, "--artifacts", exchange) == 0
-    manifest = json.loads((exchange / "shop" / "manifest.json").read_text())
+    manifest = json.loads(next(exchange.glob("shop/*/manifest.json")).read_text())
     assert manifest["nodes"]["model.shop.orders"]["depends_on"]["nodes"] == [
         "model.shop.stg_orders",
         "model.shop.stg_payments",
     ]
     assert command("merge", "--artifacts", exchange) == 0
-    warehouse = Warehouse(spark, tmp_path / "target")
-    assert_rows(
-        warehouse.read("master_manifest").groupBy("resource_type", "access").count(),
-        [("model", "public", 4), ("model", "protected", 9), ("test", None, 25)],
-    )
-    columns = warehouse.read("master_catalog").where("unique_id = 'model.shop.stg_customers'")
+    master = Master.stored(Warehouse(spark, tmp_path / "target"))
+    kinds = [("model", "public", 4), ("model", "protected", 9), ("test", None, 25)]
+    counts = master.manifest.groupBy("resource_type", "access").count()
+    assert_rows(counts, [*kinds, ("source", None, 3)])
+    columns = master.catalog.where("unique_id = 'model.shop.stg_customers'")
     assert_rows(
         columns.select("ordinal", "column_name", "data_type"),
         [(1, "customer_id", "BIGINT"), (2, "first_name", "STRING"), (3, "last_name", "STRING")],
     )
-    edges = warehouse.read("model_edges")
-    assert edges.count() == 15
+    assert master.model_edges.count() == 15
     origin = spark.sql("SELECT 'model.shop.stg_payments' AS unique_id")
-    reached = lineage.downstream_models(origin, lineage.model_graph(edges))
+    reached = lineage.downstream_models(origin, master.models())
     assert_rows(reached.groupBy("depth").count(), [(1, 1), (2, 4), (3, 3), (4, 1), (5, 1)])
 
 
@@ -151,3 +150,9 @@ def test_any_job_runs_from_the_command_line(spark, command, made_up_dir, tmp_pat
     assert set(reasons) == {"header", "shape", "value"}
     assert cli.main(["jobs"]) == 0
     assert "csv_rejects: List each delivered line" in capsys.readouterr().out
+
+
+def test_a_job_that_stores_needs_a_target(made_up_dir, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["run", "stream_orders_mart", "--data", made_up_dir])
+    assert "needs --target" in capsys.readouterr().err

@@ -138,6 +138,8 @@ def test_every_accepted_run_gets_a_row_and_a_section_per_changed_model(spark, da
         table = ["| {} | {} | {} | {} | {} |".format(f[1], types[f[:2]], *f[4:]) for f in files]
         assert report.body.startswith(MARKER) and "\n".join(table) in report.body
         assert report.body.count("<details>") == report.body.count("</details>") == len(files)
+        traces = sum({file[2]: file[3] for file in files}.values())
+        assert f"- Impact traces: {traces}\n" in report.body
 
 
 def test_the_pages_of_a_long_report_add_up_to_the_whole(spark, made_up_dir):
@@ -149,8 +151,12 @@ def test_the_pages_of_a_long_report_add_up_to_the_whole(spark, made_up_dir):
     pages = rendering.render(accepted, changed, findings, page_size=200).collect()
     by_run = grouped(sorted(pages), lambda page: page.change_id)
     assert len(pages) > len(by_run)
+    for page in pages:
+        assert page.body.startswith(MARKER)
+        assert page.body.count("<details>") == page.body.count("</details>")
     for whole in reports.report_comment_render(spark, made_up_dir).collect():
-        assert "\n".join(page.body for page in by_run[whole.change_id]) == whole.body
+        bodies = (page.body.removeprefix(MARKER) for page in by_run[whole.change_id])
+        assert MARKER + "".join(bodies) == whole.body
 
 
 def test_comments_are_numbered_through_all_pages_of_a_report(spark):
@@ -212,6 +218,21 @@ def test_posting_again_or_after_a_stop_leaves_the_same_comments(spark, made_up_d
     assert_rows(store.read(), stored)
 
 
+def test_later_posts_are_updated_and_deleted_ones_stay_deleted(spark, tmp_path):
+    def upsert(name: str, *rows):
+        folder = write_tables(tmp_path / name, review_comments=rows)
+        actions = reports.report_comment_upsert(spark, folder, tmp_path / "target")
+        return actions.select("action", "comment_id").collect()
+
+    def comment(number: int, pull_request: int, status: str) -> tuple:
+        return number, "shop", pull_request, status, NOON, MARKER
+
+    first = comment(1, 7, "posted"), comment(2, 7, "posted"), comment(3, 7, "queued")
+    assert_rows(upsert("first", *first), [("update", 1), ("delete", 2)])
+    later = comment(4, 8, "posted"), comment(5, 8, "queued")
+    assert_rows(upsert("second", *first, *later), [("update", 1), ("update", 4)])
+
+
 def test_publishing_replaces_only_older_artifacts_of_the_same_project(spark, tmp_path):
     def publish(name: str, *deployed) -> None:
         rows = [(number, project, at, text, text) for number, project, at, text in deployed]
@@ -246,8 +267,9 @@ def proposed_code(tmp_path):
 
 
 def test_column_lineage_follows_the_proposed_code(spark, proposed_code):
+    derived = lineage.column_lineage_from_sql(spark, proposed_code)
     assert_rows(
-        lineage.column_lineage_from_sql(spark, proposed_code).drop("change_id", "file_path"),
+        derived.drop("change_id", "file_path", "problem"),
         [
             ("source.shop.raw.pay", "id", PAY, "id", False),
             ("source.shop.raw.pay", "cents", PAY, "amount", False),
@@ -261,6 +283,35 @@ def test_column_lineage_follows_the_proposed_code(spark, proposed_code):
     )
 
 
+def test_head_sql_replaces_deployed_columns_through_every_star(spark, tmp_path):
+    heads = {
+        "a": "select id, 1 as added from {{ source('raw', 't') }}",
+        "b": "select * from {{ ref('a') }}",
+        "c": "select * except (id) from {{ ref('b') }}",
+        "d": "select * from {{ ref('c') }}",
+        "e": "select gone, {{ made_up_macro() }} as m from {{ ref('a') }}",
+        "f": "select * from {{ ref('missing') }}",
+        "g": "select 1 as one",
+        "h": None,
+    }
+    manifest = _nodes({f"model.shop.{name}": _model(name) for name in heads})
+    catalog = _nodes({f"model.shop.{name}": {"columns": {"id": {}, "gone": {}}} for name in "ab"})
+    folder = write_tables(
+        tmp_path,
+        change_runs=[(*_run(1)[:-1], manifest)],
+        file_snapshots=[(1, "head", f"models/{n}.sql", "100644", heads[n]) for n in heads],
+        artifacts=[(1, "shop", NOON, manifest, catalog)],
+    )
+    found = [
+        (row.child_id[-1], row.child_column, row.problem or row.parent_id[-1], row.confirmed)
+        for row in lineage.column_lineage_from_sql(spark, folder).collect()
+    ]
+    edges = [("a", "id", "t", False), ("b", "id", "a", True), ("e", "gone", "a", False)]
+    edges += [(child, "added", parent, True) for parent, child in ("ab", "bc", "cd")]
+    problems = [("e", "m", "macro"), ("f", "*", "unknown_input"), ("g", "*", "no_inputs")]
+    assert_rows(found, [*edges, *((*row, False) for row in [*problems, ("h", "*", "no_select")])])
+
+
 def test_lineage_of_unchanged_models_agrees_with_the_exported_edges(spark, sample_dir):
     changed = {file.key for file in plain_changes.files(sample_dir)}
     edges = {row[1:] for row in read_table(sample_dir, "column_edges") if None not in row}
