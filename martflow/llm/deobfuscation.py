@@ -159,11 +159,27 @@ def _viterbi(cells: bytes, costs: bytes) -> bytes:
     return np.array(codes[::-1], np.uint32).tobytes()
 
 
+def _stretches(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges of the lattice that have more than one path, with the context that they need.
+
+    All paths meet again at a sure word end, or after three letters with one reading.
+    """
+
+    def in_word(positions: np.ndarray) -> np.ndarray:
+        return (cells[positions] > _CODE_MASK) | (_SYMBOLS.take(cells[positions], mode="clip") > 0)
+
+    starts, ends = runs(cells > _CODE_MASK)
+    lasts = ends - 1
+    for _ in range(ORDER - 1):
+        starts, lasts = starts - in_word(starts - 1), lasts + in_word(lasts)
+    starts, lasts = united(starts, lasts)
+    return starts, lasts + 1
+
+
 def restore(texts: Sequence[bytes], costs: bytes, cache: dict[bytes, bytes]) -> Texts:
     """The likeliest lower-case originals of ``texts``, as code points.
 
-    All paths meet again after three cells with one reading, so the lattice falls into stretches
-    that are decoded apart. Short ones recur, and their results are kept in ``cache``.
+    The lattice's stretches are decoded apart. Short ones recur, and ``cache`` keeps their results.
     """
 
     def decoded(stretch: bytes) -> bytes:
@@ -176,12 +192,12 @@ def restore(texts: Sequence[bytes], costs: bytes, cache: dict[bytes, bytes]) ->
 
     units, offsets = Texts.of_characters(texts, lower=True)
     cells = _lattice(units, costs)
-    unsure = np.flatnonzero(cells > _CODE_MASK)
-    starts, ends = united(np.maximum(unsure - ORDER + 1, 0), np.minimum(unsure + ORDER, len(cells)))
+    starts, ends = _stretches(cells)
     packed, width = cells.tobytes(), cells.itemsize
     stretches = [packed[a:b] for a, b in zip((starts * width).tolist(), (ends * width).tolist())]
     results = b"".join([cache.get(stretch) or decoded(stretch) for stretch in stretches])
-    cells[ranges(starts, ends)] = np.frombuffer(results, np.uint32)
+    unsure = ranges(starts, ends)
+    cells[unsure] = np.frombuffer(results, np.uint32)
     dropped = unsure[cells[unsure] == _DROPPED]
     return Texts(np.delete(cells, dropped), offsets - np.searchsorted(dropped, offsets))
 

@@ -75,6 +75,15 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
         assert cost(chosen) == min(map(cost, itertools.product(*(r.items() for r in readings))))
 
 
+def test_decoding_by_stretches_equals_decoding_the_whole_lattice(model):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("idotsalé  .10$!*-\n", k=60)).encode() for _ in range(300)]
+    cells = deobfuscation._lattice(Texts.of_characters(texts).units, model.costs)
+    whole = np.frombuffer(deobfuscation._viterbi(cells.tobytes(), model.costs), np.uint32)
+    restored = deobfuscation.restore(texts, model.costs, {})
+    assert restored.units.tolist() == whole[whole != deobfuscation._DROPPED].tolist()
+
+
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     toxic = [_with_words(2000 + n, 90, [word] * 2) for n, word in enumerate(DISGUISES)]
     toxic.append(prose(2100, 50_000) + " 1d10t l053r stupid")
