@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -20,6 +20,8 @@ from martflow.llm.arrays import offsets_of, slices
 SLICE_BYTES = 1 << 18
 # Every row counts for this much more than its text, which also bounds the rows of a slice.
 _ROW_BYTES = 64
+# Spark's default is 64 MB, of which the JVM and the Python worker each hold several copies.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 OTHER, SPACE, DIGIT, LOWER, UPPER = range(5)
 
@@ -80,11 +82,19 @@ def lists(counts: np.ndarray, values) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
 
+def _keep_batches_small() -> None:
+    """Bound the session's Arrow batches, unless it has a bound of its own."""
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_SETTING, None) is None:
+        conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def per_text(function: Callable, return_type: str, *more: Column) -> Column:
     """``function(texts, *more)`` on slices of the ``text`` column, which it gets as bytes.
 
     It returns one value per text, or for a struct a dictionary of such values by field.
     """
+    _keep_batches_small()
     spark_type = DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -121,6 +131,7 @@ def histogram(values: DataFrame, bins_of: Callable, size: int) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"bin": seen, "count": counts[seen]})
 
+    _keep_batches_small()
     totals = values.mapInArrow(count, "bin long, count long").groupBy("bin").sum("count").toArrow()
     counts = np.zeros(size, np.int64)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
