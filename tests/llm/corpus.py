@@ -59,7 +59,7 @@ def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
 
 def documents(spark: SparkSession, rows) -> DataFrame:
     """Documents from tuples of id, text and optionally source."""
-    full = [(i, text, None, *(source or [None]), text and len(text) or 0) for i, text, *source in rows]
+    full = [(i, text, None, *(source or [None]), len(text or "")) for i, text, *source in rows]
     return frame(spark, full, DOCUMENTS)
 
 

@@ -16,7 +16,7 @@ from tests.helpers import assert_rows, final_plan
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
 
 TURNS = "conv_id long, turn long, role string, text string"
-BRACKETED = chat.Template(opener="<|start|>", separator="|\n", closer="<|end|>", escape="^", titles={})
+BRACKETED = chat.Template("<|start|>", "|\n", "<|end|>", escape="^", titles={})
 
 _BITS = ["### ", "#", "Assistant", ": ", ":", "</turn>", "<", "/turn>", "\\", "\n", " ", "é😀", "$1"]
 _BITS += ["<|start|>", "<|end|>", "|", "^"]

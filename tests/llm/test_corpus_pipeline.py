@@ -25,12 +25,14 @@ def _write(spark, folder, rows, labels, items) -> str:
 @pytest.fixture(scope="module")
 def stages(spark, tmp_path_factory) -> list[list]:
     """The input and each stage's rows, from a run that was stopped once and resumed."""
-    folder, original, question = tmp_path_factory.mktemp("corpus"), prose(300, 3_000), prose(999, 40)
+    folder = tmp_path_factory.mktemp("corpus")
+    target, original, question = f"{folder}/out", prose(300, 3_000), prose(999, 40)
     rows = [(n, prose(n, 70) + " idiot loser" * (n in TOXIC), "aabc"[n % 4]) for n in range(240)]
     rows += [(300, original, "a"), (301, original, "b"), (302, f"{original} more", "c")]
-    rows += [(LEAK, f"{prose(303, 50)} {question}", "a"), (304, f"{prose(304, 70)} 1d10t l053r", "a")]
+    rows += [(LEAK, f"{prose(303, 50)} {question}", "a")]
+    rows += [(304, f"{prose(304, 70)} 1d10t l053r", "a")]
     labels = [(n, int(n in TOXIC)) for n in range(200)]
-    data, target = _write(spark, folder, rows + odd_rows(400), labels, [(1, question)]), f"{folder}/out"
+    data = _write(spark, folder, rows + odd_rows(400), labels, [(1, question)])
     with stop_at_write("decontamination", 1):
         corpus_pipeline.run(spark, data, target)
     corpus_pipeline.run(spark, data, target)

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from martflow.llm import decontamination, jobs, jobs_sql
-from tests.helpers import assert_rows, final_plan, run_sql
+from tests.helpers import assert_matches_sql, assert_rows, final_plan
 from tests.llm.corpus import documents, frame, odd_rows, prose, with_clashes
 
 ITEMS = "item_id long, text string"
@@ -42,7 +42,8 @@ def _rows() -> list[tuple]:
 
 @pytest.mark.parametrize("max_bytes", [decontamination.MAX_BROADCAST_BYTES, 150])
 def test_hits_are_exact_in_one_broadcast_or_several(spark, max_bytes):
-    docs, items = with_clashes(documents(spark, _rows())), with_clashes(frame(spark, BENCHMARK, ITEMS))
+    docs = with_clashes(documents(spark, _rows()))
+    items = with_clashes(frame(spark, BENCHMARK, ITEMS))
     found = decontamination.with_contamination(docs, items, max_broadcast_bytes=max_bytes)
     found = found.select("doc_id", "n_words", "n_hit", "items", "contaminated")
     assert_rows(found, [_plain_result(*row) for row in _rows()])
@@ -79,8 +80,6 @@ def test_empty_tables(spark):
 
 
 def test_the_sample_matches_sql(spark, sample_dir):
-    views = (f"CREATE VIEW {t} AS FROM '{sample_dir}/{t}.parquet';" for t in ("documents", "benchmark"))
-    columns, rows = run_sql(sample_dir, "".join(views) + jobs_sql.BENCHMARK_OVERLAP)
     result = jobs.benchmark_overlap(spark, sample_dir)
-    assert result.columns == columns and any(row[-1] for row in rows)
-    assert_rows(result, rows)
+    assert_matches_sql(result, sample_dir, jobs_sql.BENCHMARK_OVERLAP)
+    assert not result.where("contaminated").isEmpty()

@@ -17,8 +17,8 @@ BUDGETS = (0.2, 1.0, 2.5, 4.0)
 
 
 def _rows() -> list[tuple]:
-    rng = random.Random(5)
-    sources = rng.choices(["hot", "b", "Z", "é", "\uffee", "😀", ""], [50, 20, 9, 3, 2, 1, 1], k=3000)
+    rng, names = random.Random(5), ["hot", "b", "Z", "é", "\uffee", "😀", ""]
+    sources = rng.choices(names, [50, 20, 9, 3, 2, 1, 1], k=3000)
     rows = [(i, "w " * rng.randint(1, 200), source) for i, source in enumerate(sources)]
     return [*rows, *((*row, None) for row in odd_rows(5000)), (6000, "", "wordless")]
 

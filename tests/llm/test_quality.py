@@ -83,7 +83,7 @@ def test_fourier_features_approximate_the_gaussian_kernel():
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 4)).filter(any), min_size=1, max_size=9))
+@given(st.lists(st.tuples(*[st.integers(0, 4)] * 2).filter(any), min_size=1, max_size=9))
 def test_isotonic_fit_matches_the_max_min_formula(steps):
     positives, counts, n = [p for p, _ in steps], list(map(sum, steps)), len(steps)
 
@@ -122,7 +122,8 @@ def test_without_rows_or_labels_the_models_are_neutral(spark):
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     labels = {row.doc_id: row.quality for row in read_table(sample_dir, "labels")}
-    both = jobs.quality_scores(spark, sample_dir).join(jobs.quality_verdicts(spark, sample_dir), "doc_id")
+    scores = jobs.quality_scores(spark, sample_dir)
+    both = scores.join(jobs.quality_verdicts(spark, sample_dir), "doc_id")
     rows = [row for row in both.collect() if row.held_out and row.doc_id in labels]
     assert np.mean([row.predicted == labels[row.doc_id] for row in rows]) > 0.97
     assert np.mean([row.kept == labels[row.doc_id] for row in rows if not row.base_failed]) > 0.97

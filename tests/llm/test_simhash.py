@@ -87,7 +87,8 @@ def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(spark):
     assert_rows([(doc_id, bits & ALL_BITS, least) for doc_id, bits, least in found], wanted)
     groups = _plain_groups({bits for _, bits, _ in wanted})
     kept = simhash.drop_near_duplicates(docs).collect()
-    assert_rows([row[:1] for row in kept], zip({groups[b]: least for _, b, least in wanted}.values()))
+    first_ids = {groups[bits]: least for _, bits, least in wanted}.values()
+    assert_rows([row[:1] for row in kept], zip(first_ids))
     assert set(kept) <= set(docs.collect())
 
 

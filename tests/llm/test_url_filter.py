@@ -61,7 +61,8 @@ def test_shrinking_beats_raw_shares_and_the_bound_holds(spark):
             rows += _pages(name, pages - bad, bad)
     hosts = url_filter.host_reputation(frame(spark, rows, OUTCOMES)).toPandas()
     true = hosts.host.map(truth)
-    assert ((hosts.bad_share - true) ** 2).mean() < ((hosts.bad / hosts.pages - true) ** 2).mean() / 2
+    raw_error = ((hosts.bad / hosts.pages - true) ** 2).mean()
+    assert ((hosts.bad_share - true) ** 2).mean() < raw_error / 2
     assert 0.9 < (hosts.bad_share_bound < true).mean() < 0.99
     assert 12 < (hosts.alpha + hosts.beta - hosts.pages).mean() < 35
 
@@ -81,7 +82,8 @@ def test_the_longest_rule_wins_and_odd_urls_have_verdicts(spark, reputation):
         *[(url, "", "", None, "allow") for url in (None, "", "example.org/es/", "://")],
         ("h://a/" + "b" * 500_000, "a", "/" + "b" * 500_000, None, "allow"),
     ]
-    pages = with_clashes(frame(spark, [(None, case[0]) for case in cases], "page_id long, url string"))
+    urls = [(None, case[0]) for case in cases]
+    pages = with_clashes(frame(spark, urls, "page_id long, url string"))
     judged = url_filter.with_url_verdicts(pages, reputation, jobs.URL_RULES)
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), cases)
     assert judged.columns == [*pages.columns, "bad_share_bound"]
