@@ -146,7 +146,8 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Store the impact report of every review run, or of the named ones."""
-    _show(reports.change_impact_report(spark, args.data, args.target, args.runs, args.pull_requests))
+    chosen = args.runs, args.pull_requests
+    _show(reports.change_impact_report(spark, args.data, args.target, *chosen))
     return True
 
 

@@ -151,7 +151,7 @@ def proposed_column_impact(
     requests, master = side_by_side(
         spark,
         lambda: checkpoint(asked.where("mode = 'columns'")),
-        lambda: Master.stored(warehouse) or Master.refresh_from(sources, warehouse),
+        partial(Master.stored_or_built, sources, warehouse),
     )
     derived = sql_lineage.column_lineage(snapshots, accepted, nodes, master.catalog)
     return sql_lineage.proposed_impact(requests, master.column_edges, derived)
@@ -235,7 +235,9 @@ def _post(parts: DataFrame, source: DataFrame, warehouse: Warehouse) -> DataFram
     return actions.drop("queued_at")
 
 
-def _comment(sources: Sources, pushes: DataFrame, review: Review, warehouse: Warehouse) -> DataFrame:
+def _comment(
+    sources: Sources, pushes: DataFrame, review: Review, warehouse: Warehouse
+) -> DataFrame:
     """Render the reviewed ``pushes``, one per pull request, post them and return the actions."""
     pages = rendering.render(
         pushes.selectExpr(*runs.PULL_REQUEST, "started_at AS created_at", "change_id"),
@@ -281,8 +283,8 @@ def pull_request_review(spark: SparkSession, data_dir: str, target: str | None =
     sources, warehouse = Sources(spark, data_dir), Warehouse(spark, target)
 
     def due_pushes() -> DataFrame:
-        reported = comments.posted_reports(comments.posted_comments(sources.read("review_comments")))
-        pushes = sources.read("change_runs")
+        posted = comments.posted_comments(sources.read("review_comments"))
+        reported, pushes = comments.posted_reports(posted), sources.read("change_runs")
         times = pushes.select("change_id", *runs.PULL_REQUEST, "started_at")
         unreported = checkpoint(
             skew_join(times, reported, runs.PULL_REQUEST, "left")
@@ -293,7 +295,7 @@ def pull_request_review(spark: SparkSession, data_dir: str, target: str | None =
         return _last_pushes(checkpoint(candidates.join(unreported, "change_id")))
 
     due, master = side_by_side(
-        spark, due_pushes, lambda: Master.stored(warehouse) or Master.refresh_from(sources, warehouse)
+        spark, due_pushes, partial(Master.stored_or_built, sources, warehouse)
     )
     review = _review(sources, due, master, warehouse)
     _comment(sources, due, review, warehouse)

@@ -208,7 +208,7 @@ class Warehouse:
         return StoredTable(self.spark, path, list(keys), file_format, order, self.writer)
 
     def lookup_table(self, name: str, source: str, rows: DataFrame, order: str) -> DataFrame:
-        """``rows`` stored in ``order``, and computed again only if the files at ``source`` differ."""
+        """``rows`` stored in ``order``; computed again only when the files at ``source`` change."""
         table = self.table(f"{name}/{state_of(self.spark, source)}", order=order)
         return table.read() if table.exists() else table.replace(rows)
 

@@ -115,7 +115,7 @@ def stream_daily_revenue(
     log = warehouse.table("buyer_days", order="order_date")
     days = warehouse.table("live_daily_revenue", keys=["order_date"])
     paid = marts.payments_by_method(staging.stg_payments(sources.read("raw_payments")), methods=())
-    paid = warehouse.lookup_table("order_totals", sources.location("raw_payments"), paid, "order_id")
+    paid = warehouse.lookup_table("paid_totals", sources.location("raw_payments"), paid, "order_id")
 
     def store(orders: DataFrame, batch: int) -> None:
         totals = only_keys(orders, "order_id")(paid) if log.exists() else paid
@@ -145,9 +145,8 @@ def stream_customer_tiers(
     tiers = warehouse.table("live_customer_tiers", keys=["customer_id"], order="customer_id")
     customers = staging.stg_customers(sources.read("raw_customers"))
     orders = staging.stg_orders(sources.read("raw_orders"))
-    owners = warehouse.lookup_table(
-        "order_owners", sources.location("raw_orders"), orders["order_id", "customer_id"], "order_id"
-    )
+    owners, exported = orders.select("order_id", "customer_id"), sources.location("raw_orders")
+    owners = warehouse.lookup_table("order_owners", exported, owners, "order_id")
 
     def store(payments: DataFrame, batch: int) -> None:
         paid = marts.payments_by_method(payments, methods=())

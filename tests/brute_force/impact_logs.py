@@ -12,14 +12,14 @@ from tests.helpers import read_table
 # Per kind of name: its members in nested objects, its top-level lists, and its members in those.
 NAMING = {
     "model": (
-        "unique_id model model_name node name",
-        "impacted_models downstream_models models downstream_nodes",
-        "unique_id name model",
+        ("unique_id", "model", "model_name", "node", "name"),
+        ("impacted_models", "downstream_models", "models", "downstream_nodes"),
+        ("unique_id", "name", "model"),
     ),
     "column": (
-        "column column_name target_column source_column",
-        "impacted_columns downstream_columns columns",
-        "name column column_name",
+        ("column", "column_name", "target_column", "source_column"),
+        ("impacted_columns", "downstream_columns", "columns"),
+        ("name", "column", "column_name"),
     ),
 }
 CANDIDATES = {"whole": r"\S(.*\S)?", "braces": r"\{.*\}", "brackets": r"\[.*\]"}
@@ -67,7 +67,7 @@ def _everything_in(value) -> list:
 def _pick(value, members: str):
     if not isinstance(value, dict):
         return value
-    return ([value[name] for name in members.split() if value.get(name)] + [None])[0]
+    return ([value[name] for name in members if value.get(name)] + [None])[0]
 
 
 def names(call, kind: str) -> list:
@@ -75,7 +75,7 @@ def names(call, kind: str) -> list:
     payload = _payload(call)
     arrays = [value for value in _everything_in(payload) if isinstance(value, list)]
     found = [_pick(o, nested) for a in arrays if all(type(o) is dict for o in a) for o in a]
-    found += [_pick(o, listed) for key in lists.split() for o in field(payload, key, list) or []]
+    found += [_pick(o, listed) for key in lists for o in field(payload, key, list) or []]
     affected = [[model] if kind == "model" else columns for model, columns, _ in items(call)]
     return sorted(_trimmed(found).union(*affected))
 

@@ -51,8 +51,8 @@ def read_table(folder: str, name: str) -> list:
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables in ``folder``."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = database.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 
@@ -124,7 +124,7 @@ def settings(spark, **values):
 
 @contextmanager
 def task_metrics(spark, folder: Path):
-    """A list that, after the block, holds the metrics of its tasks, from an event log of its own."""
+    """A list that, after the block, holds the metrics of its tasks, from a separate event log."""
     folder.mkdir()
     jvm, context, tasks = spark._jvm, spark.sparkContext._jsc.sc(), []
     conf = context.getConf().set("spark.eventLog.compress", "false")

@@ -84,6 +84,13 @@ def test_run_totals_are_written_as_json(spark, tmp_path):
     }
 
 
+def test_very_deep_json_is_recovered_whole_with_its_names(spark, tmp_path):
+    deep = '{"a":' * 50_000 + json.dumps([{"model": KPI}]) + "}" * 50_000
+    folder = write_tables(tmp_path, tool_outputs=[(1, 1, PAY, None, 0, deep, None, NOON)])
+    assert_rows(impact_logs.json_recover(spark, folder), [(1, True, "whole", deep)])
+    assert_rows(impact_logs.impact_names(spark, folder), [(1, "model", KPI)])
+
+
 def test_a_report_renders_as_markdown(spark, tmp_path):
     # Made-up tool logs; the error text deliberately tries to close its section.
     items = json.dumps({"affected_items": [{"model": KPI, "columns": ["total"], "depth": 2}]})
