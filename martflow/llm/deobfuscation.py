@@ -9,11 +9,12 @@ whole tenths of a nat, so a text is restored alike whatever is decoded next to i
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from string import ascii_lowercase
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from martflow.llm.arrays import ranges, runs, united
+from martflow.llm.arrays import offsets_of, ranges, runs, united
 from martflow.llm.texts import KINDS, LOWER, Texts, histogram, per_text, text_bytes
 
 # Common look-alikes, each with the letters that it may stand for. A star masks a vowel.
@@ -35,13 +36,17 @@ LOOK_ALIKES = {
     "+": "t",
     "*": "aeiou",
 }
-# What gets put between letters to break up a word.
-SEPARATORS = " .-_*~/"
+# What gets put between letters to break up a word; last, the soft hyphen and zero-width characters.
+SEPARATORS = " .-_*~/\u00ad\u200b\u200c\u200d"
 
 # Longer runs of digits and symbols are numbers or rulers, not disguised letters.
 MAX_LOOK_ALIKE_RUN = 4
+# The letters of a spelt-out word lie at most this many separators apart.
+MAX_GAP = 3
 
 _SWAP_COST, _LITERAL_COST, _INSERT_COST, _REPEAT_COST = 25, 35, 15, 10
+# Where its surroundings betray a disguise, taking a character literally costs this much more.
+_SUSPECT_COST = 90
 # A doubled letter that is cheaper than this is ordinary spelling and gets no second reading.
 _ODD_DOUBLE_COST = 50
 
@@ -52,7 +57,7 @@ _CONTEXT_MASK = _ALPHABET ** (ORDER - 1) - 1
 
 # A lattice cell is a code point plus flags for the readings that it has beside the literal one.
 _CODE_MASK = _DROPPED = (1 << 24) - 1
-_SWAPPED, _INSERTED, _REPEATED = 1 << 24, 1 << 25, 1 << 26
+_SWAPPED, _INSERTED, _REPEATED, _SUSPECT = 1 << 24, 1 << 25, 1 << 26, 1 << 27
 
 _CACHED_BYTES, _CACHE_ENTRIES = 256, 100_000
 
@@ -65,6 +70,14 @@ _ROLES = (_SYMBOLS > 0).astype(np.uint8) * _LETTER
 _ROLES[[ord(character) for character in LOOK_ALIKES]] |= _LOOK_ALIKE
 _ROLES[[ord(character) for character in SEPARATORS]] |= _SEPARATOR
 
+# For each ASCII character, a bit for every letter that it may stand for.
+_MEANINGS = np.array(
+    [
+        sum(1 << n for n, letter in enumerate(ascii_lowercase) if letter in LOOK_ALIKES.get(c, c))
+        for c in map(chr, range(128))
+    ]
+)
+
 
 def _grams(units: np.ndarray) -> np.ndarray:
     """The number of the n-gram that ends at each position."""
@@ -98,39 +111,86 @@ def character_costs(docs: DataFrame) -> bytes:
     return np.minimum(np.rint(-10 * np.log(chances)), 255).astype(np.uint8).tobytes()
 
 
-def _lattice(units: np.ndarray, costs: bytes) -> np.ndarray:
-    """Flag each code point with the ways in which the channel may have produced it."""
-    roles = np.pad(_ROLES.take(units, mode="clip"), ORDER)
-
-    def has(role: int, step: int = 0) -> np.ndarray:
-        return roles[ORDER + step : ORDER + step + len(units)] & role > 0
-
-    cells, letter, glyph = units.copy(), has(_LETTER), _LETTER | _LOOK_ALIKE
-    between = has(_SEPARATOR) & has(glyph, -1) & has(glyph, 1)
-    cells[between & (units != ord(" "))] |= _INSERTED
-    # A space may be an insertion only among three or more lone characters in a row.
-    gaps = np.flatnonzero(between & ~has(_LETTER, -2) & ~has(_LETTER, 2))
-    chained = gaps[:-1][np.diff(gaps) == 2]
-    gaps = np.concatenate([chained, chained + 2])
-    cells[gaps] |= _INSERTED
-
-    starts, ends = runs(has(_LOOK_ALIKE))
-    in_word = letter | (cells > _CODE_MASK)
-    plausible = (in_word[starts - 1] | in_word[ends]) & (ends - starts <= MAX_LOOK_ALIKE_RUN)
-    cells[ranges(starts[plausible], ends[plausible])] |= _SWAPPED
-
-    same = np.append(False, units[1:] == units[:-1])
-    starts, ends = runs(same & (letter | (cells & _SWAPPED > 0)))
+def _flag_gaps(cells: np.ndarray, units: np.ndarray, roles: np.ndarray) -> None:
+    """Flag the separators that may have been put into a word.
+
+    A space may be one only in a spelt-out word: three or more evenly spaced lone characters, with
+    a letter among them. Its gaps are suspect, but for a plain space after the first character or
+    before the last, which may be words of their own. Three equal characters in it may be a stretch.
+    """
+    letter, glyph = roles & _LETTER > 0, roles & (_LETTER | _LOOK_ALIKE) > 0
+    separator = roles & _SEPARATOR > 0
+    cells[separator & np.roll(glyph, 1) & np.roll(glyph, -1) & (units != ord(" "))] |= _INSERTED
+
+    lone = np.flatnonzero(glyph & ~np.roll(letter, 1) & ~np.roll(letter, -1))
+    starts, ends = lone[:-1] + 1, lone[1:]
+    widths = ends - starts
+    is_gap = (widths > 0) & (widths <= MAX_GAP)
+    for step in range(MAX_GAP):
+        is_gap &= (step >= widths) | separator.take(starts + step, mode="clip")
+    firsts, lasts = runs(is_gap[:-1] & is_gap[1:] & (widths[:-1] == widths[1:]))
+    letters_before = offsets_of(letter[lone])
+    worded = letters_before[lasts + 2] > letters_before[firsts]
+    firsts, lasts = firsts[worded], lasts[worded]
+
+    gaps = ranges(firsts, lasts + 1)
+    cells[ranges(starts[gaps], ends[gaps])] |= _INSERTED
+    same = units[lone[:-1]] == units[lone[1:]]
+    pairs = ranges(firsts, lasts)
+    triples = pairs[same[pairs] & same[pairs + 1]]
+    cells[ends[np.append(triples, triples + 1)]] |= _REPEATED
+    plain_space = (widths == 1) & (units[starts] == ord(" "))
+    gaps = ranges(firsts + plain_space[firsts], lasts + 1 - plain_space[lasts])
+    cells[ranges(starts[gaps], ends[gaps])] |= _SUSPECT
+
+
+def _flag_look_alikes(cells: np.ndarray, units: np.ndarray, roles: np.ndarray) -> None:
+    """Flag the short runs of look-alikes in words that have a letter, and so are no numbers.
+
+    One that lies inside its word makes all runs of that word suspect, but for a closing ``!``.
+    """
+    look_alike, in_word = roles & _LOOK_ALIKE > 0, (roles & _LETTER > 0) | (cells > _CODE_MASK)
+    starts, ends = runs(look_alike)
+    word_starts = runs(in_word | look_alike)[0]
+    words = np.searchsorted(word_starts, starts, side="right") - 1
+    has_letter = np.bitwise_or.reduceat(roles, word_starts)[words] & _LETTER > 0
+    plausible = has_letter & (ends - starts <= MAX_LOOK_ALIKE_RUN)
+    starts, ends, words = starts[plausible], ends[plausible], words[plausible]
+    cells[ranges(starts, ends)] |= _SWAPPED
+
+    disguised = np.isin(words, words[in_word[starts - 1] & in_word[ends]])
+    starts, ends = starts[disguised], ends[disguised]
+    places = ranges(starts, ends)
+    closing = np.repeat(~in_word[ends], ends - starts) & (units[places] == ord("!"))
+    cells[places[~closing]] |= _SUSPECT
+
+
+def _flag_repeats(cells: np.ndarray, units: np.ndarray, roles: np.ndarray, costs: bytes) -> None:
+    """Flag what may repeat the letter before it, in any spelling, but for ordinary doubles."""
+    letter, swapped = roles & _LETTER > 0, cells & _SWAPPED > 0
+    same, near_swap = units == np.roll(units, 1), swapped | np.roll(swapped, 1)
+    places = np.flatnonzero(near_swap)
+    own, previous = (_MEANINGS.take(units[places - back], mode="clip") for back in (0, 1))
+    same[places] = own & previous > 0
+    starts, ends = runs(same & (letter | swapped))
     odd = np.frombuffer(costs, np.uint8)[_grams(units)[starts]] > _ODD_DOUBLE_COST
-    stretched = odd | (ends - starts > 1) | ~letter[starts]
+    stretched = odd | (ends - starts > 1) | near_swap[starts]
     cells[ranges(starts[stretched], ends[stretched])] |= _REPEATED
+
+
+def _lattice(units: np.ndarray, costs: bytes) -> np.ndarray:
+    """Flag each code point with the ways in which the channel may have produced it."""
+    cells, roles = units.copy(), _ROLES.take(units, mode="clip")
+    _flag_gaps(cells, units, roles)
+    _flag_look_alikes(cells, units, roles)
+    _flag_repeats(cells, units, roles, costs)
     return cells
 
 
 def _readings(cell: int) -> Iterator[tuple[int, int]]:
     """Each code point that a cell may stand for, with the channel's cost."""
     code = cell & _CODE_MASK
-    yield code, _LITERAL_COST if cell & _SWAPPED else 0
+    yield code, _LITERAL_COST * bool(cell & _SWAPPED) + _SUSPECT_COST * bool(cell & _SUSPECT)
     if cell & _SWAPPED:
         yield from ((ord(letter), _SWAP_COST) for letter in LOOK_ALIKES[chr(code)])
     if cell & (_REPEATED | _INSERTED):

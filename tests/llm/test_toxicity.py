@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 
 from martflow.llm import deobfuscation, jobs, toxicity
 from martflow.llm.texts import Texts
-from martflow.llm.training import training_labels
+from martflow.llm.training import held_out, training_labels
 from tests.helpers import assert_rows, read_table
 from tests.llm.corpus import documents, frame, odd_rows, prose, with_clashes
 
@@ -28,6 +29,11 @@ DISGUISES = {
     "W0RTHL3SSSSS": "worthless",
     "st*pid": "stupid",
     "los-er": "loser",
+    "i  d  i  o  t": "idiot",
+    "l - o - s - e - r": "loser",
+    "stu\u200bpid": "stupid",
+    "i d i o o o t": "idiot",
+    "lo0o0ser": "loser",
 }
 
 
@@ -55,6 +61,39 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert_rows(restored, [*cases.items(), (None, "")])
 
 
+def test_numbers_and_the_gaps_between_spelt_out_words_stay(spark, model):
+    cases = {"s t u p i d  l o s e r": "stupid  loser", "ra 1d10t!": "ra idiot!"}
+    cases |= {text: text for text in ("1.2.3.4", "1 - 3 - 5 - 7", "0 0 0 0", "* * *", "a", "")}
+    restored = deobfuscation.with_restored_text(documents(spark, enumerate(cases)), model.costs)
+    assert_rows(restored.select("text", "restored"), cases.items())
+
+
+def test_a_text_is_restored_alike_alone_and_among_others(model):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("idos  .10$!*", k=rng.randrange(12))).encode() for _ in range(500)]
+    alone = [deobfuscation.restore([text], model.costs, {}).units for text in texts]
+    together = deobfuscation.restore(texts, model.costs, {}).units
+    assert together.tolist() == np.concatenate(alone).tolist()
+
+
+def test_most_disguised_words_of_unseen_sample_texts_are_restored(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    costs = deobfuscation.character_costs(docs.where(~held_out()))
+    unseen = " ".join(row.text or "" for row in docs.where(held_out()).sort("doc_id").collect())
+    words = random.Random(3).sample(re.findall(r"\b[a-z]{4,10}\b", unseen), 300)
+    leet = str.maketrans("aeiost", "4310$7")
+    for disguise in [
+        " ".join,
+        ".".join,
+        " - ".join,
+        lambda word: word[:2] + word[2] * 5 + word[3:],
+        lambda word: word[0] + word[1:4].translate(leet) + word[4:],
+    ]:
+        restored = deobfuscation.restore([disguise(word).encode() for word in words], costs, {})
+        lines = "".join(map(chr, restored.units)).splitlines()
+        assert np.mean(np.array(lines) == words) > 0.85, disguise("example")
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     def cost(path) -> int:
         total = context = 0
