@@ -12,6 +12,7 @@ A token folder holds three Parquet tables:
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -29,6 +30,7 @@ from martflow.llm.tokenization import Vocabulary
 from martflow.operators.joins import broadcast_if_small
 
 BLOCK_TOKENS = 1 << 19
+SHARD_TOKENS = 1 << 28
 
 _BLOCK_SCHEMA = (
     "shard long, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, "
@@ -76,12 +78,14 @@ def write_tokens(
     folder: str,
     max_bits: int = MAX_BITS,
     block_tokens: int = BLOCK_TOKENS,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> None:
     """Tokenise every text once, build one code from the counts of all ids, and write ``folder``.
 
     The folder must be new. Every row is a document, repeated rows too; a null or empty text is
     just the end id. Rows of one ``doc_id`` are ordered by a hash of their ids, and null ids come
     last. A block ends with the document that fills its ``block_tokens``, however long that is.
+    Shards are the session's shuffle partitions, or more if those would exceed ``shard_tokens``.
     """
     spark, id_type = docs.sparkSession, vocabulary.id_type
     rows = docs.select(F.col("doc_id").cast("long"), vocabulary.ids(spark).alias("ids"))
@@ -96,9 +100,13 @@ def write_tokens(
     spark.createDataFrame(code).coalesce(1).write.parquet(f"{folder}/code")
 
     order = [F.asc_nulls_last("doc_id"), *ties]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    needed = math.ceil(counts.sum() / shard_tokens)
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        sharded = rows.repartitionByRange(needed, *order)
+    else:
+        sharded = rows.repartitionByRange(*order)
     with releasing_shuffles(spark):
-        blocks = _blocks(ordered, lengths, id_type, block_tokens)
+        blocks = _blocks(sharded.sortWithinPartitions(*order), lengths, id_type, block_tokens)
         blocks.write.options(**_BLOCK_OPTIONS).parquet(f"{folder}/blocks")
 
     totals = _read_blocks(spark, folder).groupBy("shard").sum("n_tokens").toArrow().sort_by("shard")
