@@ -7,6 +7,9 @@ nulls, ties and repeated rows is stated by its operator.
 
 from __future__ import annotations
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.llm import decontamination, jobs, simhash, toxicity
@@ -37,9 +40,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return Mix.plan(docs, cycling_weights(jobs.SOURCE_WEIGHTS)).apply(docs)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats included, as token ids, and list what the files hold."""
-    return jobs.export_tokens(docs)
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Write every row, repeats included, as token ids, and list what the files hold.
+
+    ``folder`` must be new, and defaults to a path in the shared folder.
+    """
+    return jobs.export_tokens(docs, folder)
 
 
 STAGES = [
@@ -56,11 +64,13 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
 
     Each result is stored under ``target``, by default a new path in the shared folder, and read
     back for the next stage. Given the same ``target`` again, a stopped run goes on after its last
-    finished stage.
+    finished stage. The token files go to a folder under ``target`` that the result names.
     """
     warehouse = Warehouse(spark, target)
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    # Each attempt gets its own folder, since a stopped one may have left files behind.
+    export = partial(write_tokens, folder=f"{warehouse.root}/tokens/{uuid.uuid4().hex}")
+    for name, stage in dict(STAGES, token_output=export).items():
         table = warehouse.table(name)
         if not table.exists():
             result = stage(spark, docs, sf_dir)
