@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from martflow.llm.token_files import read_tokens
 from martflow.sources.warehouse import Warehouse
 from tests.helpers import assert_rows, stop_at_write
 from tests.llm.corpus import documents, frame, odd_rows, prose, with_clashes
@@ -23,9 +24,13 @@ def _write(spark, folder, rows, labels, items) -> str:
 
 
 @pytest.fixture(scope="module")
-def stages(spark, tmp_path_factory) -> list[list]:
-    """The input and each stage's rows, from a run that was stopped once and resumed."""
-    folder = tmp_path_factory.mktemp("corpus")
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("corpus")
+
+
+@pytest.fixture(scope="module")
+def stages(spark, folder) -> list[list]:
+    """The input and each stage's rows, from a run that was stopped twice and resumed."""
     target, original, question = f"{folder}/out", prose(300, 3_000), prose(999, 40)
     rows = [(n, prose(n, 70) + " idiot loser" * (n in TOXIC), "aabc"[n % 4]) for n in range(240)]
     rows += [(300, original, "a"), (301, original, "b"), (302, f"{original} more", "c")]
@@ -33,8 +38,9 @@ def stages(spark, tmp_path_factory) -> list[list]:
     rows += [(304, f"{prose(304, 70)} 1d10t l053r", "a")]
     labels = [(n, int(n in TOXIC)) for n in range(200)]
     data = _write(spark, folder, rows + odd_rows(400), labels, [(1, question)])
-    with stop_at_write("decontamination", 1):
-        corpus_pipeline.run(spark, data, target)
+    for table in ("decontamination", "token_output"):
+        with stop_at_write(table, 1):
+            corpus_pipeline.run(spark, data, target)
     corpus_pipeline.run(spark, data, target)
     tables = [Warehouse(spark, target).table(name) for name, _ in corpus_pipeline.STAGES]
     assert [table.version() for table in tables] == [0] * 5
@@ -61,6 +67,12 @@ def test_every_mixed_row_is_written(stages):
     assert_rows([row[:1] for row in written], [row[:1] for row in mixed])
 
 
+def test_the_token_files_lie_under_the_target(spark, folder, stages):
+    (written,) = {row.folder for row in stages[-1]}
+    assert written.startswith(f"{folder}/out/tokens/")
+    assert_rows(read_tokens(spark, written).drop("ids"), [row[:3] for row in stages[-1]])
+
+
 def test_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, _write(spark, tmp_path, [], [], []))
     assert result.columns[:4] == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.isEmpty()
