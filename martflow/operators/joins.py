@@ -6,11 +6,13 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from martflow.session import checkpoint
 
-# The most rows of keys, names or numbers that are sent to every executor.
+# The most rows of keys, names or numbers that are sent to every executor, and their most text.
 BROADCAST_ROWS = 250_000
+BROADCAST_TEXT_BYTES = 32 << 20
 
 # A key counts as hot from about 100,000 rows, which is 100 rows of a one-in-1,000 sample.
 HOT_KEY_ROWS = 100_000
@@ -35,11 +37,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, otherwise: str | None = None) -> DataFrame:
-    """Count narrow, stored ``rows`` and mark them for broadcast only if they are few enough.
+    """Measure stored ``rows`` and mark them for broadcast only if they are few and short enough.
 
-    More rows are joined by the strategy ``otherwise``, or as Spark sees fit.
+    Other rows are joined by the strategy ``otherwise``, or as Spark sees fit.
     """
-    strategy = "broadcast" if rows.count() <= BROADCAST_ROWS else otherwise
+    texts = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
+    lengths = (F.sum(F.octet_length(F.col(name).cast("string"))) for name in texts)
+    ((count, *sizes),) = rows.agg(F.count("*"), *lengths).collect()
+    is_small = count <= BROADCAST_ROWS and sum(filter(None, sizes)) <= BROADCAST_TEXT_BYTES
+    strategy = "broadcast" if is_small else otherwise
     return rows.hint(strategy) if strategy else rows
 
 

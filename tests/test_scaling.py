@@ -177,3 +177,13 @@ def test_more_hot_keys_than_can_be_listed_are_still_split(lopsided, monkeypatch)
     attached = joins.attach_totals(lopsided, totals, "key", hot_key_rows=2_000)
     assert "skew=true" in final_plan(attached)
     assert_rows(attached, lopsided.join(totals, "key", "left"))
+
+
+@pytest.mark.parametrize("value", ["{}", "struct(id, {})", "array({})"])
+def test_few_rows_are_not_broadcast_if_their_texts_are_long(spark, monkeypatch, value):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    monkeypatch.setattr(joins, "BROADCAST_TEXT_BYTES", 1_000)
+    for text, is_small in [("string(NULL)", True), ("'short'", True), ("repeat('é', 60)", False)]:
+        names = spark.range(10).withColumn("name", F.expr(value.format(text)))
+        plan = final_plan(spark.range(20).join(joins.broadcast_if_small(names), "id"))
+        assert ("BroadcastHashJoin" in plan) == is_small
