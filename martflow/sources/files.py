@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -16,11 +18,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` whose write Spark has marked as complete."""
-    file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+def finished_folders(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The names of the folders in ``parent`` that Spark has marked as complete, greatest first.
+
+    A marker is looked up only when its folder is reached, so a caller that stops early is spared
+    a request for each of the others.
+    """
+    file_system, location = _locate(spark, parent)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    for name in sorted((entry.getPath().getName() for entry in entries), reverse=True):
+        if file_system.exists(location.suffix(f"/{name}/_SUCCESS")):
+            yield name
 
 
 def state_of(spark: SparkSession, path: str) -> str:

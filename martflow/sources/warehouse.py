@@ -140,6 +140,7 @@ class StoredTable:
         return rows.withColumn("_retired", F.lit(retired))
 
     def _folders(self) -> list[_Folder]:
+        """The folders in use, oldest first, found by going back to the newest full one."""
         current: list[_Folder] = []
         for name in filter(None, map(_FOLDER_NAME.match, finished_folders(self.spark, self.path))):
             folder = _Folder(
@@ -151,11 +152,11 @@ class StoredTable:
             )
             # A stopped attempt may finish after all, next to its retry; one of them is enough.
             if current and folder.version == current[-1].version:
-                continue
-            if folder.is_full:
-                current.clear()
+                current.pop()
+            elif current and current[-1].is_full:
+                break
             current.append(folder)
-        return current
+        return current[::-1]
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from martflow.sources import warehouse as warehouse_module
+from martflow.sources.files import finished_folders
 from martflow.sources.warehouse import Warehouse
 from tests.helpers import assert_rows
 
@@ -59,6 +60,24 @@ def test_two_finished_attempts_at_one_version_count_once(warehouse, frame):
     assert_rows(table.read(), [(1, "a")])
 
 
+def test_superseded_folders_are_not_looked_into(warehouse, frame, monkeypatch):
+    table, reached = warehouse.table("t"), []
+    table.replace(frame((1, "a")))
+    (first,) = table.locations()
+    for version in range(1, 40):
+        shutil.copytree(first, f"{table.path}/{version:09d}-full-copy")
+    table.append(frame((2, "b")), 0)
+
+    def watched(*arguments):
+        for name in finished_folders(*arguments):
+            reached.append(name)
+            yield name
+
+    monkeypatch.setattr(warehouse_module, "finished_folders", watched)
+    assert_rows(table.read(), [(1, "a"), (2, "b")])
+    assert len(reached) == 3
+
+
 @pytest.mark.parametrize("max_increments", [16, 1])
 def test_merge_replaces_inserts_and_deletes_by_key(warehouse, frame, monkeypatch, max_increments):
     monkeypatch.setattr(warehouse_module, "MAX_INCREMENTS", max_increments)
