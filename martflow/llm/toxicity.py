@@ -1,8 +1,8 @@
 """Toxicity scores of texts whose disguises have been undone first.
 
-The score rests on a lexicon that is learnt from labels. A term is a whole word or the beginning of
-one, so that a stem covers its inflections. A logistic link turns the number and the density of a
-text's terms into a probability, and a few of them are found even in a very long text.
+The score rests on a lexicon of words and stems that is learnt from labels. A logistic link turns
+the number and the density of a text's markers into a probability. It is fitted on evidence from
+lexicons that have not seen the text, so the probability also holds for new texts.
 """
 
 from __future__ import annotations
@@ -10,131 +10,77 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martflow.llm.arrays import HashSet, RangeHashes, changes, mixed, runs
+from martflow.llm.arrays import RangeHashes, mixed
 from martflow.llm.deobfuscation import character_costs, restore, with_restored_text
 from martflow.llm.frames import stored
-from martflow.llm.texts import KINDS, LOWER, Texts, lists, per_text
+from martflow.llm.lexicon import Lexicon, fit_lexicons, word_bounds
+from martflow.llm.texts import Texts, per_text
 from martflow.llm.training import fit_logistic, labelled_sample, sigmoid
 
 THRESHOLD = 0.7
-STEM_LENGTHS = (4, 5, 6, 7)
-
 ROWS_PER_CLASS = 5_000
-MAX_CANDIDATES = 2_048
-MAX_TERMS = 512
-
-# Each occurrence of a chosen term leaves this share of a toxic text still to be explained.
-_UNEXPLAINED = 0.5
-# A term must raise the log-likelihood of the labels by this many nats.
-_MIN_GAIN = 7.0
-# Occurrences of one candidate in one training text beyond this many tell nothing new.
-_ENOUGH_OCCURRENCES = 8
-# Nor does a greater share of toxic words than this make a text any likelier to be toxic.
-_ENOUGH_DENSITY = 0.02
-
-
-def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's text; then for every term of every word, that word and the term's hash."""
-    starts, ends = runs(KINDS.take(texts.units, mode="clip") >= LOWER)
-    hashed = RangeHashes(texts.units)
-    words, hashes = [np.arange(len(starts))], [mixed(hashed(starts, ends))]
-    for length in STEM_LENGTHS:
-        words.append(np.flatnonzero(ends - starts >= length))
-        hashes.append(hashed(starts[words[-1]], starts[words[-1]] + length))
-    return texts.owners(starts), np.concatenate(words), np.concatenate(hashes)
-
-
-def _evidence(texts: Texts, terms: HashSet, strengths: np.ndarray) -> np.ndarray:
-    """Per text, a saturating count and the root of the density of its words in the lexicon."""
-    owners, words, hashes = _terms(texts)
-    found, slots = terms.find(hashes)
-    strongest, size = np.zeros(len(owners)), len(texts.offsets) - 1
-    np.maximum.at(strongest, words[found], strengths[slots])
-    hits, lengths = np.bincount(owners, strongest, size), np.bincount(owners, minlength=size)
-    density = np.minimum(hits / (lengths + 1), _ENOUGH_DENSITY)
-    return np.column_stack([-np.expm1(-2.0 * hits), np.sqrt(density)])
-
-
-def _candidates(sample: DataFrame) -> HashSet:
-    """The terms that are most clearly commoner among the toxic texts than among the others."""
-
-    def distinct_terms(texts: list[bytes]) -> list[np.ndarray]:
-        return [np.unique(_terms(Texts.of_characters([text]))[2]).view(np.int64) for text in texts]
-
-    sizes = {0: 0, 1: 0} | dict(sample.groupBy("label").count().collect())
-    lift = (F.col("toxic") / (sizes[1] + 1)) / ((F.col("clean") + 0.5) / (sizes[0] + 1))
-    best = (
-        sample.select("label", per_text(distinct_terms, "array<long>").alias("terms"))
-        .select("label", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .where((F.col("toxic") > 1) & (lift > 2))
-        .orderBy(F.desc(F.col("toxic") * F.log(lift / 2)), "term")
-        .limit(MAX_CANDIDATES)
-    )
-    return HashSet.of(best.toArrow()["term"].to_numpy().view(np.uint64))
+FOLDS = 5
 
+# Training texts are near copies if they agree in a band of two least hashes of their shingles.
+_SHINGLE_WORDS, _BANDS = 5, 8
 
-def _occurrences(sample: DataFrame, candidates: HashSet) -> tuple[np.ndarray, ...]:
-    """The sample's labels and weights; then the row, word and candidate of each occurrence."""
+# A text's markers are measured against this many, plus this multiple of what chance gives a clean
+# text of its length. So a few sure ones count in a long text, and stray doubtful ones do not.
+_TELLING_MARKERS, _CHANCE_MARGIN = 2.0, 10.0
+# Density is taken as if a text had this many more words, and tells nothing new beyond this share.
+_EXTRA_WORDS, _ENOUGH_DENSITY = 100, 0.02
 
-    def occurrences(texts: list[bytes]) -> dict:
-        owners, words, hashes = _terms(Texts.of_characters(texts))
-        found, slots = candidates.find(hashes)
-        pairs = owners[words[found]] * MAX_CANDIDATES + slots
-        order = np.argsort(pairs, kind="stable")
-        repeats = np.arange(len(order)) - np.searchsorted(pairs[order], pairs[order])
-        order = order[repeats < _ENOUGH_OCCURRENCES]
-        counts = np.bincount(pairs[order] // MAX_CANDIDATES, minlength=len(texts))
-        return {"words": lists(counts, words[found][order]), "slots": lists(counts, slots[order])}
 
-    found = per_text(occurrences, "words array<int>, slots array<short>").alias("found")
-    rows = sample.select("label", "weight", F.xxhash64("text").alias("order"), found)
-    table = rows.select("*", "found.*").drop("found").toArrow().sort_by("order")
-    columns = [table["label"], table["weight"], pc.list_parent_indices(table["words"])]
-    columns += [pc.list_flatten(table[name]) for name in ("words", "slots")]
-    return tuple(column.to_numpy() for column in columns)
+def _bands(text: bytes) -> list[int]:
+    characters = Texts.of_characters([text])
+    words = RangeHashes(characters.units)(*word_bounds(characters))
+    heads = np.arange(max(len(words) - _SHINGLE_WORDS + 1, 1))
+    shingles = RangeHashes(words)(heads, np.minimum(heads + _SHINGLE_WORDS, len(words)))
+    least = np.array([mixed(shingles + np.uint64(seed)).min() for seed in range(2 * _BANDS)])
+    return (least[::2] + least[1::2]).view(np.int64).tolist()
 
 
-def _lexicon(labels, weights, rows, words, slots) -> dict[int, float]:
-    """Pick the candidates that best explain the toxic texts, each with its precision.
+def _training_texts(sample: DataFrame, costs: bytes) -> DataFrame:
+    """The restored texts of a bounded ``sample``, each in a ``fold``, without later near copies.
 
-    Picking is greedy. A picked term claims its words and discounts their texts, so innocent words
-    that merely share those texts, or near copies of them, gain nothing afterwards.
+    Copies of one toxic text would otherwise make all its rare words look like markers.
     """
-    toxic, words = labels == 1, rows.astype(np.int64) << 32 | words
-    open_share, picked = np.ones(len(labels)), {}
-    while len(rows) and len(picked) < MAX_TERMS and not toxic.all():
-        first = changes(rows * MAX_CANDIDATES + slots)
-        row, slot = rows[first], slots[first]
-        explained = open_share[row] * (1 - _UNEXPLAINED ** np.diff(first, append=len(rows)))
-        hit = np.bincount(slot, explained * toxic[row], MAX_CANDIDATES) + 1e-9
-        miss = np.bincount(slot, ~toxic[row], MAX_CANDIDATES) + 1e-9
-        share, left = hit / (hit + miss), open_share[toxic].sum() + 1
-        base = left / (left + np.sum(~toxic))
-        gains = hit * np.log(share / base) + miss * np.log(miss / (hit + miss) / (1 - base))
-        best = int(np.argmax(gains * (share > base)))
-        if gains[best] < _MIN_GAIN or share[best] <= base:
-            break
-        having = row[slot == best]
-        picked[best] = weights[having] @ toxic[having] / (weights[having].sum() + 0.5)
-        open_share[having] -= explained[slot == best]
-        unclaimed = ~np.isin(words, words[slots == best])
-        rows, words, slots = rows[unclaimed], words[unclaimed], slots[unclaimed]
-    return picked
+
+    def bands(texts: list[bytes]) -> list[list[int]]:
+        return list(map(_bands, texts))
+
+    sample = with_restored_text(sample, costs).selectExpr("restored AS text", "label", "weight")
+    sketch = {"key": F.xxhash64("text", "label"), "bands": per_text(bands, "array<long>")}
+    sample = stored(sample.distinct().withColumns(sketch))
+    copies = (
+        sample.select("key", "label", F.explode("bands").alias("band"))
+        .withColumn("first", F.min("key").over(Window.partitionBy("label", "band")))
+        .where("key > first")
+    )
+    kept = sample.join(F.broadcast(copies.select("key")), "key", "left_anti")
+    return kept.withColumn("fold", F.pmod("key", F.lit(FOLDS))).drop("bands")
+
+
+def _features(evidence: np.ndarray, chance_rate: float) -> np.ndarray:
+    """Per text, a saturating count and the root of the density of its markers."""
+    markers, words = evidence.T
+    telling = _TELLING_MARKERS + _CHANCE_MARGIN * chance_rate * words
+    density = np.minimum(markers / (words + _EXTRA_WORDS), _ENOUGH_DENSITY)
+    return np.column_stack([-np.expm1(-markers / telling), np.sqrt(density)])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model's ``costs``, sorted term hashes with their strengths, and the link."""
+    """A character model's ``costs``, a lexicon, its markers per clean word, and the link."""
 
     costs: bytes
-    terms: np.ndarray
-    strengths: np.ndarray
+    lexicon: Lexicon
+    chance_rate: float
     link: np.ndarray
 
     @classmethod
@@ -144,31 +90,37 @@ class ToxicityModel:
         """Learn from ``docs`` and from ``labels``, which has ``doc_id`` and ``label``.
 
         The character model is counted over all texts. The lexicon and the link are fitted on at
-        most ``rows_per_class`` labelled texts of each class. Rows with a null id or label teach
-        nothing. Without any labels every score is 0.5, and with one class near that class.
+        most ``rows_per_class`` labelled texts of each class, of which near copies count once. Rows
+        with a null id or label teach nothing. Without any labels every score is 0.5, and with one
+        class near that class.
         """
         costs = character_costs(docs)
-        sample = with_restored_text(labelled_sample(docs, labels, rows_per_class), costs)
-        sample = stored(sample.select(F.col("restored").alias("text"), "label", "weight"))
-        candidates = _candidates(sample)
-        picked = dict(sorted(_lexicon(*_occurrences(sample, candidates)).items()))
-        terms, strengths = HashSet.of(candidates.keys[list(picked)]), np.array([*picked.values()])
-
-        def evidence(texts: list[bytes]) -> list:
-            return _evidence(Texts.of_characters(texts), terms, strengths).tolist()
-
-        rows = sample.select(per_text(evidence, "array<double>"), "label", "weight").toArrow()
-        features = pc.list_flatten(rows[0]).to_numpy().reshape(-1, 2)
-        link = fit_logistic(features, rows["label"].to_numpy(), rows["weight"].to_numpy())
-        return cls(costs, terms.keys, strengths, link.round(6))
+        sample = _training_texts(labelled_sample(docs, labels, rows_per_class), costs)
+        *without_fold, lexicon = fit_lexicons(sample, FOLDS)
+
+        def unseen_evidence(texts: list[bytes], folds: pa.Array) -> list:
+            found = np.zeros((len(texts), 2))
+            for fold, other in enumerate(without_fold):
+                own = np.flatnonzero(folds.to_numpy() == fold)
+                found[own] = other.evidence(Texts.of_characters([texts[n] for n in own]))
+            return found.tolist()
+
+        found = per_text(unseen_evidence, "array<double>", F.col("fold")).alias("evidence")
+        rows = sample.select("key", "label", "weight", found).toArrow().sort_by("key")
+        evidence = pc.list_flatten(rows["evidence"]).to_numpy().reshape(-1, 2)
+        classes, weights = rows["label"].to_numpy(), rows["weight"].to_numpy()
+        stray_markers, clean_words = evidence[classes == 0].sum(axis=0)
+        chance_rate = float(stray_markers / (clean_words + 1))
+        link = fit_logistic(_features(evidence, chance_rate), classes, weights)
+        return cls(costs, lexicon, chance_rate, link.round(6))
 
     def score(self, spark: SparkSession) -> Column:
         """The probability that a row's ``text`` is toxic. It depends on nothing else in the row."""
         costs, cache = spark.sparkContext.broadcast(self.costs), {}
-        terms, strengths, link = HashSet.of(self.terms), self.strengths, self.link
+        lexicon, chance_rate, link = self.lexicon, self.chance_rate, self.link
 
         def toxicity(texts: list[bytes]) -> np.ndarray:
-            features = _evidence(restore(texts, costs.value, cache), terms, strengths)
+            features = _features(lexicon.evidence(restore(texts, costs.value, cache)), chance_rate)
             return sigmoid((features * link[:-1]).sum(axis=1) + link[-1])
 
         return per_text(toxicity, "double")

@@ -147,6 +147,15 @@ def test_without_rows_or_labels_nothing_is_rejected(spark):
     assert_rows(scored.select("score", "predicted"), [(0.5, 0)] * 2)
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    rows = [(i, _with_words(i, 80, INSULTS[: 2 * (i % 4 == 0)])) for i in range(200)]
+    rant = _with_words(500, 400, [*INSULTS, "xylophone", "quixotic", "zymurgy"])
+    rows += [(4 * i, f"{rant} {prose(i, 2)}") for i in range(100, 140)]
+    labels = frame(spark, [(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, label int")
+    words = toxicity.ToxicityModel.fit(documents(spark, rows), labels).lexicon.words
+    assert {word for word, chance in words.items() if chance > 0.5} == set(INSULTS[:2])
+
+
 def test_held_out_labels_are_never_learnt_from(spark):
     labels = frame(spark, [(i, 1) for i in range(-5, 60)], "doc_id long, toxic int")
     wanted = [(i, 1) for i in range(-5, 60) if zlib.crc32(str(i).encode()) % 3 != 1]
@@ -158,4 +167,4 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     rows = jobs.toxicity_scores(spark, sample_dir).collect()
     right = [r.predicted == labels[r.doc_id] for r in rows if r.held_out and r.doc_id in labels]
     assert len(rows) == len(read_table(sample_dir, "documents"))
-    assert sum(right) / len(right) > 0.9
+    assert sum(right) / len(right) > 0.95
