@@ -139,7 +139,9 @@ def _parts(conversations: DataFrame, part_bytes: int) -> DataFrame:
     short, long = (
         skew_join(rows, long_ones, "conv_id", how, null_safe=True) for how in ("anti", "semi")
     )
-    long = running_total(long, ["conv_id"], _ORDER, size, "end")
+    # A stored row number lets even identical turns spread over tasks, and stays put in a retry.
+    long = stored(long.withColumn("row", F.monotonically_increasing_id()))
+    long = running_total(long, ["conv_id"], [*_ORDER, "row"], size, "end")
     part = F.floor((F.col("end") - size) / part_bytes)
     return gathered(short, F.lit(0), True).unionByName(gathered(long, part, False))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martflow.llm import chat
 from martflow.llm.frames import stored
+from martflow.operators import ranking
 from tests.helpers import assert_rows, final_plan
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
 
@@ -69,6 +70,22 @@ def test_only_conflicts_are_escaped_and_only_answers_are_masked(spark):
     assert not re.search("Python|Pandas|Arrow", final_plan(chat.read_back(formatted)))
 
 
+def test_a_flood_of_identical_turns_is_spread_over_tasks_and_parts(spark, monkeypatch):
+    largest_tasks, original = [], ranking.checkpoint
+
+    def measured(rows):
+        rows = original(rows)
+        largest_tasks.append(rows.groupBy("_slice").count().agg(F.max("count")).first()[0])
+        return rows
+
+    monkeypatch.setattr(ranking, "checkpoint", measured)
+    same = "1L conv_id", "0L turn", "'assistant' role", "'again' text"
+    formatted = chat.format_conversations(stored(spark.range(120_000).selectExpr(*same)))
+    sizes = [row[0] for row in formatted.select(F.size("loss_spans")).collect()]
+    assert sum(sizes) == 120_000 and max(sizes) < 600
+    assert max(largest_tasks) <= 60_000
+
+
 def test_the_parser_refuses_what_the_grammar_forbids(spark):
     broken = ["### User: a", "User: a</turn>\n", "### User</turn>\n", "### User: ### b</turn>\n"]
     texts = frame(spark, zip([*broken, "</turn></turn>\n"]), "text string")
