@@ -9,6 +9,7 @@ from martflow.functions.money import or_zero, total
 from martflow.operators import marts
 from martflow.operators.joins import attach_totals, union_all
 from martflow.operators.public import customer_tier
+from martflow.session import scratch_table
 
 # How many days after its order a payment is booked, by band.
 _LAG_BANDS = {
@@ -24,12 +25,11 @@ def _totals_by(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias("row_count"), total("amount").alias("amount"))
 
 
-def _handover(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Per key: the children's rows and amount, and how many parent rows receive that amount."""
+def _handover(totals: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Per key: the children's ``totals``, and how many parent rows receive their amount."""
     holders = parents.groupBy(key).agg(F.count("*").alias("holders"))
     return (
-        _totals_by(children, key)
-        .join(holders, key, "full")
+        totals.join(holders, key, "full")
         .withColumns({name: or_zero(name) for name in ("row_count", "amount", "holders")})
         .withColumn("extra", F.expr(f"IF({key} IS NULL, 0, greatest(holders - 1, 0))"))
     )
@@ -47,20 +47,23 @@ def reconcile(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> D
     """Seven lines that lead from the payments' total to the order mart's and the customers'.
 
     At each of the two joins, money without a parent is lost and money with repeated parents is
-    multiplied. ``orders`` are staged orders. Both sides of both joins are grouped first.
+    multiplied. ``orders`` are staged orders. Both sides of both joins are grouped first, and the
+    payments are read once.
     """
+    paid = scratch_table(_totals_by(payments, "order_id"))
+    valued = marts.orders_with_totals(orders, paid.drop("row_count"))
     lost = ("IF(holders = 0, row_count, 0)", "IF(holders = 0, amount, 0)")
     multiplied = ("extra", "extra * amount")
     received = ("holders", "holders * amount")
     to_orders = _lines(
-        _handover(payments, orders, "order_id"),
+        _handover(paid, orders, "order_id"),
         payments=("row_count", "amount"),
         payments_without_order=lost,
         repeated_orders=multiplied,
         orders=received,
     )
     to_customers = _lines(
-        _handover(marts.orders_mart(orders, payments), customers, "customer_id"),
+        _handover(_totals_by(valued, "customer_id"), customers, "customer_id"),
         orders_without_customer=lost,
         repeated_customers=multiplied,
         customers=received,

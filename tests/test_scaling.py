@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martflow.operators import joins, marts, ranking, walks
+from martflow.operators import audits, joins, marts, ranking, walks
 from martflow.plans import (
     analytics,
     changes,
@@ -171,6 +171,17 @@ def test_deliveries_are_scanned_once(spark, made_up_dir):
     assert final_plan(deployment.csv_rejects(spark, made_up_dir)).count("FileScan") == 1
 
 
+def test_a_reconciliation_reads_each_payment_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: reads.add(1) or key, "long").asNondeterministic()
+    payments = spark.range(50).select(counted("id").alias("order_id"), F.expr("1.00 AS amount"))
+    orders = spark.range(40).selectExpr("id AS order_id", "id % 4 AS customer_id")
+    lines = audits.reconcile(spark.range(3).toDF("customer_id"), orders, payments)
+    amounts = dict(lines.select("line", "amount").collect())
+    assert [amounts[line] for line in ("payments", "orders", "customers")] == [50, 40, 30]
+    assert reads.value == 50
+
+
 def test_more_hot_keys_than_can_be_listed_are_still_split(lopsided, monkeypatch):
     monkeypatch.setattr(joins, "_MAX_HOT_KEYS", 1)
     totals = lopsided.groupBy("key").count()
