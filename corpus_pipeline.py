@@ -7,7 +7,9 @@ nulls, ties and repeated rows is stated by its operator.
 
 from __future__ import annotations
 
+import argparse
 import uuid
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from martflow.llm import decontamination, jobs, simhash, toxicity
 from martflow.llm.frames import read_table, releasing_shuffles
 from martflow.llm.mixing import Mix, cycling_weights
 from martflow.llm.training import training_labels
+from martflow.session import build_session
 from martflow.sources.warehouse import Warehouse
 
 
@@ -78,3 +81,23 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
                 table.replace(result)
         docs = table.read()
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, then print the rows after each stage and the token folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--target", required=True, help="folder for the stages and the token files")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    written = run(spark, options.data, options.target)
+    warehouse = Warehouse(spark, options.target)
+    print(f"documents: {read_table(spark, options.data, 'documents').count()} rows")
+    for name, _ in STAGES:
+        print(f"{name}: {warehouse.read(name).count()} rows")
+    for row in written.take(1):
+        print(f"token files: {row.folder}")
+
+
+if __name__ == "__main__":
+    main()

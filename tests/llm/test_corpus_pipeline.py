@@ -73,6 +73,13 @@ def test_the_token_files_lie_under_the_target(spark, folder, stages):
     assert_rows(read_tokens(spark, written).drop("ids"), [row[:3] for row in stages[-1]])
 
 
+def test_the_command_reports_a_finished_run_without_repeating_it(folder, stages, capsys):
+    corpus_pipeline.main(["--data", str(folder), "--target", f"{folder}/out"])
+    names = ["documents", *dict(corpus_pipeline.STAGES)]
+    counts = [f"{name}: {len(rows)} rows" for name, rows in zip(names, stages)]
+    assert capsys.readouterr().out.splitlines() == [*counts, f"token files: {stages[-1][0].folder}"]
+
+
 def test_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, _write(spark, tmp_path, [], [], []))
     assert result.columns[:4] == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.isEmpty()
