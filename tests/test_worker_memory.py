@@ -13,6 +13,7 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 JOBS = [
     reports.report_comment_upsert,
+    reports.report_comment_split,
 ]
 
 
