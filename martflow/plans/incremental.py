@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from martflow.functions.money import as_doubles
 from martflow.operators import marts, staging
-from martflow.operators.joins import broadcast_if_small, key_filter, skew_join
+from martflow.operators.joins import Sieve, is_small, key_filter, skew_join
 from martflow.session import checkpoint
 from martflow.sources.tables import Sources
-from martflow.sources.warehouse import Warehouse
+from martflow.sources.warehouse import StoredTable, Warehouse
 
 # The first day of each batch after the initial one, which also takes the undated rows.
 BATCH_STARTS = (date(2025, 10, 1), date(2025, 11, 1), date(2025, 12, 1))
@@ -21,6 +21,14 @@ BATCH_STARTS = (date(2025, 10, 1), date(2025, 11, 1), date(2025, 12, 1))
 _AMOUNTS = ("amount", *marts.METHOD_AMOUNTS)
 
 
+def _rows_of(orders: DataFrame, table: StoredTable) -> DataFrame:
+    """The table's rows with the id of one of the stored ``orders``; few others are shuffled."""
+    ids, rows = orders.select("order_id"), table.read(key_filter(orders, "order_id"))
+    if is_small(ids):
+        return skew_join(rows, F.broadcast(ids), "order_id", "left_semi")
+    return skew_join(Sieve(ids).passed(rows), ids.distinct().hint("merge"), "order_id")
+
+
 class OrdersMart:
     """An order mart that takes orders and payments in numbered batches, in any order.
 
@@ -49,13 +57,10 @@ class OrdersMart:
         totals = self._paid.append(marts.payments_by_method(payments), batch)
         changed = orders.withColumn("first_batch", number)
         if self.table.exists():
-            paid = broadcast_if_small(totals.select("order_id"))
-            revised = skew_join(self.table.read(key_filter(totals, "order_id")), paid, "order_id")
+            revised = _rows_of(totals, self.table)
             changed = checkpoint(changed.unionByName(revised.select(*changed.columns)))
-            touched = broadcast_if_small(changed.select("order_id")).distinct()
             totals = (
-                self._paid.read(key_filter(changed, "order_id"))
-                .join(touched, "order_id")
+                _rows_of(changed, self._paid)
                 .groupBy("order_id")
                 .agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
             )

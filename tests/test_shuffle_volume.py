@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from martflow.operators import joins, sql_lineage
+from martflow.operators import joins, marts, sql_lineage
+from martflow.plans.incremental import OrdersMart
+from martflow.sources import warehouse
 from tests.helpers import assert_rows, settings, task_metrics
 
 
@@ -55,3 +57,19 @@ def test_a_proposed_trace_shuffles_only_the_edges_near_it(spark, tmp_path):
     ]
     assert_rows(reached, expected)
     assert _shuffled_rows(tasks) < 5_000
+
+
+def test_late_payments_do_not_shuffle_the_whole_mart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "_SIEVED_BYTES", 0)
+    orders = spark.range(100_000).selectExpr(
+        "nullif(id % 99990, 5) order_id", "id customer_id", "date(NULL) order_date", "'a' status"
+    )
+    payments = orders.selectExpr("order_id", "'coupon' AS payment_method", "1.50 AS amount")
+    new_orders, late = orders.where("customer_id < 9"), payments.where("order_id % 50 = 0")
+    mart = OrdersMart(warehouse.Warehouse(spark, tmp_path / "mart"))
+    mart.apply(orders, payments, 0)
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        mart.apply(new_orders, late, 1)
+        stored = mart.read().drop("last_batch").collect()
+    assert_rows(stored, marts.orders_mart(orders.union(new_orders), payments.union(late)))
+    assert _shuffled_rows(tasks) < 50_000
