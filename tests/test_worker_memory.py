@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from martflow.functions import per_value
-from martflow.plans import changes, reports
+from martflow.plans import changes, lineage, reports
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 JOBS = [
     reports.report_comment_upsert,
     reports.report_comment_split,
+    lineage.column_lineage_from_sql,
     changes.impact_requests,
 ]
 
