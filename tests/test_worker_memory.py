@@ -15,6 +15,7 @@ JOBS = [
     reports.report_comment_upsert,
     reports.report_comment_split,
     lineage.column_lineage_from_sql,
+    reports.change_impact_comment,
     changes.impact_requests,
 ]
 
