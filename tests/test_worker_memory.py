@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martflow.functions import per_value
-from martflow.plans import changes, lineage, master, reports
+from martflow.plans import artifacts, changes, lineage, master, reports
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -18,6 +18,7 @@ JOBS = [
     reports.change_impact_comment,
     changes.impact_requests,
     master.shop_artifacts,
+    artifacts.unused_columns,
 ]
 
 
