@@ -16,6 +16,7 @@ JOBS = [
     reports.report_comment_split,
     lineage.column_lineage_from_sql,
     reports.change_impact_comment,
+    reports.breaking_changes,
     changes.impact_requests,
     master.shop_artifacts,
     artifacts.unused_columns,
