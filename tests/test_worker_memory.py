@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martflow.functions import per_value
-from martflow.plans import artifacts, changes, lineage, master, reports
+from martflow.plans import artifacts, changes, impact_logs, lineage, master, reports
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -17,6 +17,7 @@ JOBS = [
     lineage.column_lineage_from_sql,
     reports.change_impact_comment,
     reports.breaking_changes,
+    impact_logs.impact_summary,
     changes.impact_requests,
     master.shop_artifacts,
     artifacts.unused_columns,
