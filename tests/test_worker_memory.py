@@ -20,6 +20,7 @@ JOBS = [
     impact_logs.impact_summary,
     changes.impact_requests,
     master.shop_artifacts,
+    master.master_refresh,
     artifacts.unused_columns,
 ]
 
