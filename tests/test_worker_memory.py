@@ -22,6 +22,7 @@ JOBS = [
     master.shop_artifacts,
     master.master_refresh,
     artifacts.unused_columns,
+    artifacts.catalog_drift,
 ]
 
 
