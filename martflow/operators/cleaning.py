@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.operators.checks import check_unique
-from martflow.operators.joins import broadcast_if_small, skew_join, union_all
+from martflow.operators.joins import Sieve, is_small, skew_join, union_all
 from martflow.session import checkpoint
 
 # The raw columns that feed a not-null check somewhere downstream.
@@ -19,6 +19,15 @@ REQUIRED_COLUMNS = {
 }
 
 
+def _with_occurrences(rows: DataFrame, key: str) -> DataFrame:
+    """Add how often each row's key occurs, null unless it repeats. Few other rows are shuffled."""
+    repeated = checkpoint(check_unique(rows, key).toDF(key, "occurrences"))
+    if is_small(repeated):
+        return skew_join(rows, F.broadcast(repeated), key, "left")
+    sieve = Sieve(repeated.select(key))
+    return union_all([skew_join(sieve.passed(rows), repeated, key, "left"), sieve.refused(rows)])
+
+
 def triage(
     rows: DataFrame, required: Sequence[str], key: str = "id"
 ) -> tuple[DataFrame, DataFrame]:
@@ -29,8 +38,7 @@ def triage(
     alone clears most rows, so only the doubtful ones are compared in full.
     """
     complete = " AND ".join(f"{column} IS NOT NULL" for column in required)
-    repeated = broadcast_if_small(checkpoint(check_unique(rows, key).toDF(key, "occurrences")))
-    marked = skew_join(rows, repeated, key, "left")
+    marked = _with_occurrences(rows, key)
     is_clear = F.expr(f"occurrences IS NULL AND {complete}")
     doubtful = checkpoint(
         marked.where(~is_clear).groupBy(*rows.columns).agg(F.count("*").alias("copies"))

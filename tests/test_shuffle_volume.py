@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from martflow.operators import joins, marts, sql_lineage
+from martflow.operators import cleaning, joins, marts, sql_lineage
 from martflow.plans.incremental import OrdersMart
 from martflow.sources import warehouse
 from tests.helpers import assert_rows, settings, task_metrics
@@ -73,3 +73,15 @@ def test_late_payments_do_not_shuffle_the_whole_mart(spark, tmp_path, monkeypatc
         stored = mart.read().drop("last_batch").collect()
     assert_rows(stored, marts.orders_mart(orders.union(new_orders), payments.union(late)))
     assert _shuffled_rows(tasks) < 50_000
+
+
+def test_triage_shuffles_clear_rows_only_to_count_their_keys(spark, tmp_path):
+    odd = spark.sql("VALUES (1L, 1L), (2L, 0L), (3L, NULL), (NULL, 4L)")
+    rows = spark.range(50_000).selectExpr("id", "id AS value").union(odd)
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        kept, removed = (part.collect() for part in cleaning.triage(rows, ["id", "value"]))
+    assert_rows(kept, [(n, n) for n in range(50_000) if n != 2])
+    conflicts = [(2, 0, "conflict", 1), (2, 2, "conflict", 1)]
+    nulls = [(3, None, "null", 1), (None, 4, "null", 1)]
+    assert_rows(removed, [(1, 1, "repeat", 1), *conflicts, *nulls])
+    assert _shuffled_rows(tasks) < 55_000
