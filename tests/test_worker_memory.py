@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions import per_value
 from martflow.plans import artifacts, changes, impact_logs, lineage, master, reports
+from martflow.streaming import reviews
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -23,6 +24,7 @@ JOBS = [
     master.master_refresh,
     artifacts.unused_columns,
     artifacts.catalog_drift,
+    reviews.stream_manifest_merge,
 ]
 
 
