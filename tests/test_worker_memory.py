@@ -25,6 +25,7 @@ JOBS = [
     artifacts.unused_columns,
     artifacts.catalog_drift,
     reviews.stream_manifest_merge,
+    reports.run_summary,
 ]
 
 
