@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 
 from martflow import session
-from martflow.plans import learning, shop
+from martflow.plans import analytics, learning, shop
 from tests.helpers import task_metrics
 
 JOBS = [
     learning.customer_value_forecast,
     shop.materialize_view,
+    analytics.cohort_retention,
 ]
 
 
