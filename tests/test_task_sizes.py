@@ -12,6 +12,7 @@ JOBS = [
     learning.customer_value_forecast,
     shop.materialize_view,
     analytics.cohort_retention,
+    analytics.customer_tier_history,
 ]
 
 
