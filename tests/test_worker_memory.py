@@ -28,6 +28,10 @@ JOBS = [
     reports.run_summary,
 ]
 
+SECOND_SESSION_JOBS = [
+    reports.report_comment_split,
+]
+
 
 @pytest.fixture(autouse=True)
 def no_bound_yet(spark):
@@ -57,6 +61,11 @@ def test_a_job_hands_python_bounded_batches(spark, made_up_dir, monkeypatch, job
     assert batches.value > 0 and oversize.value == 0
 
 
+@pytest.mark.parametrize("job", SECOND_SESSION_JOBS)
+def test_a_session_need_not_be_the_active_one(spark, made_up_dir, monkeypatch, job):
+    test_a_job_hands_python_bounded_batches(spark.newSession(), made_up_dir, monkeypatch, job)
+
+
 def test_a_session_keeps_its_own_bound_and_slices_keep_each_result_in_its_row(spark):
     spark.conf.set(BATCH_SETTING, "32m")
     text = "IF(id % 7 = 0, NULL, repeat('é', int(id % 20 * 10000))) AS text"
