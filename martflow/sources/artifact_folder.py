@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.functions.per_value import bound_batches
 from martflow.sources.files import write_text
 
 
@@ -27,6 +28,7 @@ def write_artifacts(
 
 def read_artifacts(spark: SparkSession, folder: str) -> DataFrame:
     """The folder as an ``artifacts`` table: one row per complete pair, dated by its newest file."""
+    bound_batches(spark)
     names = "{manifest,catalog,complete}.json"
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=names, recursiveFileLookup=True)
     place = "([^/]+)(/release-[0-9a-f]{32})?/[^/]+$"

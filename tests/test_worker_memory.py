@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions import per_value
 from martflow.plans import artifacts, changes, impact_logs, lineage, master, reports
+from martflow.sources.artifact_folder import read_artifacts, write_artifacts
 from martflow.streaming import reviews
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -40,6 +41,7 @@ SECOND_SESSION_JOBS = [
     artifacts.unused_columns,
     artifacts.catalog_drift,
     reports.run_summary,
+    master.shop_artifacts,
 ]
 
 
@@ -76,6 +78,13 @@ def test_a_session_need_not_be_the_active_one(spark, made_up_dir, monkeypatch, j
     test_a_job_hands_python_bounded_batches(spark.newSession(), made_up_dir, monkeypatch, job)
 
 
+def test_an_artifact_folder_bounds_the_session_that_reads_it(spark, tmp_path):
+    own = spark.newSession()
+    write_artifacts(own, str(tmp_path), "shop", {"nodes": {}}, {"nodes": {}})
+    assert read_artifacts(own, str(tmp_path)).count() == 1
+    assert own.conf.get(BATCH_SETTING, None) == str(per_value._BATCH_BYTES)
+
+
 def test_a_session_keeps_its_own_bound_and_slices_keep_each_result_in_its_row(spark):
     spark.conf.set(BATCH_SETTING, "32m")
     text = "IF(id % 7 = 0, NULL, repeat('é', int(id % 20 * 10000))) AS text"
